@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrun import config
 from millrun.plans import availability as av
+from millrun.plans import checks as ck
 from millrun.plans import clean as cl
 from millrun.plans import delivery as dl
 from millrun.plans import production as pr
+from millrun.plans import quality as qu
 from millrun.plans import shortages as sh
+from millrun.plans import stock as st
+from millrun.plans import structure as su
+from millrun.sources import specs
 from millrun.sources.extracts import read_extract
 
 
@@ -251,3 +256,69 @@ def approx_balance_quantiles_by_supplier(spark, folder):
 def late_supply_working_days(spark, folder):
     x = Extracts(spark, folder)
     return dl.late_supply_working_days(x.typed("schedule_lines"), x.raw("calendar_days"))
+
+
+# Stock, quality and adjustments ------------------------------------------------
+
+def stock_value_by_plant_class(spark, folder):
+    return st.stock_value_by_plant_class(Extracts(spark, folder).typed("stock_positions"))
+
+
+def slow_moving_stock(spark, folder):
+    return st.slow_moving_stock(Extracts(spark, folder).typed("stock_positions"))
+
+
+def blocked_stock_share(spark, folder):
+    return st.blocked_stock_share(Extracts(spark, folder).typed("stock_positions"))
+
+
+def open_quality_blocks(spark, folder):
+    return qu.open_quality_blocks(Extracts(spark, folder).typed("quality_blocks"))
+
+
+def quality_blocks_by_user(spark, folder):
+    return qu.quality_blocks_by_user(Extracts(spark, folder).typed("quality_blocks"))
+
+
+def daily_adjustment_totals(spark, folder):
+    return qu.daily_adjustment_totals(Extracts(spark, folder).typed("stock_adjustments"))
+
+
+def outlier_adjustments(spark, folder):
+    return qu.outlier_adjustments(Extracts(spark, folder).typed("stock_adjustments"))
+
+
+# Data quality ------------------------------------------------------------------
+
+def _raw_facts(spark, folder, names=tuple(specs.FACTS)):
+    x = Extracts(spark, folder)
+    return {n: x.raw(n) for n in names}
+
+
+def validate_raw_schemas(spark, folder):
+    return ck.validate_raw_schemas(spark, _raw_facts(spark, folder))
+
+
+def parse_failure_report(spark, folder):
+    return ck.parse_failure_report(_raw_facts(spark, folder))
+
+
+def duplicate_row_report(spark, folder):
+    return ck.duplicate_row_report(_raw_facts(spark, folder))
+
+
+def orphan_key_report(spark, folder):
+    return ck.orphan_key_report(_raw_facts(spark, folder, specs.EXTRACTS))
+
+
+# Order structure -----------------------------------------------------------------
+
+def order_tree_roots(spark, folder):
+    return su.order_tree_roots(Extracts(spark, folder).raw("order_headers"))
+
+
+def multi_level_shortage_impact(spark, folder):
+    x = Extracts(spark, folder)
+    components = x.typed("order_components")
+    hit = av.orders_hit_by_shortage(x.availability(), components)
+    return su.multi_level_shortage_impact(hit, components, x.typed("order_headers"))

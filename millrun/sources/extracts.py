@@ -24,11 +24,13 @@ def read_extracts(spark: SparkSession, folder: str, names=specs.EXTRACTS) -> dic
     return {n: read_extract(spark, folder, n) for n in names}
 
 
-def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read ``;``-separated text with a header, every column as text.
 
     Empty fields load as NULL; any other value loads byte for byte, spaces
-    included (no trimming, no quote stripping beyond the CSV rules).
+    included (no trimming, no quote stripping beyond the CSV rules).  Files
+    are split across tasks; pass ``multiline=True`` only for extracts whose
+    quoted fields hold line breaks (each file is then read by one task).
     """
     return (
         spark.read.format("csv")
@@ -37,7 +39,7 @@ def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multiline else "false")
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
         .load(path)
