@@ -22,6 +22,14 @@ def _pending_rows(raw_ops: DataFrame, as_of: _dt.date) -> DataFrame:
     return typed.where(integer("cod_operacao") == F.col(PENDING))
 
 
+def pending_rows_from_typed(typed_ops: DataFrame) -> DataFrame:
+    """Like the raw path, from a typed routing table that already carries step states."""
+    n = integer("cod_operacao")
+    waiting = F.col("ds_classificacao_operacao").isin(config.STEP_IN_PROCESS, config.STEP_NOT_STARTED)
+    pend = typed_ops.where(waiting & n.isNotNull()).groupBy("cod_ordem").agg(F.min(n).alias(PENDING))
+    return typed_ops.join(pend, on="cod_ordem", how="inner").where(n == F.col(PENDING))
+
+
 def _with_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:
     hdr = headers.select(
         "cod_ordem",
@@ -40,7 +48,15 @@ def pending_operation(raw_ops: DataFrame, headers: DataFrame, as_of: _dt.date =
     started.  Every row carrying that number joins every header row of the
     order, so repeated rows repeat; orders without header are dropped.
     """
-    rows = _with_headers(_pending_rows(raw_ops, as_of), headers)
+    return _pending_operation_columns(_with_headers(_pending_rows(raw_ops, as_of), headers))
+
+
+def pending_operation_from_typed(typed_ops: DataFrame, headers: DataFrame) -> DataFrame:
+    """:func:`pending_operation` over the stored typed routing table."""
+    return _pending_operation_columns(_with_headers(pending_rows_from_typed(typed_ops), headers))
+
+
+def _pending_operation_columns(rows: DataFrame) -> DataFrame:
     return rows.select(
         "cod_ordem",
         F.col("_h_material").alias("cod_material"),

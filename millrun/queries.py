@@ -20,11 +20,13 @@ from millrun.plans import clean as cl
 from millrun.plans import delivery as dl
 from millrun.plans import production as pr
 from millrun.plans import quality as qu
+from millrun.plans import refresh as rf
 from millrun.plans import shortages as sh
 from millrun.plans import stock as st
 from millrun.plans import structure as su
 from millrun.sources import specs
 from millrun.sources.extracts import read_extract
+from millrun.sources.store import TableStore, work_root
 
 
 class Extracts:
@@ -322,3 +324,32 @@ def multi_level_shortage_impact(spark, folder):
     components = x.typed("order_components")
     hit = av.orders_hit_by_shortage(x.availability(), components)
     return su.multi_level_shortage_impact(hit, components, x.typed("order_headers"))
+
+
+# Layer refreshes (stored under a fresh folder of the shared checkpoint location) ------
+
+def _run_stores(spark, *layers):
+    import uuid
+
+    root = work_root(spark, "layers")
+    tag = uuid.uuid4().hex[:8]
+    return [TableStore(spark, root, f"{layer}_{tag}").create() for layer in layers]
+
+
+def copy_dimensions(spark, folder):
+    (clean,) = _run_stores(spark, "clean")
+    x = Extracts(spark, folder)
+    return rf.copy_dimensions({n: x.raw(n) for n in specs.DIMENSIONS}, clean)
+
+
+def refresh_clean_layer(spark, folder):
+    (clean,) = _run_stores(spark, "clean")
+    x = Extracts(spark, folder)
+    return rf.refresh_clean_layer({n: x.raw(n) for n in specs.EXTRACTS}, clean)
+
+
+def refresh_analyses(spark, folder):
+    clean, analyses = _run_stores(spark, "clean", "analyses")
+    x = Extracts(spark, folder)
+    rf.refresh_clean_layer({n: x.raw(n) for n in specs.EXTRACTS}, clean)
+    return rf.refresh_analyses(clean, analyses)
