@@ -1,0 +1,41 @@
+"""An append-only table of per-batch results with idempotent batch writes."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "_batch"
+
+
+class BatchLog:
+    """Parquet table at ``path`` partitioned by ``_batch``.
+
+    :meth:`write` replaces only the partition of its batch id, so writing the
+    same batch twice leaves one copy.  :meth:`read` returns every batch's rows
+    with the ``_batch`` column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (
+            df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(self.path)
+        )
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path).schema
+            return True
+        except Exception:
+            return False
+
+    def read(self) -> DataFrame:
+        if self.schema is not None and not self.exists():
+            schema = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(self.path)
