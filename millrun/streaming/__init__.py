@@ -9,7 +9,7 @@ a stopped job resumes without loss or double counting.  Final tables are
 read from the log (merge on read) and can be compacted into a stored table.
 """
 
-from millrun.streaming.batchlog import BatchLog
+from millrun.sources.batchlog import BatchLog
 from millrun.streaming.jobs import (
     DailyDemandStream,
     NetBlocksStream,

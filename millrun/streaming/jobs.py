@@ -17,9 +17,9 @@ from millrun.functions.parsing import moment
 from millrun.operators.steps import classify_steps
 from millrun.operators.typing import typed as typed_columns
 from millrun.plans import clean as cl
-from millrun.plans.delivery import LATEST_COLUMNS, latest_versions
+from millrun.plans.incremental import ScheduleMerge
 from millrun.sources import specs
-from millrun.streaming.batchlog import BATCH, BatchLog
+from millrun.sources.batchlog import BATCH, BatchLog
 
 
 class StreamJob:
@@ -190,11 +190,10 @@ class ScheduleUpsertStream(StreamJob):
         self.as_of = as_of
 
     def process(self, batch, batch_id):
-        typed = cl.clean_schedule_lines(batch, self.as_of).select(*LATEST_COLUMNS)
-        self.log("versions").write(latest_versions(typed), batch_id)
+        ScheduleMerge(self.spark, self.state_dir).merge(cl.clean_schedule_lines(batch, self.as_of), batch_id)
 
     def result(self) -> DataFrame:
-        return latest_versions(self.log("versions").read().drop(BATCH))
+        return ScheduleMerge(self.spark, self.state_dir).current()
 
     def compact(self, store, name: str = "current_schedule") -> DataFrame:
         return store.write(self.result(), name)
