@@ -18,7 +18,9 @@ from millrun.plans import availability as av
 from millrun.plans import checks as ck
 from millrun.plans import clean as cl
 from millrun.plans import delivery as dl
+from millrun.plans import models as md
 from millrun.plans import production as pr
+from millrun.plans import profiles as pf
 from millrun.plans import quality as qu
 from millrun.plans import refresh as rf
 from millrun.plans import shortages as sh
@@ -353,3 +355,44 @@ def refresh_analyses(spark, folder):
     x = Extracts(spark, folder)
     rf.refresh_clean_layer({n: x.raw(n) for n in specs.EXTRACTS}, clean)
     return rf.refresh_analyses(clean, analyses)
+
+
+# Profiles and models ---------------------------------------------------------------
+
+def approx_distinct_materials_by_plant(spark, folder):
+    return pf.approx_distinct_materials_by_plant(Extracts(spark, folder).raw("order_components"))
+
+
+def heavy_demand_materials(spark, folder):
+    return pf.heavy_demand_materials(Extracts(spark, folder).raw("order_components"))
+
+
+def operation_duration_model(spark, folder):
+    return md.operation_duration_model(Extracts(spark, folder).typed("order_operations"))
+
+
+def forecast_material_demand(spark, folder):
+    return md.forecast_material_demand(Extracts(spark, folder).typed("order_components"))
+
+
+def predict_order_delay(spark, folder):
+    x = Extracts(spark, folder)
+    return md.predict_order_delay(x.typed("order_headers"), x.typed("order_operations"),
+                                  x.typed("order_components"))
+
+
+def predict_supplier_line_lateness(spark, folder):
+    x = Extracts(spark, folder)
+    return md.predict_supplier_line_lateness(x.typed("schedule_lines"), x.typed("inbound_shipments"),
+                                             x.raw("supplier_master"))
+
+
+def cluster_materials_by_demand_profile(spark, folder):
+    x = Extracts(spark, folder)
+    return md.cluster_materials_by_demand_profile(x.typed("order_components"), x.raw("material_master"))
+
+
+def shortage_risk_score(spark, folder):
+    x = Extracts(spark, folder)
+    return md.shortage_risk_score(x.typed("stock_positions"), x.typed("order_components"), x.typed("quality_blocks"),
+                                  x.typed("schedule_lines"), x.typed("stock_adjustments"))
