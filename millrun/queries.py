@@ -1,15 +1,24 @@
 """Ready-to-run queries over a folder of raw Parquet extracts.
 
 Each function takes ``(spark, folder)``, reads the extracts it needs from
-``<folder>/<table>.parquet``, types them and returns the result DataFrame
-lazily (except where noted, nothing runs until the caller acts on it).
-Jobs that store tables (refreshes, merges, streams) live in
-:mod:`millrun.plans.refresh` and :mod:`millrun.streaming`.
+``<folder>/<table>.parquet``, types them and returns the result DataFrame.
+
+Most results are lazy: nothing runs until the caller acts on them.  The jobs
+whose output is a stored table run when called and return the stored table:
+the eight typed tables (layer ``clean``), the four stored analyses (layer
+``analyses``; shortage causes reads availability back from its stored table)
+and the parse-failure quarantine (layer ``quarantine``).  Those layers are
+catalog namespaces under the cluster's shared checkpoint folder, one set per
+input folder, and every write replaces its table whole, so calling a job
+again gives the same table.  Jobs that manage their own tables (refreshes,
+merges, streams) live in :mod:`millrun.plans.refresh`,
+:mod:`millrun.plans.incremental` and :mod:`millrun.streaming`.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +37,7 @@ from millrun.plans import stock as st
 from millrun.plans import structure as su
 from millrun.sources import specs
 from millrun.sources.extracts import read_extract
-from millrun.sources.store import TableStore, work_root
+from millrun.sources.store import TableStore, checkpoint_root, work_root
 
 
 class Extracts:
@@ -47,18 +56,35 @@ class Extracts:
         return av.material_availability(self.typed("stock_positions"), self.typed("order_components"))
 
 
-# Cleaning jobs -------------------------------------------------------------
+def layer(spark: SparkSession, folder: str, name: str) -> TableStore:
+    """The stored layer ``name`` for the extracts of ``folder``.
+
+    One catalog namespace per (layer, input folder), located under the
+    shared checkpoint folder, so runs over different inputs never share a table.
+    """
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+    root = f"{checkpoint_root(spark).rstrip('/')}/layers"
+    return TableStore(spark, root, f"{name}_{tag}").create()
+
+
+def _write_typed(spark, folder, name):
+    """Type extract ``name``, check its schema and replace the typed table whole."""
+    typed_rows = Extracts(spark, folder).typed(name)
+    return layer(spark, folder, "clean").write(typed_rows, name, cl.clean_schema(name))
+
+
+# Cleaning jobs (each writes its typed table) ---------------------------------
 
 def clean_stock_positions(spark, folder):
-    return cl.clean_stock_positions(Extracts(spark, folder).raw("stock_positions"))
+    return _write_typed(spark, folder, "stock_positions")
 
 
 def clean_order_components(spark, folder):
-    return cl.clean_order_components(Extracts(spark, folder).raw("order_components"))
+    return _write_typed(spark, folder, "order_components")
 
 
 def clean_order_headers(spark, folder):
-    return cl.clean_order_headers(Extracts(spark, folder).raw("order_headers"))
+    return _write_typed(spark, folder, "order_headers")
 
 
 def classify_operation_steps(spark, folder):
@@ -66,23 +92,23 @@ def classify_operation_steps(spark, folder):
 
 
 def clean_order_operations(spark, folder):
-    return cl.clean_order_operations(Extracts(spark, folder).raw("order_operations"))
+    return _write_typed(spark, folder, "order_operations")
 
 
 def clean_schedule_lines(spark, folder):
-    return cl.clean_schedule_lines(Extracts(spark, folder).raw("schedule_lines"))
+    return _write_typed(spark, folder, "schedule_lines")
 
 
 def clean_inbound_shipments(spark, folder):
-    return cl.clean_inbound_shipments(Extracts(spark, folder).raw("inbound_shipments"))
+    return _write_typed(spark, folder, "inbound_shipments")
 
 
 def clean_stock_adjustments(spark, folder):
-    return cl.clean_stock_adjustments(Extracts(spark, folder).raw("stock_adjustments"))
+    return _write_typed(spark, folder, "stock_adjustments")
 
 
 def clean_quality_blocks(spark, folder):
-    return cl.clean_quality_blocks(Extracts(spark, folder).raw("quality_blocks"))
+    return _write_typed(spark, folder, "quality_blocks")
 
 
 # Availability --------------------------------------------------------------
@@ -100,7 +126,8 @@ def daily_demand_in_date_order(spark, folder):
 
 
 def material_availability(spark, folder):
-    return Extracts(spark, folder).availability()
+    """Availability per (material, plant, need date), stored as the availability table."""
+    return layer(spark, folder, "analyses").write(Extracts(spark, folder).availability(), "material_availability")
 
 
 def stocked_material_availability(spark, folder):
@@ -155,11 +182,19 @@ def late_supply(spark, folder):
 
 
 def shortage_causes(spark, folder):
+    """Shortage causes over the stored availability table, stored as the shortage causes table.
+
+    Availability is stored first and read back, so the causes describe
+    exactly the availability that was published.
+    """
     x = Extracts(spark, folder)
-    return sh.shortage_causes(
-        x.availability(), x.typed("stock_adjustments"), x.typed("quality_blocks"), x.typed("order_headers"),
+    analyses = layer(spark, folder, "analyses")
+    stored_availability = analyses.write(x.availability(), "material_availability")
+    causes = sh.shortage_causes(
+        stored_availability, x.typed("stock_adjustments"), x.typed("quality_blocks"), x.typed("order_headers"),
         x.typed("schedule_lines"),
     )
+    return analyses.write(causes, "shortage_causes")
 
 
 def shortage_causes_history(spark, folder):
@@ -173,8 +208,10 @@ def shortage_causes_history(spark, folder):
 # Production ------------------------------------------------------------------
 
 def pending_operation(spark, folder):
+    """Each order's waiting step with its header, stored as the pending operation table."""
     x = Extracts(spark, folder)
-    return pr.pending_operation(x.raw("order_operations"), x.typed("order_headers"))
+    pending = pr.pending_operation(x.raw("order_operations"), x.typed("order_headers"))
+    return layer(spark, folder, "analyses").write(pending, "pending_operation")
 
 
 def pending_operation_detail(spark, folder):
@@ -183,7 +220,8 @@ def pending_operation_detail(spark, folder):
 
 
 def work_center_backlog(spark, folder):
-    return pr.work_center_backlog(pending_operation(spark, folder))
+    x = Extracts(spark, folder)
+    return pr.work_center_backlog(pr.pending_operation(x.raw("order_operations"), x.typed("order_headers")))
 
 
 def order_step_progress(spark, folder):
@@ -217,8 +255,10 @@ def shipped_by_status(spark, folder):
 
 
 def delivery_coverage(spark, folder):
+    """Coverage tier of every schedule row, stored as the delivery coverage table."""
     x = Extracts(spark, folder)
-    return dl.delivery_coverage(x.typed("schedule_lines"), x.typed("inbound_shipments"))
+    coverage = dl.delivery_coverage(x.typed("schedule_lines"), x.typed("inbound_shipments"))
+    return layer(spark, folder, "analyses").write(coverage, "delivery_coverage")
 
 
 def supplier_coverage_summary(spark, folder):
@@ -304,7 +344,13 @@ def validate_raw_schemas(spark, folder):
 
 
 def parse_failure_report(spark, folder):
-    return ck.parse_failure_report(_raw_facts(spark, folder))
+    """Failing raw values per table and column, written to the quarantine table.
+
+    The typed tables are unaffected: they keep those rows with NULL in the
+    failing field.
+    """
+    report = ck.parse_failure_report(_raw_facts(spark, folder))
+    return layer(spark, folder, "quarantine").write(report, "parse_failures")
 
 
 def duplicate_row_report(spark, folder):

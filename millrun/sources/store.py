@@ -25,17 +25,21 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local run or a test), a fresh private
+    When a local session (a test or a laptop run) names none, a fresh private
     folder is created and set as the checkpoint folder, so later
-    ``checkpoint()`` calls and stored tables share it.
+    ``checkpoint()`` calls and stored tables share it.  A cluster session
+    without the setting is an error: a machine-local folder is not visible
+    to other executors.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="millrun-checkpoints-")
-        log.warning("spark.checkpoint.dir is unset; using %s", configured)
+        log.warning("spark.checkpoint.dir is unset on a local session; using %s", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
