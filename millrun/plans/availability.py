@@ -10,11 +10,12 @@ same partitioning the window already produced.
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrun import config
 from millrun.operators.joins import join_null_safe
+from millrun.operators.prefix import prefix_totals
 from millrun.operators.running import running_total
 
 KEY = ["cod_material", "cod_centro"]
@@ -158,30 +159,22 @@ def stock_allocation_by_need_date(stock: DataFrame, components: DataFrame) -> Da
     """Allocate usable stock to component rows, earliest need first, per (material, plant).
 
     Rows sort by need date (NULL first), reservation and item as text; rows
-    equal on all three are not before each other.  The prefix of earlier
-    demand is built in two levels: a running total over per-day totals (at
-    most one row per date of a key) plus a running total inside each
-    (material, plant, date), so no window holds every row of a hot material.
+    equal on all three are not before each other.  The demand before each row
+    comes from :func:`~millrun.operators.prefix.prefix_totals`, which cuts a
+    material holding a large share of all rows into range pieces instead of
+    running one window over it, and is joined back on the sort values.
     """
     pending = F.greatest(F.coalesce(F.col("nr_qtd_pendente"), F.lit(0)), F.lit(0)).cast(config.TOTAL)
     rows = components.select(
         "cod_ordem", "cod_reserva", "cod_item_reserva", *KEY, "dt_necessidade", "nr_qtd_pendente",
         pending.alias("_p"),
     )
-    day_key = [*KEY, "dt_necessidade"]
-    days = rows.groupBy(*day_key).agg(F.sum("_p").alias("_day"))
-    w_days = Window.partitionBy(*KEY).orderBy(F.col("dt_necessidade").asc_nulls_first())
-    days = days.withColumn("_before_day", F.sum("_day").over(w_days) - F.col("_day")).drop("_day")
-    order = [F.col("cod_reserva").asc_nulls_first(), F.col("cod_item_reserva").asc_nulls_first()]
-    w_in_day = Window.partitionBy(*day_key).orderBy(*order)
-    w_ties = Window.partitionBy(*day_key, "cod_reserva", "cod_item_reserva")
-    within = rows.withColumn("_before_in_day", F.sum("_p").over(w_in_day) - F.sum("_p").over(w_ties))
-    stock_by_key = usable_stock(stock)
+    order = ["dt_necessidade", "cod_reserva", "cod_item_reserva"]
+    before = prefix_totals(rows, KEY, order, "_p", "_b", strict=True)
     out = (
-        join_null_safe(within, days, day_key, "left")
-        .join(stock_by_key, on=KEY, how="left")
+        join_null_safe(rows, before, [*KEY, *order], "left")
+        .join(usable_stock(stock), on=KEY, how="left")
         .withColumn("_s", F.coalesce(F.col("nr_estoque"), F.lit(0)))
-        .withColumn("_b", F.col("_before_day") + F.col("_before_in_day"))
         .withColumn("nr_alocado", F.least(F.col("_p"), F.greatest(F.lit(0), F.col("_s") - F.col("_b"))))
     )
     return out.select(

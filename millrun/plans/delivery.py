@@ -3,7 +3,9 @@
 Schedule lines are keyed by (document, item, line) and repeat in several
 extracted versions; shipments are keyed by (document, item) with the item's
 leading zeros stripped.  Every shipment measure is aggregated per (document,
-item) before it meets the schedule, so the join is many-to-one.
+item) before it meets the schedule, so the join is many-to-one.  The running
+open balance comes from :func:`~millrun.operators.prefix.prefix_totals`, so a
+document item with very many lines is summed in several range pieces.
 """
 
 import datetime as _dt
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from millrun import config
 from millrun.functions.parsing import day, strip_leading_zeros
-from millrun.operators.running import running_total
+from millrun.operators.joins import join_null_safe
+from millrun.operators.prefix import prefix_totals
 
 LINE = ["cod_documento_compras", "cod_item_documento_compras", "cod_divisao_remessa"]
 LATEST_COLUMNS = [
@@ -56,8 +59,10 @@ def coverage_label(cum, tier_one, tier_two):
 
 def _covered(schedule: DataFrame, shipments: DataFrame) -> DataFrame:
     keys = ["cod_documento_compras", "cod_item_documento_compras"]
-    cum = running_total(schedule, keys, ["dt_data_remessa", "cod_divisao_remessa"], "nr_saldo_divisao",
-                        "nr_quantidade_acumulada", config.TOTAL)
+    order = ["dt_data_remessa", "cod_divisao_remessa"]
+    running = prefix_totals(schedule, keys, order, "nr_saldo_divisao", "nr_quantidade_acumulada",
+                            dtype=config.TOTAL)
+    cum = join_null_safe(schedule, running, [*keys, *order], "left")
     joined = cum.join(supply_tiers(shipments), on=keys, how="left")
     return joined.withColumn(
         "_coverage", coverage_label(F.col("nr_quantidade_acumulada"), F.col("AVPED"), F.col("AVTRAN"))
