@@ -14,9 +14,25 @@ def extract_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A Parquet file with a single large row group is read by one task, and
+    every projection fused into the scan (all the parsing of a cleaning job)
+    would run on one core.  Such a scan gets a round-robin repartition to the
+    default parallelism; a scan already split at least that wide is returned
+    as is, so large inputs never pay an extra shuffle.  Filters and column
+    pruning still reach the scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw Parquet extract ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(extract_path(folder, name))
+    """Read one raw Parquet extract ``<folder>/<name>.parquet``, spread over the cores (see :func:`spread`)."""
+    return spread(spark.read.parquet(extract_path(folder, name)))
 
 
 def read_extracts(spark: SparkSession, folder: str, names=specs.EXTRACTS) -> dict:
