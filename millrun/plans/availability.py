@@ -86,10 +86,23 @@ def stocked_material_availability(stock: DataFrame, components: DataFrame) -> Da
     return _cover(daily_demand(components), located_stock(stock), "inner")
 
 
+# Shortage pairs as a parameterised statement: the label and the as-of date are bound as
+# parameters (never spliced into the text), and the availability DataFrame is exposed to
+# the statement as a temporary view for the duration of the analysis.
+DUE_SHORTAGES_STATEMENT = """
+SELECT DISTINCT cod_material, cod_centro
+FROM {availability}
+WHERE ds_disponibilidade = :short_label AND dt_necessidade <= :as_of
+"""
+
+
 def due_shortages(availability: DataFrame, as_of: _dt.date = config.AS_OF) -> DataFrame:
-    """(material, plant) pairs with a 'NOK' row dated on or before ``as_of``."""
-    due = (F.col("ds_disponibilidade") == config.NOT_COVERED) & (F.col("dt_necessidade") <= F.lit(as_of))
-    return availability.where(due).select(*KEY).distinct()
+    """(material, plant) pairs with a 'NOK' row dated on or before ``as_of``; undated rows never qualify."""
+    return availability.sparkSession.sql(
+        DUE_SHORTAGES_STATEMENT,
+        args={"short_label": config.NOT_COVERED, "as_of": as_of},
+        availability=availability,
+    )
 
 
 def shortage_first_date(availability: DataFrame) -> DataFrame:
