@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrun import config
 from millrun.functions.parsing import moment
-from millrun.operators.steps import classify_steps
+from millrun.operators.steps import FIRST_OPEN, state_of, step_summary
 from millrun.operators.typing import typed as typed_columns
 from millrun.plans import clean as cl
 from millrun.plans.incremental import ScheduleMerge
@@ -200,37 +200,33 @@ class ScheduleUpsertStream(StreamJob):
 
 
 class OperationStatesStream(StreamJob):
-    """Every routing row's state, restated for an order whenever new rows of it arrive.
-
-    Arriving rows are appended to a rows log.  For the orders in a batch, all
-    their rows so far are re-classified and written as that batch's states;
-    the current answer takes, per order, the states of the latest batch that
-    touched it.  Rows without order code have no state and are never restated.
+    """Every routing row's state, kept current as rows of an order keep arriving.
+
+    A row's state depends on its own fields and on one number of its order:
+    the lowest open step.  Each micro-batch appends its rows to a rows log and
+    its per-order partial lowest open step to a summary log (both written
+    under the batch id, so a replayed batch replaces itself); the work per
+    batch follows the batch's size, not the history.  :meth:`result` combines
+    the summaries (a minimum per order, partially aggregated) and joins them
+    to every stored row, so a new row that opens a lower step restates the
+    earlier rows of its order the next time the states are read.
     """
 
     name = "operation_states"
     COLUMNS = ["cod_ordem", "cod_operacao", "ds_status_operacao", "dt_data_fim_real_operacao"]
 
     def process(self, batch, batch_id):
-        rows = batch.select(*[c.raw for c in specs.ORDER_OPERATIONS if c.raw is not None])
-        rows_log = self.log("rows")
-        rows_log.write(rows, batch_id)
-        touched = rows.where(F.col("cod_ordem").isNotNull()).select("cod_ordem").distinct()
-        history = rows_log.read().where(F.col(BATCH) <= batch_id).drop(BATCH)
-        current = history.join(touched, on="cod_ordem", how="left_semi")
-        states = classify_steps(current).select(*self.COLUMNS, "ds_classificacao_operacao")
-        orphans = classify_steps(rows.where(F.col("cod_ordem").isNull())).select(
-            *self.COLUMNS, "ds_classificacao_operacao"
-        )
-        self.log("states").write(states.unionByName(orphans), batch_id)
+        rows = batch.select(*self.COLUMNS)
+        self.log("rows").write(rows, batch_id)
+        self.log("summaries").write(step_summary(rows).select("cod_ordem", FIRST_OPEN), batch_id)
 
     def result(self) -> DataFrame:
-        states = self.log("states").read()
-        keyed = states.where(F.col("cod_ordem").isNotNull())
-        latest = keyed.groupBy("cod_ordem").agg(F.max(BATCH).alias("_last"))
-        current = keyed.join(latest, on="cod_ordem", how="inner").where(F.col(BATCH) == F.col("_last"))
-        cols = [*self.COLUMNS, "ds_classificacao_operacao"]
-        return current.select(*cols).unionByName(states.where(F.col("cod_ordem").isNull()).select(*cols))
+        rows = self.log("rows").read().drop(BATCH)
+        first_open = self.log("summaries").read().groupBy("cod_ordem").agg(F.min(FIRST_OPEN).alias(FIRST_OPEN))
+        joined = rows.join(first_open, on="cod_ordem", how="left")
+        state = state_of(F.col("cod_ordem"), F.col("cod_operacao"), F.col("ds_status_operacao"),
+                         F.col("dt_data_fim_real_operacao"), F.col(FIRST_OPEN))
+        return joined.select(*self.COLUMNS, state.alias("ds_classificacao_operacao"))
 
 
 class RawIngestStream(StreamJob):

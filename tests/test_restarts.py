@@ -215,3 +215,39 @@ def test_incremental_availability_touches_only_its_buckets(spark):
     full = material_availability(stock1.unionByName(stock2), comps1.unionByName(comps2))
     assert _rows(job.read().select(*full.columns)) == _rows(full)
     assert job.read().where(F.col("cod_material") == hot).count() == 3
+
+
+def test_operation_states_restate_earlier_rows(spark):
+    from millrun.streaming import OperationStatesStream
+    from millrun.plans.clean import classify_operation_steps
+
+    state = tempfile.mkdtemp(prefix="millrun-ops-")
+    landing = os.path.join(state, "landing")
+    cols = [c.raw for c in specs.ORDER_OPERATIONS if c.raw is not None]
+
+    def land(rows):
+        values = [tuple(dict(zip(("cod_ordem", "cod_operacao", "ds_status_operacao",
+                                  "dt_data_fim_real_operacao"), r)).get(c) for c in cols) for r in rows]
+        df = spark.createDataFrame(values, ", ".join(f"{c} string" for c in cols))
+        df.coalesce(1).write.mode("append").parquet(landing)
+        return df.schema
+
+    first = [("O1", "0020", "LIB", None), ("O1", "0030", "CRTD", None), ("O2", "0010", "LIB", "01/08/2024"),
+             (None, "0010", "LIB", None)]
+    second = [("O1", "0010", "LIB", None), ("O2", "0020", "LIB ELIM", None)]
+    schema = land(first)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    OperationStatesStream(spark, state).run(reader.parquet(landing))
+    before = {(r.cod_ordem, r.cod_operacao): r.ds_classificacao_operacao
+              for r in OperationStatesStream(spark, state).result().collect()}
+    assert before[("O1", "0020")] == "Em Processo"
+    land(second)
+    job = OperationStatesStream(spark, state)
+    job.run(reader.parquet(landing))
+    job.run(reader.parquet(landing))
+    after = {(r.cod_ordem, r.cod_operacao): r.ds_classificacao_operacao for r in job.result().collect()}
+    # Step 0010 of O1 arrived later and is now the first open step: 0020 is restated.
+    assert after[("O1", "0010")] == "Em Processo" and after[("O1", "0020")] == "Não Iniciado"
+    assert after[("O2", "0020")] == "Encerrado" and after[(None, "0010")] is None
+    whole = spark.read.parquet(landing)
+    assert _rows(job.result()) == _rows(classify_operation_steps(whole))
