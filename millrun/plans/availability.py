@@ -195,3 +195,27 @@ def stock_allocation_by_need_date(stock: DataFrame, components: DataFrame) -> Da
         F.col("nr_alocado").cast(config.TOTAL).alias("nr_alocado"),
         (F.col("_p") - F.col("nr_alocado")).cast(config.TOTAL).alias("nr_nao_coberto"),
     )
+
+
+def component_coverage_by_order(allocation: DataFrame) -> DataFrame:
+    """Per production order: pending component quantity, the part the stock allocation covers, and readiness.
+
+    ``allocation`` holds one row per component row as produced by
+    :func:`stock_allocation_by_need_date`.  An order is covered when none of
+    its component rows is left uncovered, so it can start with stock at hand.
+    One partial aggregation per order.
+    """
+    pending = F.col("nr_alocado") + F.col("nr_nao_coberto")
+    per_order = allocation.groupBy("cod_ordem").agg(
+        F.count(F.lit(1)).alias("n_itens"),
+        F.count(F.when(F.col("nr_nao_coberto") > 0, F.lit(1))).alias("n_itens_descobertos"),
+        F.sum(pending).cast(config.TOTAL).alias("nr_pendente"),
+        F.sum("nr_alocado").cast(config.TOTAL).alias("nr_alocado"),
+        F.sum("nr_nao_coberto").cast(config.TOTAL).alias("nr_nao_coberto"),
+    )
+    share = F.when(F.col("nr_pendente") > 0,
+                   F.col("nr_alocado").cast("double") / F.col("nr_pendente").cast("double"))
+    return per_order.select(
+        "cod_ordem", "n_itens", "n_itens_descobertos", "nr_pendente", "nr_alocado", "nr_nao_coberto",
+        share.alias("nr_cobertura"), (F.col("nr_nao_coberto") == 0).alias("bool_coberta"),
+    )

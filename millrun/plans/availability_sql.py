@@ -91,3 +91,13 @@ SELECT b.cod_ordem, b.cod_reserva, b.cod_item_reserva, b.cod_material, b.cod_cen
   CAST(LEAST(b.p, GREATEST(0, COALESCE(st.nr_estoque, 0) - b.before)) AS DECIMAL(38,3)) AS nr_alocado,
   CAST(b.p - LEAST(b.p, GREATEST(0, COALESCE(st.nr_estoque, 0) - b.before)) AS DECIMAL(38,3)) AS nr_nao_coberto
 FROM b LEFT JOIN st ON b.cod_material = st.cod_material AND b.cod_centro = st.cod_centro"""
+
+COMPONENT_COVERAGE_BY_ORDER = f"""SELECT cod_ordem, COUNT(*) AS n_itens,
+  COUNT(*) FILTER (WHERE nr_nao_coberto > 0) AS n_itens_descobertos,
+  CAST(SUM(nr_alocado + nr_nao_coberto) AS DECIMAL(38,3)) AS nr_pendente,
+  CAST(SUM(nr_alocado) AS DECIMAL(38,3)) AS nr_alocado,
+  CAST(SUM(nr_nao_coberto) AS DECIMAL(38,3)) AS nr_nao_coberto,
+  CASE WHEN SUM(nr_alocado + nr_nao_coberto) > 0
+       THEN CAST(SUM(nr_alocado) AS DOUBLE) / CAST(SUM(nr_alocado + nr_nao_coberto) AS DOUBLE) END AS nr_cobertura,
+  SUM(nr_nao_coberto) = 0 AS bool_coberta
+FROM ({STOCK_ALLOCATION_BY_NEED_DATE}) a GROUP BY cod_ordem"""

@@ -160,6 +160,29 @@ def latest_versions(rows: DataFrame, cols=LATEST_COLUMNS) -> DataFrame:
                                                           if c not in LINE]).select(*cols)
 
 
+def supplier_lead_time(schedule: DataFrame) -> DataFrame:
+    """Per supplier: days from order date to promised delivery date, over the latest version of each line.
+
+    Only lines with both dates count.  The latest version per line is a
+    ``max`` over a struct (map-side combined), then one partial aggregation
+    per supplier, so the six suppliers that carry most lines never gather in
+    one task.
+    """
+    cols = [*LATEST_COLUMNS, "dt_data_pedido"]
+    latest = latest_versions(schedule.select(*cols), cols)
+    days = F.datediff("dt_data_remessa", "dt_data_pedido")
+    return (
+        latest.where(F.col("dt_data_remessa").isNotNull() & F.col("dt_data_pedido").isNotNull())
+        .groupBy("cod_fornecedor")
+        .agg(
+            F.count(F.lit(1)).alias("n_linhas"),
+            F.avg(days).cast("double").alias("nr_prazo_medio"),
+            F.min(days).cast("int").alias("nr_prazo_minimo"),
+            F.max(days).cast("int").alias("nr_prazo_maximo"),
+        )
+    )
+
+
 def latest_schedule_lines(schedule: DataFrame) -> DataFrame:
     """The most recent extracted version of each (document, item, line)."""
     return latest_versions(schedule.select(*LATEST_COLUMNS))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB, over raw extracts) for the supply analyses."""
 
+from millrun.plans.delivery import LATEST_COLUMNS
 from millrun.plans.typed_sql import AS_OF, parse_sql, typed_sql
 
 _SCH = f"({typed_sql('schedule_lines')})"
@@ -80,3 +81,19 @@ SELECT s.cod_documento_compras, s.cod_item_documento_compras, s.cod_divisao_reme
   CAST((SELECT COUNT(*) FROM cal WHERE cal.d > s.dt_data_remessa AND cal.d <= {AS_OF}) AS INTEGER)
     AS nr_dias_uteis_atraso
 FROM {_SCH} s WHERE ds_status_remessa = 'Atraso'"""
+
+_LEAD_COLUMNS = ", ".join(c for c in LATEST_COLUMNS if c not in ("cod_documento_compras",
+                                                                 "cod_item_documento_compras",
+                                                                 "cod_divisao_remessa", "etl_date"))
+
+SUPPLIER_LEAD_TIME = f"""WITH latest AS (
+  SELECT DISTINCT ON (cod_documento_compras, cod_item_documento_compras, cod_divisao_remessa)
+    cod_fornecedor, dt_data_pedido, dt_data_remessa
+  FROM {_SCH} s
+  ORDER BY cod_documento_compras, cod_item_documento_compras, cod_divisao_remessa, etl_date DESC NULLS LAST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in _LEAD_COLUMNS.split(", "))}, dt_data_pedido DESC NULLS LAST)
+SELECT cod_fornecedor, COUNT(*) AS n_linhas,
+  CAST(AVG(dt_data_remessa - dt_data_pedido) AS DOUBLE) AS nr_prazo_medio,
+  CAST(MIN(dt_data_remessa - dt_data_pedido) AS INTEGER) AS nr_prazo_minimo,
+  CAST(MAX(dt_data_remessa - dt_data_pedido) AS INTEGER) AS nr_prazo_maximo
+FROM latest WHERE dt_data_remessa IS NOT NULL AND dt_data_pedido IS NOT NULL GROUP BY cod_fornecedor"""

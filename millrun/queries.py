@@ -163,6 +163,12 @@ def stock_allocation_by_need_date(spark, folder):
     return av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
 
 
+def component_coverage_by_order(spark, folder):
+    x = Extracts(spark, folder)
+    allocation = av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
+    return av.component_coverage_by_order(allocation)
+
+
 # Shortage causes -------------------------------------------------------------
 
 def recent_write_downs(spark, folder):
@@ -285,6 +291,10 @@ def latest_schedule_lines(spark, folder):
     return dl.latest_schedule_lines(Extracts(spark, folder).typed("schedule_lines"))
 
 
+def supplier_lead_time(spark, folder):
+    return dl.supplier_lead_time(Extracts(spark, folder).typed("schedule_lines"))
+
+
 def supplier_delivery_reliability(spark, folder):
     return dl.supplier_delivery_reliability(Extracts(spark, folder).typed("schedule_lines"))
 
