@@ -165,12 +165,25 @@ def component_withdrawal_progress(components: DataFrame) -> DataFrame:
 
 
 def work_center_open_hours_by_day(typed_ops: DataFrame) -> DataFrame:
-    """Standard hours of waiting steps per work centre and scheduled start day ('H' or 'MIN'/60)."""
-    unit, v = F.col("cod_unidade_medida_valor_standard_01"), F.col("vl_standard1").cast("double")
-    hours = F.when(unit == "H", v).when(unit == "MIN", v / 60.0)
+    """Standard hours of waiting steps per work centre and scheduled start day ('H' or 'MIN'/60).
+
+    Hours and minutes are summed separately as exact decimals and combined
+    once, so the result does not depend on the order rows are added in.
+    """
+    unit, v = F.col("cod_unidade_medida_valor_standard_01"), F.col("vl_standard1")
     waiting = F.col("ds_classificacao_operacao").isin(config.STEP_IN_PROCESS, config.STEP_NOT_STARTED)
-    return (
+    sums = (
         typed_ops.where(waiting)
         .groupBy("cod_centro_trabalho", "dt_data_inicio_programado_operacao")
-        .agg(F.sum(hours).alias("nr_horas"), F.count(F.lit(1)).alias("n_passos"))
+        .agg(
+            F.sum(F.when(unit == "H", v)).alias("_h"),
+            F.sum(F.when(unit == "MIN", v)).alias("_min"),
+            F.count(F.lit(1)).alias("n_passos"),
+        )
+    )
+    h, m = F.col("_h").cast("double"), F.col("_min").cast("double")
+    hours = F.when(h.isNull() & m.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(h, F.lit(0.0)) + F.coalesce(m, F.lit(0.0)) / 60.0
     )
+    return sums.select("cod_centro_trabalho", "dt_data_inicio_programado_operacao", hours.alias("nr_horas"),
+                       "n_passos")

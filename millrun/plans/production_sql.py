@@ -56,8 +56,12 @@ COMPONENT_WITHDRAWAL_PROGRESS = f"""SELECT cod_ordem, COUNT(*) AS n_itens,
 FROM (SELECT DISTINCT * FROM ({typed_sql('order_components')}) c) x GROUP BY cod_ordem"""
 
 WORK_CENTER_OPEN_HOURS_BY_DAY = f"""SELECT cod_centro_trabalho, dt_data_inicio_programado_operacao,
-  SUM(CASE WHEN cod_unidade_medida_valor_standard_01 = 'H' THEN CAST(vl_standard1 AS DOUBLE)
-           WHEN cod_unidade_medida_valor_standard_01 = 'MIN' THEN CAST(vl_standard1 AS DOUBLE) / 60 END) AS nr_horas,
-  COUNT(*) AS n_passos
-FROM {_OPS} o WHERE ds_classificacao_operacao IN ('Em Processo', 'Não Iniciado')
-GROUP BY cod_centro_trabalho, dt_data_inicio_programado_operacao"""
+  CASE WHEN h IS NULL AND m IS NULL THEN NULL
+       ELSE COALESCE(CAST(h AS DOUBLE), 0) + COALESCE(CAST(m AS DOUBLE), 0) / 60 END AS nr_horas,
+  n_passos
+FROM (SELECT cod_centro_trabalho, dt_data_inicio_programado_operacao,
+    SUM(CASE WHEN cod_unidade_medida_valor_standard_01 = 'H' THEN vl_standard1 END) AS h,
+    SUM(CASE WHEN cod_unidade_medida_valor_standard_01 = 'MIN' THEN vl_standard1 END) AS m,
+    COUNT(*) AS n_passos
+  FROM {_OPS} o WHERE ds_classificacao_operacao IN ('Em Processo', 'Não Iniciado')
+  GROUP BY cod_centro_trabalho, dt_data_inicio_programado_operacao) s"""

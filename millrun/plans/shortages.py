@@ -77,7 +77,7 @@ def shortage_causes_history(availability: DataFrame, adjustments: DataFrame, blo
                             days: int = config.LOOKBACK_DAYS) -> DataFrame:
     """Shortage causes recomputed for every as-of date D in [first, last], one pass per measure.
 
-    Instead of one job per date, each input row is paired with the reference
+    Instead of one job per date, each input row is paired with the as-of
     dates it counts for (a bounded, small fan-out: the look-back window or the
     dates after its due date) and aggregated once per (D, material, plant).
     ``headers`` and ``schedule`` are typed tables; lateness is re-labelled per D.
