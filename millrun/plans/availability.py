@@ -219,3 +219,31 @@ def component_coverage_by_order(allocation: DataFrame) -> DataFrame:
         "cod_ordem", "n_itens", "n_itens_descobertos", "nr_pendente", "nr_alocado", "nr_nao_coberto",
         share.alias("nr_cobertura"), (F.col("nr_nao_coberto") == 0).alias("bool_coberta"),
     )
+
+
+def availability_by_week(availability: DataFrame) -> DataFrame:
+    """Material availability rolled up per (material, plant, week), for planning in weekly buckets.
+
+    Weeks start on Monday; undated demand forms its own bucket with a NULL
+    week.  Per bucket: the week's demand, the cumulative demand and the label
+    at the week's last need date, the stock, and how many need dates of the
+    week are short.  One partial aggregation over the daily availability rows.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("dt_necessidade"))).alias("dt_semana")
+    last = F.max(F.struct("dt_necessidade", "nr_demanda_acumulada", "ds_disponibilidade")).alias("_last")
+    return (
+        availability.groupBy(*KEY, week)
+        .agg(
+            F.sum("nr_demanda").cast(config.TOTAL).alias("nr_demanda"),
+            last,
+            F.max("nr_estoque").alias("nr_estoque"),
+            F.count(F.when(F.col("ds_disponibilidade") == config.NOT_COVERED, F.lit(1))).alias("n_datas_falta"),
+        )
+        .select(
+            *KEY, "dt_semana", "nr_demanda",
+            F.col("_last.nr_demanda_acumulada").cast(config.TOTAL).alias("nr_demanda_acumulada"),
+            F.col("nr_estoque").cast(config.TOTAL).alias("nr_estoque"),
+            "n_datas_falta",
+            F.col("_last.ds_disponibilidade").alias("ds_disponibilidade"),
+        )
+    )

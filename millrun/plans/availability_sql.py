@@ -101,3 +101,12 @@ COMPONENT_COVERAGE_BY_ORDER = f"""SELECT cod_ordem, COUNT(*) AS n_itens,
        THEN CAST(SUM(nr_alocado) AS DOUBLE) / CAST(SUM(nr_alocado + nr_nao_coberto) AS DOUBLE) END AS nr_cobertura,
   SUM(nr_nao_coberto) = 0 AS bool_coberta
 FROM ({STOCK_ALLOCATION_BY_NEED_DATE}) a GROUP BY cod_ordem"""
+
+AVAILABILITY_BY_WEEK = f"""SELECT cod_material, cod_centro, CAST(date_trunc('week', dt_necessidade) AS DATE) AS dt_semana,
+  CAST(SUM(nr_demanda) AS DECIMAL(38,3)) AS nr_demanda,
+  CAST(arg_max(nr_demanda_acumulada, COALESCE(dt_necessidade, DATE '0001-01-01')) AS DECIMAL(38,3)) AS nr_demanda_acumulada,
+  CAST(MAX(nr_estoque) AS DECIMAL(38,3)) AS nr_estoque,
+  COUNT(*) FILTER (WHERE ds_disponibilidade = 'NOK') AS n_datas_falta,
+  arg_max(ds_disponibilidade, COALESCE(dt_necessidade, DATE '0001-01-01')) AS ds_disponibilidade
+FROM ({MATERIAL_AVAILABILITY}) a
+GROUP BY cod_material, cod_centro, CAST(date_trunc('week', dt_necessidade) AS DATE)"""

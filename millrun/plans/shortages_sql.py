@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB, over raw extracts) for the shortage-cause analyses."""
 
 from millrun.plans.availability_sql import MATERIAL_AVAILABILITY
+from millrun.plans.delivery_sql import LATEST_SCHEDULE_LINES
 from millrun.plans.typed_sql import AS_OF, typed_sql
 
 _ADJ = f"({typed_sql('stock_adjustments')})"
@@ -22,9 +23,10 @@ FROM {_HDR} h WHERE ds_status_finalizacao_ordem = 'Atraso' GROUP BY cod_material
 LATE_SUPPLY = f"""SELECT cod_material, cod_centro, SUM(nr_saldo_divisao) AS nr_quantidade
 FROM {_SCH} s WHERE ds_status_remessa = 'Atraso' GROUP BY cod_material, cod_centro"""
 
-SHORTAGE_CAUSES = f"""WITH k AS (SELECT DISTINCT cod_material, cod_centro FROM ({MATERIAL_AVAILABILITY}) a
+def _shortage_causes(late_supply: str) -> str:
+    return f"""WITH k AS (SELECT DISTINCT cod_material, cod_centro FROM ({MATERIAL_AVAILABILITY}) a
     WHERE ds_disponibilidade = 'NOK' AND dt_necessidade <= {AS_OF}),
-w AS ({RECENT_WRITE_DOWNS}), b AS ({RECENT_NET_BLOCKS}), p AS ({LATE_PRODUCTION}), s AS ({LATE_SUPPLY}),
+w AS ({RECENT_WRITE_DOWNS}), b AS ({RECENT_NET_BLOCKS}), p AS ({LATE_PRODUCTION}), s AS ({late_supply}),
 m AS (SELECT k.cod_material, k.cod_centro,
     CAST(COALESCE(w.nr_quantidade, 0) AS DECIMAL(38,3)) AS nr_ajustes,
     CAST(COALESCE(b.nr_quantidade, 0) AS DECIMAL(38,3)) AS nr_bloqueios,
@@ -38,6 +40,16 @@ m AS (SELECT k.cod_material, k.cod_centro,
 SELECT *, CAST(nr_ajustes + nr_bloqueios + nr_atraso_producao + nr_atraso_fornecedor AS DECIMAL(38,3))
   AS nr_total_disturbios FROM m"""
 
+
+
+SHORTAGE_CAUSES = _shortage_causes(LATE_SUPPLY)
+
+# Late supply counted once per schedule line: its latest extracted version.
+LATE_SUPPLY_LATEST_VERSIONS = f"""SELECT cod_material, cod_centro, SUM(nr_saldo_divisao) AS nr_quantidade
+FROM ({LATEST_SCHEDULE_LINES}) l WHERE ds_status_remessa = 'Atraso' GROUP BY cod_material, cod_centro"""
+
+SHORTAGE_CAUSES_LATEST_SUPPLY = _shortage_causes(LATE_SUPPLY_LATEST_VERSIONS)
+
 SHORTAGE_CAUSES_HISTORY = f"""WITH dates AS (SELECT CAST(d AS DATE) AS r FROM range(DATE '2024-07-25', DATE '2024-08-09', INTERVAL 1 DAY) t(d)),
 av AS (SELECT * FROM ({MATERIAL_AVAILABILITY}) a WHERE ds_disponibilidade = 'NOK' AND dt_necessidade IS NOT NULL),
 k AS (SELECT DISTINCT dates.r, av.cod_material, av.cod_centro FROM dates JOIN av ON av.dt_necessidade <= dates.r),

@@ -163,6 +163,10 @@ def stock_allocation_by_need_date(spark, folder):
     return av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
 
 
+def availability_by_week(spark, folder):
+    return av.availability_by_week(Extracts(spark, folder).availability())
+
+
 def component_coverage_by_order(spark, folder):
     x = Extracts(spark, folder)
     allocation = av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
@@ -203,6 +207,15 @@ def shortage_causes(spark, folder):
     return analyses.write(causes, "shortage_causes")
 
 
+def shortage_causes_latest_supply(spark, folder):
+    """Shortage causes with late supply counted once per schedule line, from its latest extracted version."""
+    x = Extracts(spark, folder)
+    return sh.shortage_causes(
+        x.availability(), x.typed("stock_adjustments"), x.typed("quality_blocks"), x.typed("order_headers"),
+        dl.latest_schedule_lines(x.typed("schedule_lines")),
+    )
+
+
 def shortage_causes_history(spark, folder):
     x = Extracts(spark, folder)
     return sh.shortage_causes_history(
