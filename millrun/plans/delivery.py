@@ -183,6 +183,39 @@ def supplier_lead_time(schedule: DataFrame) -> DataFrame:
     )
 
 
+def supplier_promise_changes(schedule: DataFrame) -> DataFrame:
+    """Per supplier: how often successive extracted versions of a schedule line move its delivery date.
+
+    A line's versions are its distinct extraction times (rows of one line and
+    time are copies, so they are combined first, map-side); versions whose
+    time failed to parse are left out.  Each version is compared with the one
+    extracted just before it (a window per line over its versions, whose
+    count is the number of extractions, not the data size).  A change is a
+    pair with both dates known and different; it counts for the supplier of
+    the newer version.
+    """
+    versions = (
+        schedule.where(F.col("etl_date").isNotNull())
+        .groupBy(*LINE, "etl_date")
+        .agg(F.max(F.struct("cod_fornecedor", "dt_data_remessa")).alias("_v"))
+        .select(*LINE, "etl_date", F.col("_v.cod_fornecedor").alias("cod_fornecedor"),
+                F.col("_v.dt_data_remessa").alias("dt_data_remessa"))
+    )
+    previous = F.lag("dt_data_remessa").over(Window.partitionBy(*LINE).orderBy("etl_date"))
+    shift = F.datediff(F.col("dt_data_remessa"), F.col("_prev"))
+    paired = versions.withColumn("_prev", previous).withColumn("_nth", F.row_number().over(
+        Window.partitionBy(*LINE).orderBy("etl_date")))
+    changed = shift.isNotNull() & (shift != 0)
+    return paired.groupBy("cod_fornecedor").agg(
+        F.count(F.when(F.col("_nth") == 2, F.lit(1))).alias("n_linhas_versionadas"),
+        F.count(F.when(F.col("_nth") >= 2, F.lit(1))).alias("n_comparacoes"),
+        F.count(F.when(changed, F.lit(1))).alias("n_mudancas"),
+        F.count(F.when(changed & (shift > 0), F.lit(1))).alias("n_adiamentos"),
+        F.count(F.when(changed & (shift < 0), F.lit(1))).alias("n_antecipacoes"),
+        F.avg(F.when(changed, F.abs(shift))).cast("double").alias("nr_deslocamento_medio"),
+    ).where(F.col("n_comparacoes") > 0)
+
+
 def latest_schedule_lines(schedule: DataFrame) -> DataFrame:
     """The most recent extracted version of each (document, item, line)."""
     return latest_versions(schedule.select(*LATEST_COLUMNS))

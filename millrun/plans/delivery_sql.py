@@ -97,3 +97,24 @@ SELECT cod_fornecedor, COUNT(*) AS n_linhas,
   CAST(MIN(dt_data_remessa - dt_data_pedido) AS INTEGER) AS nr_prazo_minimo,
   CAST(MAX(dt_data_remessa - dt_data_pedido) AS INTEGER) AS nr_prazo_maximo
 FROM latest WHERE dt_data_remessa IS NOT NULL AND dt_data_pedido IS NOT NULL GROUP BY cod_fornecedor"""
+
+# Versions ordered by extraction time; each compared with the previous one by a self-join on the
+# greatest earlier extraction of the same line.
+SUPPLIER_PROMISE_CHANGES = f"""WITH v AS (
+  SELECT cod_documento_compras AS d, cod_item_documento_compras AS i, cod_divisao_remessa AS l, etl_date AS t,
+    arg_max(cod_fornecedor, (cod_fornecedor IS NOT NULL, cod_fornecedor, dt_data_remessa IS NOT NULL, dt_data_remessa)) AS f,
+    arg_max(dt_data_remessa, (cod_fornecedor IS NOT NULL, cod_fornecedor, dt_data_remessa IS NOT NULL, dt_data_remessa)) AS r
+  FROM {_SCH} s WHERE etl_date IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.d, a.i, a.l, a.t, a.f, a.r, (SELECT MAX(b.t) FROM v b WHERE b.d = a.d AND b.i = a.i AND b.l = a.l
+    AND b.t < a.t) AS pt FROM v a),
+c AS (SELECT p.f, p.pt, p.r - prev.r AS shift,
+    (SELECT COUNT(*) FROM v b WHERE b.d = p.d AND b.i = p.i AND b.l = p.l AND b.t < p.t) AS earlier
+  FROM p LEFT JOIN v prev ON prev.d = p.d AND prev.i = p.i AND prev.l = p.l AND prev.t = p.pt)
+SELECT f AS cod_fornecedor,
+  COUNT(*) FILTER (WHERE earlier = 1) AS n_linhas_versionadas,
+  COUNT(*) FILTER (WHERE earlier >= 1) AS n_comparacoes,
+  COUNT(*) FILTER (WHERE shift IS NOT NULL AND shift <> 0) AS n_mudancas,
+  COUNT(*) FILTER (WHERE shift > 0) AS n_adiamentos,
+  COUNT(*) FILTER (WHERE shift < 0) AS n_antecipacoes,
+  CAST(AVG(abs(shift)) FILTER (WHERE shift IS NOT NULL AND shift <> 0) AS DOUBLE) AS nr_deslocamento_medio
+FROM c GROUP BY f HAVING COUNT(*) FILTER (WHERE earlier >= 1) > 0"""

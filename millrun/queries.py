@@ -308,6 +308,10 @@ def supplier_lead_time(spark, folder):
     return dl.supplier_lead_time(Extracts(spark, folder).typed("schedule_lines"))
 
 
+def supplier_promise_changes(spark, folder):
+    return dl.supplier_promise_changes(Extracts(spark, folder).typed("schedule_lines"))
+
+
 def supplier_delivery_reliability(spark, folder):
     return dl.supplier_delivery_reliability(Extracts(spark, folder).typed("schedule_lines"))
 

@@ -185,3 +185,19 @@ def test_shortage_causes(spark):
         "M1": (Decimal(3), Decimal(4), Decimal(25), Decimal(5), Decimal(37)),
         "M2": (zero, zero, zero, zero, zero),
     }
+
+
+def test_supplier_promise_changes(spark):
+    rows = [("L1", "01/08/2024 06:00", "10/08"), ("L1", "05/08/2024 06:00", "15/08"),
+            ("L1", "05/08/2024 06:00", "15/08"), ("L1", "08/08/2024 06:00", "12/08"),
+            ("L2", "08/08/2024 06:00", "20/08"), ("L3", "01/08/2024 06:00", None), ("L3", "08/08/2024 06:00", "10/08"),
+            ("L4", "xx", "01/09"), ("L4", "08/08/2024 06:00", "02/09")]
+    schedule = cl.clean_schedule_lines(raw(spark, "schedule_lines", [
+        dict(cod_documento_compras="PO9", cod_item_documento_compras="10", cod_divisao_remessa=line,
+             cod_fornecedor="S1", cod_material="M1", cod_centro="P1", etl_date=etl,
+             dt_data_remessa=d(day) if day else None, nr_saldo_divisao="1") for line, etl, day in rows]))
+    (r,) = dl.supplier_promise_changes(schedule).collect()
+    # L1 moves +5 then -3 days (its repeated version counts once); L3's first date is unknown; L2 has one
+    # version; L4's unreadable extraction time is left out, leaving it one version.
+    assert (r.cod_fornecedor, r.n_linhas_versionadas, r.n_comparacoes, r.n_mudancas, r.n_adiamentos,
+            r.n_antecipacoes, r.nr_deslocamento_medio) == ("S1", 2, 3, 2, 1, 1, 4.0)
