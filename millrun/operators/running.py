@@ -1,11 +1,15 @@
-"""Running totals over an ordered key.
-
-Both helpers use Spark's default window frame for an ordered window,
-``RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW``: rows that tie on every
-ordering column share one total.  NULLs sort first.
+"""Running totals over a key whose groups are known to be small.
+
+Spark's default frame for an ordered window is ``RANGE BETWEEN UNBOUNDED
+PRECEDING AND CURRENT ROW``: rows that tie on every ordering column share one
+total, and NULLs sort first.  A window sends all rows of a key to one task, so
+this helper is meant for inputs with a bounded number of rows per key, such
+as demand already summed per need date (at most one row per calendar day).
+For groups that grow with the data use
+:func:`millrun.operators.prefix.prefix_totals`, which splits a hot key.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,14 +22,3 @@ def running_total(df: DataFrame, keys, order, value: str, out: str, dtype=None)
     w = Window.partitionBy(*keys).orderBy(*_asc(order))
     total = F.sum(value).over(w)
     return df.withColumn(out, total.cast(dtype) if dtype is not None else total)
-
-
-def tie_aware_prefix(df: DataFrame, keys, order, value: Column, out: str) -> DataFrame:
-    """``out`` = sum of ``value`` over rows sorting strictly before this row.
-
-    Rows equal on all ordering columns are not before each other.
-    """
-    order = list(order)
-    w = Window.partitionBy(*keys).orderBy(*_asc(order))
-    ties = Window.partitionBy(*keys, *order)
-    return df.withColumn(out, F.sum(value).over(w) - F.sum(value).over(ties))
