@@ -3,8 +3,11 @@
 Each function takes ``(spark, folder)``, reads the extracts it needs from
 ``<folder>/<table>.parquet``, types them and returns the result DataFrame.
 
-Most results are lazy: nothing runs until the caller acts on them.  The jobs
-whose output is a stored table run when called and return the stored table:
+Most results are lazy: nothing runs until the caller acts on them, except
+the checkpoint job of a skew-safe running total (stock allocation, delivery
+coverage, exact medians) or of an iterative job (order trees, multi-level
+impact), which runs when the query is built.  The jobs whose output is a
+stored table run when called and return the stored table:
 the eight typed tables (layer ``clean``), the four stored analyses (layer
 ``analyses``; shortage causes reads availability back from its stored table)
 and the parse-failure quarantine (layer ``quarantine``).  Those layers are
