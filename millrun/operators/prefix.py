@@ -40,9 +40,9 @@ def prefix_totals(df: DataFrame, keys, order, value: str, out: str, strict: bool
     NULL, as a window sum would be.  With ``strict=True`` it sums the rows
     sorting strictly before, NULLs counting as 0, so a row with nothing
     before it gets 0.  Ordering is ascending with NULLs first; NULL keys form
-    one group, as in a window.  ``pieces`` is the number of range partitions (default: the
-    session's shuffle partition count).  The result is backed by a
-    checkpoint, so this call runs one Spark job.
+    one group, as in a window.  ``pieces`` is the number of range partitions
+    (default: the session's shuffle partition count).  The result is backed
+    by a checkpoint, so this call runs one Spark job.
     """
     keys, order = list(keys), list(order)
     spark = df.sparkSession
