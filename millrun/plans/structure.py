@@ -86,6 +86,33 @@ def order_tree_roots(headers: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
+def order_tree_shortage_roots(roots: DataFrame, hit_orders: DataFrame) -> DataFrame:
+    """Per top order of a leading-order tree: how many of the tree's orders are hit by a shortage.
+
+    ``roots`` is the result of :func:`order_tree_roots` and ``hit_orders``
+    one row per order short of a component (with its short items and first
+    short date).  Orders in a loop have no root and are left out.  Per root:
+    the orders of its tree, those hit, their short items and the earliest
+    short need date; only trees with a hit order are returned.  Both inputs
+    are one row per order, so this is one join and one partial aggregation.
+    """
+    trees = roots.where(F.col("cod_ordem_raiz").isNotNull()).select("cod_ordem", "cod_ordem_raiz")
+    sizes = trees.groupBy("cod_ordem_raiz").agg(F.count(F.lit(1)).alias("n_ordens_arvore"))
+    hit = (
+        trees.join(hit_orders.select("cod_ordem", "n_itens_falta", "dt_primeira_falta"), on="cod_ordem",
+                   how="inner")
+        .groupBy("cod_ordem_raiz")
+        .agg(
+            F.count(F.lit(1)).alias("n_ordens_falta"),
+            F.sum("n_itens_falta").cast("bigint").alias("n_itens_falta"),
+            F.min("dt_primeira_falta").alias("dt_primeira_falta"),
+        )
+    )
+    return hit.join(sizes, on="cod_ordem_raiz", how="inner").select(
+        "cod_ordem_raiz", "n_ordens_arvore", "n_ordens_falta", "n_itens_falta", "dt_primeira_falta"
+    )
+
+
 def multi_level_shortage_impact(hit_orders: DataFrame, components: DataFrame, headers: DataFrame,
                                 max_levels: int = 1000) -> DataFrame:
     """Orders affected by shortages, level by level up the product structure.

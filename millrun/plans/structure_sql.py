@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB, over raw extracts) for the order-structure jobs: a plain recursive walk."""
 
+from millrun.plans.availability_sql import ORDERS_HIT_BY_SHORTAGE
+
 ORDER_TREE_ROOTS = """WITH RECURSIVE o AS (
   SELECT DISTINCT cod_ordem, CASE WHEN cod_ordem_principal IS NOT NULL AND cod_ordem_principal <> cod_ordem
     THEN cod_ordem_principal END AS parent
@@ -15,3 +17,11 @@ SELECT start AS cod_ordem,
   CASE WHEN bool_or(cyc) THEN NULL ELSE CAST(max(steps) AS INTEGER) END AS nr_nivel,
   bool_or(cyc) AS bool_ciclo
 FROM walk GROUP BY start"""
+
+ORDER_TREE_SHORTAGE_ROOTS = f"""WITH r AS ({ORDER_TREE_ROOTS}), h AS ({ORDERS_HIT_BY_SHORTAGE}),
+t AS (SELECT cod_ordem, cod_ordem_raiz FROM r WHERE cod_ordem_raiz IS NOT NULL)
+SELECT t.cod_ordem_raiz,
+  (SELECT COUNT(*) FROM t t2 WHERE t2.cod_ordem_raiz = t.cod_ordem_raiz) AS n_ordens_arvore,
+  COUNT(*) AS n_ordens_falta, CAST(SUM(h.n_itens_falta) AS BIGINT) AS n_itens_falta,
+  MIN(h.dt_primeira_falta) AS dt_primeira_falta
+FROM t JOIN h ON t.cod_ordem = h.cod_ordem GROUP BY t.cod_ordem_raiz"""

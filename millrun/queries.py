@@ -397,6 +397,12 @@ def order_tree_roots(spark, folder):
     return su.order_tree_roots(Extracts(spark, folder).raw("order_headers"))
 
 
+def order_tree_shortage_roots(spark, folder):
+    x = Extracts(spark, folder)
+    hit = av.orders_hit_by_shortage(x.availability(), x.typed("order_components"))
+    return su.order_tree_shortage_roots(su.order_tree_roots(x.raw("order_headers")), hit)
+
+
 def multi_level_shortage_impact(spark, folder):
     x = Extracts(spark, folder)
     components = x.typed("order_components")
