@@ -10,7 +10,7 @@ same partitioning the window already produced.
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrun import config
@@ -247,3 +247,42 @@ def availability_by_week(availability: DataFrame) -> DataFrame:
             F.col("_last.ds_disponibilidade").alias("ds_disponibilidade"),
         )
     )
+
+
+def availability_with_receipts(stock: DataFrame, components: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Material availability that also counts scheduled supplier receipts due by each need date.
+
+    Receipts are the open balances of the latest version of each schedule
+    line, summed per (material, plant, delivery date); lines without a
+    delivery date are left out.  Each need date gets the receipts due on or
+    before it (an as-of join), written as one keyed window over the union of
+    demand days and receipt days, so a key holds at most two rows per
+    calendar day.  A row is 'OK' when usable stock (NULL as 0) plus those
+    receipts covers the cumulative demand.
+    """
+    from millrun.plans.delivery import latest_schedule_lines
+
+    demand = daily_demand(components).select(*KEY, "dt_necessidade", "nr_demanda",
+                                             F.lit(None).cast(config.TOTAL).alias("_r"), F.lit(True).alias("_d"))
+    receipts = (
+        latest_schedule_lines(schedule)
+        .where(F.col("dt_data_remessa").isNotNull() & F.col("cod_material").isNotNull()
+               & F.col("cod_centro").isNotNull())
+        .groupBy(*KEY, F.col("dt_data_remessa").alias("dt_necessidade"))
+        .agg(F.sum("nr_saldo_divisao").cast(config.TOTAL).alias("_r"))
+        .select(*KEY, "dt_necessidade", F.lit(None).cast(config.TOTAL).alias("nr_demanda"), "_r",
+                F.lit(False).alias("_d"))
+    )
+    events = demand.unionByName(receipts)
+    w = Window.partitionBy(*KEY).orderBy(F.col("dt_necessidade").asc_nulls_first())
+    cum = (
+        events.withColumn("nr_demanda_acumulada", F.sum("nr_demanda").over(w).cast(config.TOTAL))
+        .withColumn("nr_entradas_acumuladas", F.sum("_r").over(w).cast(config.TOTAL))
+        .where(F.col("_d"))
+    )
+    cover = F.coalesce(F.col("nr_estoque"), F.lit(0)) + F.coalesce(F.col("nr_entradas_acumuladas"), F.lit(0))
+    label = F.when(cover >= F.col("nr_demanda_acumulada"), F.lit(config.COVERED)).otherwise(F.lit(config.NOT_COVERED))
+    return cum.join(usable_stock(stock), on=KEY, how="left").select(
+        *KEY, "dt_necessidade", "nr_demanda", "nr_demanda_acumulada", "nr_estoque", "nr_entradas_acumuladas",
+        label.alias("ds_disponibilidade"),
+    )

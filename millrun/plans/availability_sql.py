@@ -110,3 +110,24 @@ AVAILABILITY_BY_WEEK = f"""SELECT cod_material, cod_centro, CAST(date_trunc('wee
   arg_max(ds_disponibilidade, COALESCE(dt_necessidade, DATE '0001-01-01')) AS ds_disponibilidade
 FROM ({MATERIAL_AVAILABILITY}) a
 GROUP BY cod_material, cod_centro, CAST(date_trunc('week', dt_necessidade) AS DATE)"""
+
+# Latest version per schedule line (same tie rule as the Spark job), then receipts per delivery day.
+_RECEIPTS = f"""SELECT cod_material, cod_centro, dt_data_remessa AS dt, SUM(nr_saldo_divisao) AS q
+FROM (SELECT DISTINCT ON (cod_documento_compras, cod_item_documento_compras, cod_divisao_remessa)
+        cod_material, cod_centro, dt_data_remessa, nr_saldo_divisao
+      FROM ({typed_sql('schedule_lines')}) s
+      ORDER BY cod_documento_compras, cod_item_documento_compras, cod_divisao_remessa, etl_date DESC NULLS LAST,
+        cod_fornecedor DESC NULLS LAST, cod_material DESC NULLS LAST, cod_centro DESC NULLS LAST,
+        ds_status_remessa DESC NULLS LAST, dt_data_remessa DESC NULLS LAST, nr_qtd_divisao DESC NULLS LAST,
+        nr_qtd_fornecida DESC NULLS LAST, nr_saldo_divisao DESC NULLS LAST) l
+WHERE dt_data_remessa IS NOT NULL AND cod_material IS NOT NULL AND cod_centro IS NOT NULL
+GROUP BY cod_material, cod_centro, dt_data_remessa"""
+
+AVAILABILITY_WITH_RECEIPTS = f"""WITH a AS ({MATERIAL_AVAILABILITY}), r AS ({_RECEIPTS}),
+c AS (SELECT a.*, (SELECT SUM(r.q) FROM r WHERE r.cod_material = a.cod_material AND r.cod_centro = a.cod_centro
+    AND r.dt <= a.dt_necessidade) AS rec FROM a)
+SELECT cod_material, cod_centro, dt_necessidade, nr_demanda, nr_demanda_acumulada, nr_estoque,
+  CAST(rec AS DECIMAL(38,3)) AS nr_entradas_acumuladas,
+  CASE WHEN COALESCE(nr_estoque, 0) + COALESCE(rec, 0) >= nr_demanda_acumulada THEN 'OK' ELSE 'NOK' END
+    AS ds_disponibilidade
+FROM c"""

@@ -166,6 +166,12 @@ def stock_allocation_by_need_date(spark, folder):
     return av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
 
 
+def availability_with_receipts(spark, folder):
+    x = Extracts(spark, folder)
+    return av.availability_with_receipts(x.typed("stock_positions"), x.typed("order_components"),
+                                         x.typed("schedule_lines"))
+
+
 def availability_by_week(spark, folder):
     return av.availability_by_week(Extracts(spark, folder).availability())
 

@@ -201,3 +201,27 @@ def test_supplier_promise_changes(spark):
     # version; L4's unreadable extraction time is left out, leaving it one version.
     assert (r.cod_fornecedor, r.n_linhas_versionadas, r.n_comparacoes, r.n_mudancas, r.n_adiamentos,
             r.n_antecipacoes, r.nr_deslocamento_medio) == ("S1", 2, 3, 2, 1, 1, 4.0)
+
+
+def test_availability_with_receipts(spark):
+    stock = _stock(spark).where(F.col("cod_material") == "M1")  # 10 usable
+    comps = cl.clean_order_components(raw(spark, "order_components", [
+        dict(cod_ordem="WO9", cod_reserva=f"R{i}", cod_item_reserva="0001", cod_material="M1", cod_centro="P1",
+             dt_necessidade=d(day) if day else None, nr_qtd_pendente=q)
+        for i, (day, q) in enumerate([(None, "1"), ("01/08", "4"), ("05/08", "10"), ("09/08", "3")])]))
+    schedule = cl.clean_schedule_lines(raw(spark, "schedule_lines", [
+        dict(cod_documento_compras="PO7", cod_item_documento_compras="10", cod_divisao_remessa=line,
+             cod_material="M1", cod_centro="P1", dt_data_remessa=d(day), nr_saldo_divisao=q, etl_date=etl)
+        for line, day, q, etl in [("1", "03/08", "100", "01/08/2024 06:00"),  # older version of line 1
+                                  ("1", "03/08", "4", "08/08/2024 06:00"),
+                                  ("2", "05/08", "1", "08/08/2024 06:00"),
+                                  ("3", "20/08", "50", "08/08/2024 06:00")]]))
+    got = {r.dt_necessidade: (r.nr_demanda_acumulada, r.nr_entradas_acumuladas, r.ds_disponibilidade)
+           for r in av.availability_with_receipts(stock, comps, schedule).collect()}
+    assert got == {
+        None: (Decimal(1), None, "OK"),
+        dt.date(2024, 8, 1): (Decimal(5), None, "OK"),
+        # 10 in stock + 4 + 1 received by the 5th covers 15 exactly; the older 100 never counts.
+        dt.date(2024, 8, 5): (Decimal(15), Decimal(5), "OK"),
+        dt.date(2024, 8, 9): (Decimal(18), Decimal(5), "NOK"),
+    }
