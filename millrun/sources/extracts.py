@@ -24,8 +24,13 @@ def spread(df: DataFrame) -> DataFrame:
     as is, so large inputs never pay an extra shuffle.  Filters and column
     pruning still reach the scan through the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)
 
