@@ -286,3 +286,28 @@ def availability_with_receipts(stock: DataFrame, components: DataFrame, schedule
         *KEY, "dt_necessidade", "nr_demanda", "nr_demanda_acumulada", "nr_estoque", "nr_entradas_acumuladas",
         label.alias("ds_disponibilidade"),
     )
+
+
+def material_coverage_days(stock: DataFrame, components: DataFrame, as_of: _dt.date = config.AS_OF,
+                           horizon_days: int = 28) -> DataFrame:
+    """Days of upcoming demand that usable stock covers, per (material, plant).
+
+    Upcoming demand is the pending quantity needed after ``as_of`` and at most
+    ``horizon_days`` later; its daily average counts days without demand as
+    zero.  Pairs with no upcoming demand are not listed.  Coverage is usable
+    stock (none counts as 0) over that average; NULL when the average is not
+    positive.  Two partial aggregations joined on the pair.
+    """
+    end = as_of + _dt.timedelta(days=horizon_days)
+    need = F.col("dt_necessidade")
+    upcoming = (
+        components.where(need.isNotNull() & (need > F.lit(as_of)) & (need <= F.lit(end)))
+        .groupBy(*KEY)
+        .agg(F.sum("nr_qtd_pendente").cast(config.TOTAL).alias("nr_demanda_horizonte"))
+    )
+    daily = F.col("nr_demanda_horizonte").cast("double") / F.lit(float(horizon_days))
+    stock_qty = F.coalesce(F.col("nr_estoque"), F.lit(0)).cast("double")
+    return upcoming.join(usable_stock(stock), on=KEY, how="left").select(
+        *KEY, "nr_estoque", "nr_demanda_horizonte", daily.alias("nr_demanda_media_dia"),
+        F.when(daily > 0, stock_qty / daily).alias("nr_dias_cobertura"),
+    )

@@ -131,3 +131,12 @@ SELECT cod_material, cod_centro, dt_necessidade, nr_demanda, nr_demanda_acumulad
   CASE WHEN COALESCE(nr_estoque, 0) + COALESCE(rec, 0) >= nr_demanda_acumulada THEN 'OK' ELSE 'NOK' END
     AS ds_disponibilidade
 FROM c"""
+
+MATERIAL_COVERAGE_DAYS = f"""WITH u AS (SELECT cod_material, cod_centro, SUM(nr_qtd_pendente) AS q FROM {_C} c
+    WHERE dt_necessidade > {AS_OF} AND dt_necessidade <= {AS_OF} + INTERVAL 28 DAY GROUP BY ALL),
+st AS ({USABLE_STOCK})
+SELECT u.cod_material, u.cod_centro, CAST(st.nr_estoque AS DECIMAL(38,3)) AS nr_estoque,
+  CAST(u.q AS DECIMAL(38,3)) AS nr_demanda_horizonte, CAST(u.q AS DOUBLE) / 28 AS nr_demanda_media_dia,
+  CASE WHEN CAST(u.q AS DOUBLE) / 28 > 0
+       THEN CAST(COALESCE(st.nr_estoque, 0) AS DOUBLE) / (CAST(u.q AS DOUBLE) / 28) END AS nr_dias_cobertura
+FROM u LEFT JOIN st ON u.cod_material = st.cod_material AND u.cod_centro = st.cod_centro"""

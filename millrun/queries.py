@@ -172,6 +172,11 @@ def availability_with_receipts(spark, folder):
                                          x.typed("schedule_lines"))
 
 
+def material_coverage_days(spark, folder):
+    x = Extracts(spark, folder)
+    return av.material_coverage_days(x.typed("stock_positions"), x.typed("order_components"))
+
+
 def availability_by_week(spark, folder):
     return av.availability_by_week(Extracts(spark, folder).availability())
 
