@@ -79,52 +79,64 @@ def _write_typed(spark, folder, name):
 # Cleaning jobs (each writes its typed table) ---------------------------------
 
 def clean_stock_positions(spark, folder):
+    """Type the raw stock positions and replace the typed stock table."""
     return _write_typed(spark, folder, "stock_positions")
 
 
 def clean_order_components(spark, folder):
+    """Type the raw component demand (deleted and dummy items kept) and replace the typed table."""
     return _write_typed(spark, folder, "order_components")
 
 
 def clean_order_headers(spark, folder):
+    """Type the raw production orders, label each late or pending, and replace the typed table."""
     return _write_typed(spark, folder, "order_headers")
 
 
 def classify_operation_steps(spark, folder):
+    """Give every raw routing row its state: closed, finished, in process or not started."""
     return cl.classify_operation_steps(Extracts(spark, folder).raw("order_operations"))
 
 
 def clean_order_operations(spark, folder):
+    """Type the raw routing steps with due label and state, and replace the typed table."""
     return _write_typed(spark, folder, "order_operations")
 
 
 def clean_schedule_lines(spark, folder):
+    """Type every version of the supplier schedule lines, label each late or pending, replace the table."""
     return _write_typed(spark, folder, "schedule_lines")
 
 
 def clean_inbound_shipments(spark, folder):
+    """Type the inbound shipments (item codes lose leading zeros) and replace the typed table."""
     return _write_typed(spark, folder, "inbound_shipments")
 
 
 def clean_stock_adjustments(spark, folder):
+    """Type the inventory adjustments and replace the typed table."""
     return _write_typed(spark, folder, "stock_adjustments")
 
 
 def clean_quality_blocks(spark, folder):
+    """Type the quality blocks and releases and replace the typed table."""
     return _write_typed(spark, folder, "quality_blocks")
 
 
 # Availability --------------------------------------------------------------
 
 def usable_stock(spark, folder):
+    """Free stock in valid locations per material and plant."""
     return av.usable_stock(Extracts(spark, folder).typed("stock_positions"))
 
 
 def daily_demand(spark, folder):
+    """Pending component demand per material, plant and need date."""
     return av.daily_demand(Extracts(spark, folder).typed("order_components"))
 
 
 def daily_demand_in_date_order(spark, folder):
+    """Daily demand as one list in need-date order, for reading demand in time order."""
     return av.daily_demand_in_date_order(Extracts(spark, folder).typed("order_components"))
 
 
@@ -134,54 +146,65 @@ def material_availability(spark, folder):
 
 
 def stocked_material_availability(spark, folder):
+    """Availability over all stock classes, only for pairs holding stock in a valid location."""
     x = Extracts(spark, folder)
     return av.stocked_material_availability(x.typed("stock_positions"), x.typed("order_components"))
 
 
 def due_shortages(spark, folder):
+    """Material and plant pairs short on a need date on or before the as-of date."""
     return av.due_shortages(Extracts(spark, folder).availability())
 
 
 def shortage_first_date(spark, folder):
+    """Per pair, the first need date stock does not cover and the gap on that date."""
     return av.shortage_first_date(Extracts(spark, folder).availability())
 
 
 def orders_hit_by_shortage(spark, folder):
+    """Production orders needing a component on a date its material is short."""
     x = Extracts(spark, folder)
     return av.orders_hit_by_shortage(x.availability(), x.typed("order_components"))
 
 
 def demand_without_stock(spark, folder):
+    """Pairs with pending demand and no usable stock at all."""
     x = Extracts(spark, folder)
     return av.demand_without_stock(x.typed("stock_positions"), x.typed("order_components"))
 
 
 def shortages_by_material_type(spark, folder):
+    """Due shortages counted per plant and material type."""
     x = Extracts(spark, folder)
     return av.shortages_by_material_type(x.availability(), x.raw("material_master"))
 
 
 def stock_allocation_by_need_date(spark, folder):
+    """Usable stock allocated to component rows, earliest need first."""
     x = Extracts(spark, folder)
     return av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
 
 
 def availability_with_receipts(spark, folder):
+    """Availability counting scheduled supplier receipts due by each need date."""
     x = Extracts(spark, folder)
     return av.availability_with_receipts(x.typed("stock_positions"), x.typed("order_components"),
                                          x.typed("schedule_lines"))
 
 
 def material_coverage_days(spark, folder):
+    """Days of the next four weeks' demand that usable stock covers, per pair."""
     x = Extracts(spark, folder)
     return av.material_coverage_days(x.typed("stock_positions"), x.typed("order_components"))
 
 
 def availability_by_week(spark, folder):
+    """Material availability rolled up per material, plant and week."""
     return av.availability_by_week(Extracts(spark, folder).availability())
 
 
 def component_coverage_by_order(spark, folder):
+    """Per production order, how much of its pending component demand stock covers."""
     x = Extracts(spark, folder)
     allocation = av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
     return av.component_coverage_by_order(allocation)
@@ -190,18 +213,22 @@ def component_coverage_by_order(spark, folder):
 # Shortage causes -------------------------------------------------------------
 
 def recent_write_downs(spark, folder):
+    """Write-downs of the last 15 days per pair, as a positive quantity."""
     return sh.recent_write_downs(Extracts(spark, folder).typed("stock_adjustments"))
 
 
 def recent_net_blocks(spark, folder):
+    """Quality blocks net of releases over the last 15 days, where positive."""
     return sh.recent_net_blocks(Extracts(spark, folder).typed("quality_blocks"))
 
 
 def late_production(spark, folder):
+    """Planned quantity of late production orders per produced material and plant."""
     return sh.late_production(Extracts(spark, folder).typed("order_headers"))
 
 
 def late_supply(spark, folder):
+    """Open balance of late supplier schedule lines per material and plant."""
     return sh.late_supply(Extracts(spark, folder).typed("schedule_lines"))
 
 
@@ -231,6 +258,7 @@ def shortage_causes_latest_supply(spark, folder):
 
 
 def shortage_causes_history(spark, folder):
+    """Shortage causes recomputed for each as-of date from 2024-07-25 to 2024-08-08."""
     x = Extracts(spark, folder)
     return sh.shortage_causes_history(
         x.availability(), x.typed("stock_adjustments"), x.typed("quality_blocks"), x.typed("order_headers"),
@@ -248,42 +276,51 @@ def pending_operation(spark, folder):
 
 
 def pending_operation_detail(spark, folder):
+    """Pending-operation rows with the step's own code and due label."""
     x = Extracts(spark, folder)
     return pr.pending_operation_detail(x.raw("order_operations"), x.typed("order_headers"))
 
 
 def work_center_backlog(spark, folder):
+    """Orders waiting at each work centre, and how many are late."""
     x = Extracts(spark, folder)
     return pr.work_center_backlog(pr.pending_operation(x.raw("order_operations"), x.typed("order_headers")))
 
 
 def order_step_progress(spark, folder):
+    """Per order, routing rows by state."""
     return pr.order_step_progress(Extracts(spark, folder).raw("order_operations"))
 
 
 def order_finish_delay(spark, folder):
+    """Days between scheduled and actual finish of each finished order."""
     return pr.order_finish_delay(Extracts(spark, folder).typed("order_headers"))
 
 
 def operation_delay_by_work_center(spark, folder):
+    """Average and worst lateness of finished steps per work centre."""
     return pr.operation_delay_by_work_center(Extracts(spark, folder).typed("order_operations"))
 
 
 def late_orders_by_controller(spark, folder):
+    """Late orders and their planned quantity per production controller and plant."""
     return pr.late_orders_by_controller(Extracts(spark, folder).typed("order_headers"))
 
 
 def component_withdrawal_progress(spark, folder):
+    """Required, withdrawn and pending component quantities per order."""
     return pr.component_withdrawal_progress(Extracts(spark, folder).typed("order_components"))
 
 
 def work_center_open_hours_by_day(spark, folder):
+    """Standard hours of open steps per work centre and scheduled start day."""
     return pr.work_center_open_hours_by_day(Extracts(spark, folder).typed("order_operations"))
 
 
 # Supply ----------------------------------------------------------------------
 
 def shipped_by_status(spark, folder):
+    """Shipped quantity per purchasing document, item and receipt status."""
     return dl.shipped_by_status(Extracts(spark, folder).typed("inbound_shipments"))
 
 
@@ -295,50 +332,61 @@ def delivery_coverage(spark, folder):
 
 
 def supplier_coverage_summary(spark, folder):
+    """Schedule lines and open balance per supplier and coverage status."""
     x = Extracts(spark, folder)
     return dl.supplier_coverage_summary(x.typed("schedule_lines"), x.typed("inbound_shipments"))
 
 
 def supplier_late_balance(spark, folder):
+    """Late lines and late open balance per supplier, with its name."""
     x = Extracts(spark, folder)
     return dl.supplier_late_balance(x.typed("schedule_lines"), x.raw("supplier_master"))
 
 
 def unmatched_shipments(spark, folder):
+    """Shipments that match no schedule line and never count toward coverage."""
     x = Extracts(spark, folder)
     return dl.unmatched_shipments(x.typed("inbound_shipments"), x.typed("schedule_lines"))
 
 
 def padded_item_mismatches(spark, folder):
+    """Zero-padded schedule items that miss shipments of the same item number."""
     x = Extracts(spark, folder)
     return dl.padded_item_mismatches(x.typed("schedule_lines"), x.typed("inbound_shipments"))
 
 
 def latest_schedule_lines(spark, folder):
+    """The most recent extracted version of each schedule line."""
     return dl.latest_schedule_lines(Extracts(spark, folder).typed("schedule_lines"))
 
 
 def supplier_lead_time(spark, folder):
+    """Days from order to promised delivery per supplier, over the latest line versions."""
     return dl.supplier_lead_time(Extracts(spark, folder).typed("schedule_lines"))
 
 
 def supplier_promise_changes(spark, folder):
+    """How often successive schedule versions move a supplier's promised dates."""
     return dl.supplier_promise_changes(Extracts(spark, folder).typed("schedule_lines"))
 
 
 def supplier_delivery_reliability(spark, folder):
+    """Share of each supplier's due lines delivered in full (latest versions)."""
     return dl.supplier_delivery_reliability(Extracts(spark, folder).typed("schedule_lines"))
 
 
 def shipment_status_mix_by_plant(spark, folder):
+    """Shipped quantity and shipments per plant and normalised receipt status."""
     return dl.shipment_status_mix_by_plant(Extracts(spark, folder).typed("inbound_shipments"))
 
 
 def approx_balance_quantiles_by_supplier(spark, folder):
+    """Approximate median and 90th percentile of open balance per supplier."""
     return dl.approx_balance_quantiles_by_supplier(Extracts(spark, folder).typed("schedule_lines"))
 
 
 def late_supply_working_days(spark, folder):
+    """Working days each late schedule line is overdue, on the plant calendar."""
     x = Extracts(spark, folder)
     return dl.late_supply_working_days(x.typed("schedule_lines"), x.raw("calendar_days"))
 
@@ -346,30 +394,37 @@ def late_supply_working_days(spark, folder):
 # Stock, quality and adjustments ------------------------------------------------
 
 def stock_value_by_plant_class(spark, folder):
+    """Stock quantity and value per plant and stock class."""
     return st.stock_value_by_plant_class(Extracts(spark, folder).typed("stock_positions"))
 
 
 def slow_moving_stock(spark, folder):
+    """Stock idle for more than 180 days per pair, with value and provision."""
     return st.slow_moving_stock(Extracts(spark, folder).typed("stock_positions"))
 
 
 def blocked_stock_share(spark, folder):
+    """Free, blocked, quality-inspection and total stock per pair."""
     return st.blocked_stock_share(Extracts(spark, folder).typed("stock_positions"))
 
 
 def open_quality_blocks(spark, folder):
+    """Pairs still net-blocked for quality, with first block date and documents."""
     return qu.open_quality_blocks(Extracts(spark, folder).typed("quality_blocks"))
 
 
 def quality_blocks_by_user(spark, folder):
+    """Blocks, releases and net blocked quantity per user."""
     return qu.quality_blocks_by_user(Extracts(spark, folder).typed("quality_blocks"))
 
 
 def daily_adjustment_totals(spark, folder):
+    """Adjustment quantity and value per plant, posting day and direction."""
     return qu.daily_adjustment_totals(Extracts(spark, folder).typed("stock_adjustments"))
 
 
 def outlier_adjustments(spark, folder):
+    """Adjustment items far from the usual adjustments of their pair (robust z-score)."""
     return qu.outlier_adjustments(Extracts(spark, folder).typed("stock_adjustments"))
 
 
@@ -381,6 +436,7 @@ def _raw_facts(spark, folder, names=tuple(specs.FACTS)):
 
 
 def validate_raw_schemas(spark, folder):
+    """Whether each raw fact extract carries every column the cleaning jobs read."""
     return ck.validate_raw_schemas(spark, _raw_facts(spark, folder))
 
 
@@ -395,26 +451,31 @@ def parse_failure_report(spark, folder):
 
 
 def duplicate_row_report(spark, folder):
+    """Exact repeated rows per raw fact extract."""
     return ck.duplicate_row_report(_raw_facts(spark, folder))
 
 
 def orphan_key_report(spark, folder):
+    """Fact rows whose material, supplier or order code has no defining row."""
     return ck.orphan_key_report(_raw_facts(spark, folder, specs.EXTRACTS))
 
 
 # Order structure -----------------------------------------------------------------
 
 def order_tree_roots(spark, folder):
+    """Each order's top leading order, its depth, and whether its chain loops."""
     return su.order_tree_roots(Extracts(spark, folder).raw("order_headers"))
 
 
 def order_tree_shortage_roots(spark, folder):
+    """Per top order of a leading-order tree, the orders of the tree hit by shortages."""
     x = Extracts(spark, folder)
     hit = av.orders_hit_by_shortage(x.availability(), x.typed("order_components"))
     return su.order_tree_shortage_roots(su.order_tree_roots(x.raw("order_headers")), hit)
 
 
 def multi_level_shortage_impact(spark, folder):
+    """Orders affected by shortages, level by level up the product structure."""
     x = Extracts(spark, folder)
     components = x.typed("order_components")
     hit = av.orders_hit_by_shortage(x.availability(), components)
@@ -432,18 +493,21 @@ def _run_stores(spark, *layers):
 
 
 def copy_dimensions(spark, folder):
+    """Copy the three dimensions unchanged into a fresh clean layer."""
     (clean,) = _run_stores(spark, "clean")
     x = Extracts(spark, folder)
     return rf.copy_dimensions({n: x.raw(n) for n in specs.DIMENSIONS}, clean)
 
 
 def refresh_clean_layer(spark, folder):
+    """Rebuild every typed table in a fresh clean layer."""
     (clean,) = _run_stores(spark, "clean")
     x = Extracts(spark, folder)
     return rf.refresh_clean_layer({n: x.raw(n) for n in specs.EXTRACTS}, clean)
 
 
 def refresh_analyses(spark, folder):
+    """Rebuild the typed tables and the four stored analyses in dependency order."""
     clean, analyses = _run_stores(spark, "clean", "analyses")
     x = Extracts(spark, folder)
     rf.refresh_clean_layer({n: x.raw(n) for n in specs.EXTRACTS}, clean)
@@ -453,39 +517,47 @@ def refresh_analyses(spark, folder):
 # Profiles and models ---------------------------------------------------------------
 
 def approx_distinct_materials_by_plant(spark, folder):
+    """Approximate distinct materials demanded per plant."""
     return pf.approx_distinct_materials_by_plant(Extracts(spark, folder).raw("order_components"))
 
 
 def heavy_demand_materials(spark, folder):
+    """Materials holding at least 1% of all component rows."""
     return pf.heavy_demand_materials(Extracts(spark, folder).raw("order_components"))
 
 
 def operation_duration_model(spark, folder):
+    """Per work centre, a least-squares line from standard hours to elapsed days."""
     return md.operation_duration_model(Extracts(spark, folder).typed("order_operations"))
 
 
 def forecast_material_demand(spark, folder):
+    """Daily demand forecast per pair for the four weeks after the as-of date."""
     return md.forecast_material_demand(Extracts(spark, folder).typed("order_components"))
 
 
 def predict_order_delay(spark, folder):
+    """Chance that each open production order finishes late."""
     x = Extracts(spark, folder)
     return md.predict_order_delay(x.typed("order_headers"), x.typed("order_operations"),
                                   x.typed("order_components"))
 
 
 def predict_supplier_line_lateness(spark, folder):
+    """Chance that each open schedule line is delivered short."""
     x = Extracts(spark, folder)
     return md.predict_supplier_line_lateness(x.typed("schedule_lines"), x.typed("inbound_shipments"),
                                              x.raw("supplier_master"))
 
 
 def cluster_materials_by_demand_profile(spark, folder):
+    """Material segments by the shape and volume of their demand."""
     x = Extracts(spark, folder)
     return md.cluster_materials_by_demand_profile(x.typed("order_components"), x.raw("material_master"))
 
 
 def shortage_risk_score(spark, folder):
+    """Risk (0-100) that each pair runs short in the next four weeks."""
     x = Extracts(spark, folder)
     return md.shortage_risk_score(x.typed("stock_positions"), x.typed("order_components"), x.typed("quality_blocks"),
                                   x.typed("schedule_lines"), x.typed("stock_adjustments"))
