@@ -4,6 +4,8 @@ import random
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,3 +58,24 @@ def test_offsets_are_broadcast(spark):
     df = spark.createDataFrame(_rows(3), "k string, p string, d int, q decimal(18,1)")
     plan = prefix_totals(df, ["k", "p"], ["d"], "q", "run", pieces=4)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", None]), st.one_of(st.none(), st.integers(0, 6)),
+              st.one_of(st.none(), st.integers(-5, 20))),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy, pieces=st.integers(1, 9), strict=st.booleans())
+def test_prefix_totals_property(spark, rows, pieces, strict):
+    df = spark.createDataFrame(rows, "k string, d int, q int")
+    got = prefix_totals(df, ["k"], ["d"], "q", "run", strict=strict, pieces=pieces)
+    w = Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first())
+    combined = df.groupBy("k", "d").agg(F.sum("q").alias("_v"))
+    total = F.sum("_v").over(w)
+    if strict:
+        total = F.coalesce(total, F.lit(0)) - F.coalesce(F.col("_v"), F.lit(0))
+    want = combined.select("k", "d", total.alias("run"))
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
