@@ -251,3 +251,64 @@ def test_operation_states_restate_earlier_rows(spark):
     assert after[("O2", "0020")] == "Encerrado" and after[(None, "0010")] is None
     whole = spark.read.parquet(landing)
     assert _rows(job.result()) == _rows(classify_operation_steps(whole))
+
+
+def test_raw_ingest_loads_each_landed_file_once(spark):
+    from millrun.streaming import RawIngestStream
+
+    state = tempfile.mkdtemp(prefix="millrun-ingest-")
+    landing = os.path.join(state, "landing")
+    os.makedirs(landing)
+
+    def land(i, rows):
+        # Made-up extract files for the test; the value keeps its leading zeros and spaces.
+        with open(os.path.join(landing, f"part-{i:02d}.csv"), "w", encoding="utf-8") as f:
+            f.write("cod_material;cod_centro;nr_quantidade\n")
+            for m, p, qty in rows:
+                f.write(f"{m};{p};{qty}\n")
+
+    land(0, [("000123", "P1", "1,5"), ("000124", "P1", " 2")])
+    land(1, [("000123", "P1", "1,5")])
+    schema = "cod_material string, cod_centro string, nr_quantidade string"
+    reader = spark.readStream.schema(schema).option("sep", ";").option("header", "true") \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
+        .option("maxFilesPerTrigger", 1)
+    RawIngestStream(spark, state, "stock_adjustments").run(reader.csv(landing))
+    land(2, [("000125", "P2", "3")])
+    job = RawIngestStream(spark, state, "stock_adjustments")  # a restart
+    job.run(reader.csv(landing))
+    job.run(reader.csv(landing))
+    (r,) = job.result().collect()
+    assert (r.table_name, r.n_arquivos, r.row_count) == ("stock_adjustments", 3, 4)
+    assert sorted(tuple(x) for x in job.raw_table().collect()) == [
+        ("000123", "P1", "1,5"), ("000123", "P1", "1,5"), ("000124", "P1", " 2"), ("000125", "P2", "3")]
+
+
+def test_net_block_stream_counts_a_repeated_item_once(spark):
+    from millrun.streaming import NetBlocksStream
+
+    state = tempfile.mkdtemp(prefix="millrun-blocks-")
+    landing = os.path.join(state, "landing")
+    cols = list(specs.required_raw_columns("quality_blocks"))
+
+    def land(rows):
+        # Made-up block and release postings for the test.
+        data = []
+        for doc, item, qty, entered in rows:
+            v = dict.fromkeys(cols)
+            v.update(cod_documento_material=doc, cod_item_documento_material=item, cod_material="M1",
+                     cod_centro="P1", nm_usuario="usr01", cod_tipo_movimento="344" if qty[0] != "-" else "343",
+                     dt_lancamento_documento="01/08/2024", nr_quantidade=qty, dt_hora_registro=entered)
+            data.append(tuple(v[c] for c in cols))
+        df = spark.createDataFrame(data, ", ".join(f"{c} string" for c in cols))
+        df.coalesce(1).write.mode("append").parquet(landing)
+        return df.schema
+
+    schema = land([("Q1", "0001", "10", "01/08/2024 08:00"), ("Q2", "0001", "-4", "01/08/2024 09:00")])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    NetBlocksStream(spark, state).run(reader.parquet(landing))
+    land([("Q1", "0001", "10", "01/08/2024 08:00"), ("Q3", "0001", "1", "02/08/2024 08:00")])
+    job = NetBlocksStream(spark, state)
+    job.run(reader.parquet(landing))
+    (r,) = job.result().collect()
+    assert (r.cod_material, r.nr_liquido, r.n_itens) == ("M1", Decimal(7), 3)
