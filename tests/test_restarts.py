@@ -8,6 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from millrun.plans import availability as av
+from millrun.plans import clean as cl
 from millrun.plans import refresh as rf
 from millrun.plans.availability import material_availability
 from millrun.plans.checks import MissingColumns
@@ -312,3 +314,60 @@ def test_net_block_stream_counts_a_repeated_item_once(spark):
     job.run(reader.parquet(landing))
     (r,) = job.result().collect()
     assert (r.cod_material, r.nr_liquido, r.n_itens) == ("M1", Decimal(7), 3)
+
+
+def _land_raw(spark, folder, table, rows):
+    cols = list(specs.required_raw_columns(table))
+    df = spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], ", ".join(f"{c} string" for c in cols))
+    df.coalesce(1).write.mode("append").parquet(folder)
+    return df.schema
+
+
+def test_schedule_upsert_stream_keeps_the_newest_version(spark):
+    from millrun.streaming import ScheduleUpsertStream
+
+    state = tempfile.mkdtemp(prefix="millrun-upsert-")
+    landing = os.path.join(state, "landing")
+
+    def line(no, etl, balance):
+        # Made-up schedule line versions for the test.
+        return dict(cod_documento_compras="PO5", cod_item_documento_compras="10", cod_divisao_remessa=no,
+                    cod_fornecedor="S1", cod_material="M1", cod_centro="P1", dt_data_remessa="20/08/2024",
+                    etl_date=etl, nr_saldo_divisao=balance)
+
+    schema = _land_raw(spark, landing, "schedule_lines", [line("1", "08/08/2024 06:00", "3"),
+                                                          line("2", "01/08/2024 06:00", "9")])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    ScheduleUpsertStream(spark, state).run(reader.parquet(landing))
+    # An older version of line 1 arrives after the newer one; line 2 gets a newer version.
+    _land_raw(spark, landing, "schedule_lines", [line("1", "01/08/2024 06:00", "50"), line("2", "08/08/2024 06:00", "4")])
+    job = ScheduleUpsertStream(spark, state)
+    job.run(reader.parquet(landing))
+    got = {r.cod_divisao_remessa: r.nr_saldo_divisao for r in job.result().collect()}
+    assert got == {"1": Decimal(3), "2": Decimal(4)}
+
+
+def test_daily_demand_stream_matches_the_batch_job(spark):
+    from millrun.streaming import DailyDemandStream
+
+    state = tempfile.mkdtemp(prefix="millrun-demand-")
+    landing = os.path.join(state, "landing")
+
+    def comp(i, material, day, qty):
+        # Made-up component rows for the test, NULL material and need date included.
+        return dict(cod_ordem="O1", cod_reserva=f"R{i}", cod_item_reserva="0001", cod_material=material,
+                    cod_centro="P1", dt_necessidade=day, nr_qtd_pendente=qty)
+
+    first = [comp(1, "M1", "01/08/2024", "2"), comp(2, None, "01/08/2024", "1"), comp(3, "M1", None, "4")]
+    second = [comp(4, "M1", "01/08/2024", "3"), comp(5, None, "01/08/2024", None), comp(3, "M1", None, "4")]
+    schema = _land_raw(spark, landing, "order_components", first)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    DailyDemandStream(spark, state).run(reader.parquet(landing))
+    _land_raw(spark, landing, "order_components", second)
+    job = DailyDemandStream(spark, state)
+    job.run(reader.parquet(landing))
+    job.run(reader.parquet(landing))
+    batch = av.daily_demand(cl.clean_order_components(spark.read.parquet(landing)))
+    assert _rows(job.result()) == _rows(batch)
+    assert {(r.cod_material, r.dt_necessidade): r.nr_demanda for r in job.result().collect()} == {
+        ("M1", dt.date(2024, 8, 1)): Decimal(5), (None, dt.date(2024, 8, 1)): Decimal(1), ("M1", None): Decimal(8)}
