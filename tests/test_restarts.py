@@ -371,3 +371,28 @@ def test_daily_demand_stream_matches_the_batch_job(spark):
     assert _rows(job.result()) == _rows(batch)
     assert {(r.cod_material, r.dt_necessidade): r.nr_demanda for r in job.result().collect()} == {
         ("M1", dt.date(2024, 8, 1)): Decimal(5), (None, dt.date(2024, 8, 1)): Decimal(1), ("M1", None): Decimal(8)}
+
+
+def test_shipped_by_status_stream_counts_every_row(spark):
+    from millrun.plans import delivery as dl
+    from millrun.streaming import ShippedByStatusStream
+
+    state = tempfile.mkdtemp(prefix="millrun-shipped-")
+    landing = os.path.join(state, "landing")
+
+    def ship(status, qty):
+        # Made-up shipments for the test; the item code loses its leading zeros when typed.
+        return dict(cod_doc_compras="PO1", cod_item_doc_compras="00010", cod_material="M1", cod_centro="P1",
+                    ds_status_recebimento=status, nr_quantidade_remessa=qty)
+
+    schema = _land_raw(spark, landing, "inbound_shipments", [ship("AvPed", "6"), ship("AvPed ", "1")])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    ShippedByStatusStream(spark, state).run(reader.parquet(landing))
+    _land_raw(spark, landing, "inbound_shipments", [ship("AvPed", "6"), ship("AvTran", None)])
+    job = ShippedByStatusStream(spark, state)
+    job.run(reader.parquet(landing))
+    got = {(r.cod_item_doc_compras, r.ds_status_recebimento): r.nr_quantidade_remessa for r in job.result().collect()}
+    # Shipments have no item key, so the repeated row counts twice; trailing spaces keep statuses apart.
+    assert got == {("10", "AvPed"): Decimal(12), ("10", "AvPed "): Decimal(1), ("10", "AvTran"): None}
+    batch = dl.shipped_by_status(cl.clean_inbound_shipments(spark.read.parquet(landing)))
+    assert _rows(job.result()) == _rows(batch)
