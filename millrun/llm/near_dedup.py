@@ -9,9 +9,10 @@ verified on the shingles themselves.
 
 Groups of copies can hold a large share of all rows, so pairs within a group are
 never listed.  Identical texts are combined first.  Every band value then links
-its texts to one pivot, the text that meets the most others.  What a band still
-holds apart after that is compared with a growing random choice of its members
-until every pair of it is either connected or compared.
+its texts to one pivot, the text that meets the most others.  Where a band value
+still holds unconnected texts, those are compared with all its others: as joined
+pairs in small crowds, and block against block inside tasks in large ones, which
+return only the links that connect something new.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrun.llm.batches import WORDS, columns, slices, stored
+from millrun.llm.hashing import prefix_sums, scrambled, span_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
@@ -33,25 +35,6 @@ SIGNED = columns(bands=T.ArrayType(T.LongType()), items=T.ArrayType(T.IntegerTyp
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
-_powers: dict[str, np.ndarray] = {}
-
-
-def scrambled(x: np.ndarray) -> np.ndarray:
-    """A 64-bit mix of unsigned integers (the splitmix finaliser)."""
-    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
-
-
-def _powers_of(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    if len(_powers.get("up", ())) < n:
-        size = 1 << max(16, n.bit_length())
-        for name, b in (("up", base), ("down", pow(base, -1, 1 << 64))):
-            steps = np.full(size, b, _U)
-            steps[0] = 1
-            _powers[name] = np.multiply.accumulate(steps)
-    return _powers["up"], _powers["down"]
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +45,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inside = data != 32
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    up, down = _powers_of(0x5851F42D4C957F2D, len(data))
-    sums = np.concatenate([np.zeros(1, _U), np.cumsum(data * up[:len(data)], dtype=_U)])
-    return scrambled((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(ends_of, starts)
+    return span_hashes(prefix_sums(data), starts, ends), np.searchsorted(ends_of, starts)
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,6 +159,68 @@ def verified(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFrame
         common >= similarity * (F.size("_a") + F.size("_b") - common)).select("a", "b")
 
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with their component, of the band values that hold more than one component."""
+    rooted = members.join(groups, F.col("digest") == F.col("node"), "left").select(
+        "band", "digest", "n", "crowd", F.coalesce("root", "digest").alias("root"))
+    several = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                         F.sum("n").alias("weight")).where("low != high")
+    return stored(rooted.join(several.select("band", "weight"), "band"), "apart")
+
+
+def _within_crowds(members: DataFrame, items: DataFrame, similarity: float, block: int = 1 << 20) -> DataFrame:
+    """Links between components inside large crowds.
+
+    A crowd is cut into blocks of about ``block`` shingles, and every two
+    blocks meet in one task, so no task grows with the crowd.
+    """
+    blocks = F.ceil(F.col("weight") / block)
+    met = (
+        members.withColumn("own", F.pmod(F.xxhash64("digest"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("band", "digest", "root", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    full = met.join(items, "digest")
+    return full.groupBy("band", "i", "j").applyInArrow(
+        lambda table: _block_links(table, similarity), columns(a=T.BinaryType(), b=T.BinaryType())).distinct()
+
+
+def _block_links(table: pa.Table, similarity: float) -> pa.Table:
+    """Links that connect different components among the texts of one block pair.
+
+    A pair that shares several bands is compared in the first of them only.
+    """
+    table = table.combine_chunks()
+    n, band = table.num_rows, table["band"][0].as_py()
+    crossing = table["i"][0] != table["j"][0]
+    names, own = table["digest"].to_pylist(), table["own"].to_numpy()
+    root = np.unique(np.array([x.hex() for x in table["root"].to_pylist()]), return_inverse=True)[1]
+    lists = table["items"].chunk(0) if table["items"].num_chunks else pa.array([], pa.list_(pa.int32()))
+    flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    bands = table["bands"].chunk(0).flatten().to_numpy().reshape(n, -1)
+    links = []
+    for u in np.flatnonzero(root != np.bincount(root).argmax()):
+        shared = bands == bands[u]
+        try_ = (root != root[u]) & (bands[u][shared.argmax(axis=1)] == band) & (
+            np.minimum(sizes, sizes[u]) >= similarity * np.maximum(sizes, sizes[u]))
+        if crossing:
+            try_ &= own != own[u]
+        others = np.flatnonzero(try_)
+        if not len(others):
+            continue
+        mine = np.sort(flat[starts[u]:starts[u + 1]])
+        theirs = flat[np.repeat(starts[others] - np.cumsum(sizes[others]) + sizes[others], sizes[others])
+                      + np.arange(sizes[others].sum())]
+        at = np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)
+        common = np.add.reduceat((mine[at] == theirs).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+        for v in others[common >= similarity * (sizes[u] + sizes[others] - common)]:
+            if root[v] != root[u]:
+                links.append((max(names[u], names[v]), min(names[u], names[v])))
+                root[root == root[v]] = root[u]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, crowd: int = 32) -> DataFrame:
     """Groups of near-duplicate texts: one row per document.
 
@@ -196,7 +239,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, crowd: int =
     crowds = nodes.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
     members = stored(nodes.join(crowds, "band"), "band-members")
     candidates = members.select("digest").distinct()
-    items = stored(signed.select("digest", "items").join(candidates, "digest", "left_semi").dropDuplicates(["digest"]),
+    items = stored(signed.select("digest", "items", "bands").join(candidates, "digest", "left_semi").dropDuplicates(["digest"]),
                    "shingle-sets")
 
     met = members.groupBy("digest").agg(F.sum("crowd").alias("met"))
@@ -208,23 +251,19 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, crowd: int =
     links = stored(verified(tested, items, similarity), "pivot-links")
     groups = connected(links)
 
-    while True:
-        rooted = members.join(groups, F.col("digest") == F.col("node"), "left").select(
-            "band", "digest", "n", "crowd", F.coalesce("root", "digest").alias("root"))
-        apart = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        rooted = stored(rooted.join(apart.select("band"), "band"), "apart")
-        largest = rooted.agg(F.max("crowd")).first()[0] or 0
-        chosen = rooted.where(F.pmod(F.xxhash64("digest", "band", F.lit(crowd)), F.col("crowd")) < crowd).select(
-            "band", F.col("digest").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-        pairs = rooted.join(chosen, "band").where((F.col("root") != F.col("other_root")) & alike(F.col("n"), F.col("m")))
-        pairs = stored(_pairs(pairs, F.col("digest"), F.col("other")).join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = stored(verified(pairs, items, similarity), "found-links")
-        if not found.isEmpty():
-            links = stored(links.union(found), "links-so-far")
-            groups = connected(links)
-        if crowd >= largest:
-            break
-        tested, crowd = stored(tested.union(pairs), "tested"), crowd * 32
+    apart = _apart(members, groups)
+    small = apart.where(F.col("crowd") <= crowd)
+    other = small.select("band", F.col("digest").alias("other"), F.col("n").alias("m"), F.col("root").alias("far"))
+    pairs = small.join(other, "band").where(
+        (F.col("digest") > F.col("other")) & (F.col("root") != F.col("far")) & alike(F.col("n"), F.col("m")))
+    pairs = stored(_pairs(pairs, F.col("digest"), F.col("other")).join(tested, ["a", "b"], "left_anti"), "pairs")
+    groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(
+        verified(pairs, items, similarity)))
+
+    large = _apart(members.where(F.col("crowd") > crowd), groups)
+    found = stored(_within_crowds(large, items, similarity), "crowd-links")
+    if not found.isEmpty():
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
 
     grouped = signed.select("doc_id", "digest").join(groups, F.col("digest") == F.col("node"), "left").select(
         "doc_id", "digest", F.coalesce("root", "digest").alias("root"))

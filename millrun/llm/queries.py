@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrun.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup
+from millrun.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, repeated_passages
 from millrun.sources.store import work_root
 
 
@@ -52,3 +52,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicate texts that each document belongs to."""
     return near_dedup.near_duplicates(table(spark, folder, "documents")).drop("digest")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document once every 200-byte string that occurs elsewhere is removed."""
+    found = repeated_passages.repeated_passages(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
