@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrun.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup, repeated_passages
+from millrun.llm import decontaminate, exact_dedup, language_id, main_text, mixing, near_dedup, repeated_passages
+from millrun.llm import pseudonyms, url_filter
 from millrun.sources.store import work_root
 
 
@@ -60,3 +61,29 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    found = main_text.main_text(table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules above or else by trees trained on the URLs they cover."""
+    return url_filter.judge(table(spark, folder, "pages"), URL_RULES)
+
+
+def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms that stay linked across documents."""
+    key = spark.conf.get("spark.millrun.pseudonym.key", "set spark.millrun.pseudonym.key")
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)

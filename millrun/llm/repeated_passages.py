@@ -17,10 +17,10 @@ each shard marks its own by binary search in the sorted list of those.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,21 +50,20 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, n
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     sums = prefix_sums(data)
     at = np.arange(len(data) - GRAM + 1)
-    anchor = _sliding_least(span_hashes(sums, at, at + GRAM), length - GRAM + 1)[:n]
+    hashes = span_hashes(sums, at, at + GRAM)
+    # The low bits hold the offset: of equal hashes the leftmost counts, and a repeat inside one text is a new anchor.
+    low = np.uint64((1 << 31) - 1)
+    place = _sliding_least((hashes & ~low) | at.astype(np.uint64), length - GRAM + 1)[:n] & low
+    anchor = hashes[place.astype(np.int64)]
     starts = np.cumsum(sizes) - sizes
     text = np.repeat(np.arange(len(texts)), sizes)[:n]
     inside = (starts + sizes)[text] - np.arange(n) >= length
     new = np.ones(n + 1, bool)
-    new[1:n] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+    new[1:n] = (place[1:] != place[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
     edges = np.flatnonzero(new)
     first, count = edges[:-1], np.diff(edges)
     use = inside[first]
     first, count = first[use], count[use]
-    # A longer run holds its anchor twice, as periodic text does: cut it, so that its parts meet as separate segments.
-    most = length - GRAM + 1
-    parts = -(-count // most)
-    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    first, count = np.repeat(first, parts) + part * most, np.minimum(np.repeat(count, parts) - part * most, most)
     return text[first], first - starts[text[first]], count, anchor[first]
 
 
@@ -82,8 +81,9 @@ def _segments(length: int):
 def suffix_array(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Order of all suffixes; a suffix stops at ``ends`` (its segment's end mark), and end marks all differ.
 
-    Starts from seven bytes at once; each round sorts only groups that are
-    still tied, by the rank of what follows, and doubles the compared length.
+    Starts from seven bytes at once.  Each round sorts only groups that are still
+    tied, by the ranks of what follows: as many as fit 63 bits, so the compared
+    length doubles at least.
     """
     n = len(text)
     at = np.arange(n)
@@ -95,6 +95,8 @@ def suffix_array(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     key[marks] = np.arange(marks.sum())
     order = np.argsort(key)
     slots, sorted_keys, rank, depth = at, key[order], np.empty(n, np.int64), 7
+    bits = n.bit_length()
+    steps = 63 // bits
     while True:
         new = np.ones(len(slots), bool)
         new[1:] = sorted_keys[1:] != sorted_keys[:-1]
@@ -105,10 +107,12 @@ def suffix_array(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if not len(slots):
             return order
         own = order[slots]
-        key = (rank[own] << 32) | rank[np.minimum(own + depth, ends[own])]
+        key = rank[own]
+        for k in range(1, steps):
+            key = (key << bits) | rank[np.minimum(own + k * depth, ends[own])]
         again = np.argsort(key)
         order[slots], sorted_keys = own[again], key[again]
-        depth *= 2
+        depth *= steps
 
 
 def common_prefixes(text: np.ndarray, ends: np.ndarray, order: np.ndarray, lanes: int = 4096):
@@ -145,14 +149,20 @@ def common_prefixes(text: np.ndarray, ends: np.ndarray, order: np.ndarray, lanes
 
 
 def repeated_in(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """For each piece, whether the string of ``length`` bytes at each of its offsets occurs elsewhere in the pieces."""
-    sizes = np.array([len(p) + 1 for p in pieces])
-    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
+    """For each piece, whether the string of ``length`` bytes at each of its offsets occurs elsewhere in the pieces.
+
+    Identical pieces enter the suffix array once; all their strings are repeated.
+    """
+    times = Counter(pieces)
+    sizes = np.array([len(p) + 1 for p in times])
+    text = np.frombuffer(b"\0".join(times) + b"\0", np.uint8)
     ends = np.repeat(np.cumsum(sizes) - 1, sizes)
     before, shared = common_prefixes(text, ends, suffix_array(text, ends))
     found = shared >= length
     found[before[found]] = True
-    return [x[:max(0, len(p) - length + 1)] for x, p in zip(np.split(found, np.cumsum(sizes)[:-1]), pieces)]
+    marks = {p: x[:max(0, len(p) - length + 1)] | (times[p] > 1)
+             for x, p in zip(np.split(found, np.cumsum(sizes)[:-1]), times)}
+    return [marks[p] for p in pieces]
 
 
 def _ranges(table: pa.Table, marks: list[np.ndarray], length: int) -> pa.Table:
