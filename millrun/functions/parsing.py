@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from millrun import config
 
 # Shapes of valid raw values (surrounding spaces allowed for numbers only).
-NUMBER_SHAPE = r"^ *-?[0-9]+([.,][0-9]+)? *$"
-INTEGER_SHAPE = r"^ *-?[0-9]+ *$"
-DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+NUMBER_SHAPE = r"^ *-?[0-9]+([.,][0-9]+)? *\z"
+INTEGER_SHAPE = r"^ *-?[0-9]+ *\z"
+DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 DATE_FORMAT = "dd/MM/yyyy"
 TIME_FORMAT = "dd/MM/yyyy HH:mm"

@@ -249,12 +249,14 @@ def availability_by_week(availability: DataFrame) -> DataFrame:
     )
 
 
-def availability_with_receipts(stock: DataFrame, components: DataFrame, schedule: DataFrame) -> DataFrame:
+def availability_with_receipts(stock: DataFrame, components: DataFrame, schedule: DataFrame,
+                               as_of: _dt.date = config.AS_OF) -> DataFrame:
     """Material availability that also counts scheduled supplier receipts due by each need date.
 
     Receipts are the open balances of the latest version of each schedule
     line, summed per (material, plant, delivery date); lines without a
-    delivery date are left out.  Each need date gets the receipts due on or
+    delivery date are left out.  A balance still open on ``as_of`` cannot have
+    arrived earlier, so overdue lines count from that day.  Each need date gets the receipts due on or
     before it (an as-of join), written as one keyed window over the union of
     demand days and receipt days, so a key holds at most two rows per
     calendar day.  A row is 'OK' when usable stock (NULL as 0) plus those
@@ -268,7 +270,7 @@ def availability_with_receipts(stock: DataFrame, components: DataFrame, schedule
         latest_schedule_lines(schedule)
         .where(F.col("dt_data_remessa").isNotNull() & F.col("cod_material").isNotNull()
                & F.col("cod_centro").isNotNull())
-        .groupBy(*KEY, F.col("dt_data_remessa").alias("dt_necessidade"))
+        .groupBy(*KEY, F.greatest("dt_data_remessa", F.lit(as_of)).alias("dt_necessidade"))
         .agg(F.sum("nr_saldo_divisao").cast(config.TOTAL).alias("_r"))
         .select(*KEY, "dt_necessidade", F.lit(None).cast(config.TOTAL).alias("nr_demanda"), "_r",
                 F.lit(False).alias("_d"))

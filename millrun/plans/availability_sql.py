@@ -112,7 +112,7 @@ FROM ({MATERIAL_AVAILABILITY}) a
 GROUP BY cod_material, cod_centro, CAST(date_trunc('week', dt_necessidade) AS DATE)"""
 
 # Latest version per schedule line (same tie rule as the Spark job), then receipts per delivery day.
-_RECEIPTS = f"""SELECT cod_material, cod_centro, dt_data_remessa AS dt, SUM(nr_saldo_divisao) AS q
+_RECEIPTS = f"""SELECT cod_material, cod_centro, GREATEST(dt_data_remessa, {AS_OF}) AS dt, SUM(nr_saldo_divisao) AS q
 FROM (SELECT DISTINCT ON (cod_documento_compras, cod_item_documento_compras, cod_divisao_remessa)
         cod_material, cod_centro, dt_data_remessa, nr_saldo_divisao
       FROM ({typed_sql('schedule_lines')}) s

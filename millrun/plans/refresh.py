@@ -139,7 +139,12 @@ def refresh_analyses(clean: TableStore, analyses: TableStore, as_of: _dt.date =
 
 
 class RunLog:
-    """Finished steps per run id, appended to a small table after each step."""
+    """Finished steps per run id, appended to a small table after each step.
+
+    Once a run is marked :data:`FINISHED`, the next one with its id starts afresh.
+    """
+
+    FINISHED = "finished"
 
     SCHEMA = T.StructType([
         T.StructField("run_id", T.StringType()),
@@ -153,8 +158,10 @@ class RunLog:
     def done(self) -> set:
         if not self.store.exists(self.name):
             return set()
-        rows = self.store.read(self.name).where(F.col("run_id") == self.run_id).select("step").distinct().collect()
-        return {r.step for r in rows}
+        own = self.store.read(self.name).where(F.col("run_id") == self.run_id)
+        last = own.where(F.col("step") == self.FINISHED).agg(F.max("finished_at")).first()[0]
+        rows = own if last is None else own.where(F.col("finished_at") > F.lit(last))
+        return {r.step for r in rows.select("step").distinct().collect()}
 
     def mark(self, step: str) -> None:
         spark = self.store.spark
@@ -163,7 +170,7 @@ class RunLog:
 
 
 def default_run_id(source_dir: str, as_of: _dt.date) -> str:
-    return hashlib.sha1(f"{source_dir}|{as_of.isoformat()}".encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{source_dir.rstrip('/')}|{as_of.isoformat()}".encode()).hexdigest()[:16]
 
 
 def refresh_all_layers(spark: SparkSession, source_dir: str, root: str, as_of: _dt.date = config.AS_OF,
@@ -174,7 +181,8 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, root: str, as_of: _
     ``<prefix>control`` live under ``root``.  Each step (one table write) is
     logged under ``run_id`` once stored; a second call with the same run id
     skips logged steps, so a stop at any point followed by a restart ends
-    with the same tables as one uninterrupted run.
+    with the same tables as one uninterrupted run.  After a finished run the
+    next call loads everything again, new files included.
     """
     run_id = run_id or default_run_id(source_dir, as_of)
     raw = TableStore(spark, root, f"{prefix}raw").create()
@@ -191,5 +199,7 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, root: str, as_of: _
     raw_tables = {n: raw.read(n) for n in specs.EXTRACTS}
     refresh_clean_layer(raw_tables, clean, as_of, on_written=lambda n: log.mark(f"clean:{n}"),
                         skip={s.split(":", 1)[1] for s in done if s.startswith("clean:")})
-    return refresh_analyses(clean, analyses, as_of, on_written=lambda n: log.mark(f"analysis:{n}"),
-                            skip={s.split(":", 1)[1] for s in done if s.startswith("analysis:")})
+    summary = refresh_analyses(clean, analyses, as_of, on_written=lambda n: log.mark(f"analysis:{n}"),
+                               skip={s.split(":", 1)[1] for s in done if s.startswith("analysis:")})
+    log.mark(log.FINISHED)
+    return summary

@@ -6,6 +6,8 @@ short and a lost executor recomputes one round, not the whole chain.  The
 driver only sees one count per round.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def _reliable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def order_tree_roots(headers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def order_tree_roots(headers: DataFrame) -> DataFrame:
     """Each order's root in its leading-order chain, the steps to it, and whether the chain loops.
 
     Pointer doubling: every node holds (target, steps); each round replaces
@@ -57,9 +59,7 @@ def order_tree_roots(headers: DataFrame, max_rounds: int = 64) -> DataFrame:
         .drop("_root")
     )
     unresolved = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if unresolved == 0:
-            break
+    while unresolved:
         hop = state.select(
             F.col("node").alias("target"),
             F.col("target").alias("_t2"),
@@ -113,36 +113,32 @@ def order_tree_shortage_roots(roots: DataFrame, hit_orders: DataFrame) -> DataFr
     )
 
 
-def multi_level_shortage_impact(hit_orders: DataFrame, components: DataFrame, headers: DataFrame,
-                                max_levels: int = 1000) -> DataFrame:
+def multi_level_shortage_impact(hit_orders: DataFrame, components: DataFrame, headers: DataFrame) -> DataFrame:
     """Orders affected by shortages, level by level up the product structure.
 
     Level 0 is ``hit_orders``.  Level k+1 holds orders not yet reached that
     consume (have a component row for) a (material, plant) produced by a
-    level-k order.  Stops when a level adds nothing.
+    level-k order.  Stops when a level adds nothing.  Both inputs are reduced and
+    stored once; each level is stored by itself and earlier ones are not
+    written again.
     """
-    consumes = components.select("cod_ordem", "cod_material", "cod_centro").where(
+    consumes = _reliable(components.select("cod_ordem", "cod_material", "cod_centro").where(
         F.col("cod_ordem").isNotNull() & F.col("cod_material").isNotNull() & F.col("cod_centro").isNotNull()
-    ).distinct()
-    produces = headers.select("cod_ordem", "cod_material", "cod_centro").where(
+    ).distinct())
+    produces = _reliable(headers.select("cod_ordem", "cod_material", "cod_centro").where(
         F.col("cod_material").isNotNull() & F.col("cod_centro").isNotNull()
-    ).distinct()
-    frontier = _reliable(hit_orders.select("cod_ordem").distinct().withColumn("nr_nivel", F.lit(0)))
-    reached = frontier
-    level = 0
-    while level < max_levels:
-        produced = frontier.join(produces, on="cod_ordem", how="inner").select("cod_material", "cod_centro") \
+    ).distinct())
+    levels = [_reliable(hit_orders.select("cod_ordem").distinct().withColumn("nr_nivel", F.lit(0)))]
+    while True:
+        reached = reduce(DataFrame.unionByName, levels)
+        produced = levels[-1].join(produces, on="cod_ordem", how="inner").select("cod_material", "cod_centro") \
             .distinct()
-        nxt = (
+        nxt = _reliable(
             consumes.join(produced, on=["cod_material", "cod_centro"], how="left_semi")
             .select("cod_ordem").distinct()
             .join(reached.select("cod_ordem"), on="cod_ordem", how="left_anti")
-            .withColumn("nr_nivel", F.lit(level + 1))
+            .withColumn("nr_nivel", F.lit(len(levels)))
         )
-        nxt = _reliable(nxt)
         if nxt.isEmpty():
-            break
-        reached = _reliable(reached.unionByName(nxt))
-        frontier = nxt
-        level += 1
-    return reached.select("cod_ordem", F.col("nr_nivel").cast("int").alias("nr_nivel"))
+            return reached.select("cod_ordem", F.col("nr_nivel").cast("int").alias("nr_nivel"))
+        levels.append(nxt)

@@ -19,6 +19,8 @@ class BatchLog:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        # A batch without rows writes no partition; the schema kept beside the log makes even an empty log readable.
+        df.limit(0).write.mode("ignore").parquet(f"{self.path}.schema")
         (
             df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
             .write.mode("overwrite")
@@ -35,7 +37,7 @@ class BatchLog:
             return False
 
     def read(self) -> DataFrame:
-        if self.schema is not None and not self.exists():
-            schema = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.path)
+        if self.exists():
+            return self.spark.read.parquet(self.path)
+        schema = self.schema or self.spark.read.parquet(f"{self.path}.schema").schema
+        return self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))

@@ -14,30 +14,9 @@ def extract_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A Parquet file with a single large row group is read by one task, and
-    every projection fused into the scan (all the parsing of a cleaning job)
-    would run on one core.  Such a scan gets a round-robin repartition to the
-    default parallelism; a scan already split at least that wide is returned
-    as is, so large inputs never pay an extra shuffle.  Filters and column
-    pruning still reach the scan through the repartition.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the scan as it is.
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw Parquet extract ``<folder>/<name>.parquet``, spread over the cores (see :func:`spread`)."""
-    return spread(spark.read.parquet(extract_path(folder, name)))
+    """Read one raw Parquet extract ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(extract_path(folder, name))
 
 
 def read_extracts(spark: SparkSession, folder: str, names=specs.EXTRACTS) -> dict:
@@ -49,7 +28,8 @@ def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) ->
     """Read ``;``-separated text with a header, every column as text.
 
     Empty fields load as NULL; any other value loads byte for byte, spaces
-    included (no trimming, no quote stripping beyond the CSV rules).  Files
+    included (no trimming; a quoted field loses its quotes, and a doubled quote
+    inside it is one).  Files
     are split across tasks; pass ``multiline=True`` only for extracts whose
     quoted fields hold line breaks (each file is then read by one task).
     """
@@ -57,6 +37,7 @@ def read_csv_extract(spark: SparkSession, path: str, multiline: bool = False) ->
         spark.read.format("csv")
         .option("header", "true")
         .option("sep", ";")
+        .option("escape", '"')
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

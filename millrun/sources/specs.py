@@ -165,17 +165,9 @@ DIMENSIONS = ("material_master", "supplier_master", "calendar_days")
 # Every raw extract, dimensions first.
 EXTRACTS = DIMENSIONS + tuple(FACTS)
 
-# Raw columns that a job reads although its typed output drops them.
-EXTRA_RAW = {
-    "stock_adjustments": ("dt_hora_registro",),
-    "quality_blocks": ("dt_hora_registro",),
-}
-
-
 def required_raw_columns(table: str):
     """Raw column names a cleaning job reads from ``table``, in spec order."""
-    names = [c.raw for c in FACTS[table] if c.raw is not None]
-    return tuple(names) + EXTRA_RAW.get(table, ())
+    return tuple(c.raw for c in FACTS[table] if c.raw is not None)
 
 
 def checked_columns(table: str):

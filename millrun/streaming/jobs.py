@@ -63,14 +63,13 @@ def _entry_time(df: DataFrame) -> DataFrame:
     return df.withColumn("_entry", moment("dt_hora_registro"))
 
 
-def _dedupe_items(df: DataFrame, keys, delay: str) -> DataFrame:
-    """Drop repeated deliveries of an item.
+def _once(log: BatchLog, keys) -> DataFrame:
+    """The log's rows, each item once.
 
-    Copies of an item are identical, entry time included, and the stream
-    arrives in entry-time order, so the entry time is part of the key and a
-    watermark on it lets Spark forget items older than ``delay``.
+    Copies of an item are identical, entry time included.  They may arrive in
+    any order and any time apart, so they are dropped when the log is read.
     """
-    return _entry_time(df).withWatermark("_entry", delay).dropDuplicates([*keys, "_entry"])
+    return log.read().dropDuplicates([*keys, "_entry"])
 
 
 class DailyDemandStream(StreamJob):
@@ -114,21 +113,14 @@ class NetBlocksStream(StreamJob):
     ITEM = ["cod_documento_material", "cod_item_documento_material"]
     KEY = ["cod_material", "cod_centro"]
 
-    def __init__(self, spark, state_dir, dedupe_delay: str = "1 day"):
-        super().__init__(spark, state_dir)
-        self.dedupe_delay = dedupe_delay
-
-    def prepare(self, source):
-        return _dedupe_items(source, self.ITEM, self.dedupe_delay)
-
     def process(self, batch, batch_id):
-        typed = cl.clean_quality_blocks(batch)
-        part = typed.groupBy(*self.KEY).agg(F.sum("nr_quantidade").alias("_s"), F.count(F.lit(1)).alias("_n"))
-        self.log("partials").write(part, batch_id)
+        typed = typed_columns(_entry_time(batch), specs.QUALITY_BLOCKS, extra=("_entry",))
+        items = typed.select(*self.ITEM, *self.KEY, "nr_quantidade", "_entry")
+        self.log("items").write(items.dropDuplicates([*self.ITEM, "_entry"]), batch_id)
 
     def result(self) -> DataFrame:
-        return self.log("partials").read().groupBy(*self.KEY).agg(
-            F.sum("_s").cast(config.TOTAL).alias("nr_liquido"), F.sum("_n").cast("bigint").alias("n_itens")
+        return _once(self.log("items"), self.ITEM).groupBy(*self.KEY).agg(
+            F.sum("nr_quantidade").cast(config.TOTAL).alias("nr_liquido"), F.count(F.lit(1)).alias("n_itens")
         )
 
 
@@ -144,15 +136,12 @@ class WriteDownsStream(StreamJob):
     ITEM = ["cod_documento_material", "cod_item_documento_material", "cod_ano_documento_material"]
     KEY = ["cod_material", "cod_centro", "dt_lancamento"]
 
-    def __init__(self, spark, state_dir, max_delay_days: int | None = None, dedupe_delay: str = "1 day"):
+    def __init__(self, spark, state_dir, max_delay_days: int | None = None):
         super().__init__(spark, state_dir)
         self.max_delay_days = max_delay_days
-        self.dedupe_delay = dedupe_delay
-
-    def prepare(self, source):
-        return _dedupe_items(source, self.ITEM, self.dedupe_delay)
 
     def process(self, batch, batch_id):
+        batch = _entry_time(batch).dropDuplicates([*self.ITEM, "_entry"])
         typed = typed_columns(batch, specs.STOCK_ADJUSTMENTS, extra=("_entry",))
         if self.max_delay_days is not None:
             late = F.col("dt_lancamento").isNull() | (
@@ -162,16 +151,15 @@ class WriteDownsStream(StreamJob):
             self.log("late_rows").write(typed.where("_late").drop("_late"), batch_id)
             typed = typed.where(~F.col("_late"))
         rows = typed.where((F.col("ds_ajuste") == config.WRITE_DOWN) & F.col("dt_lancamento").isNotNull())
-        part = rows.groupBy(*self.KEY).agg(F.sum("nr_quantidade").alias("_s"), F.count(F.lit(1)).alias("_n"))
-        self.log("partials").write(part, batch_id)
+        self.log("items").write(rows.select(*self.ITEM, *self.KEY, "nr_quantidade", "_entry"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.log("partials").read().groupBy(*self.KEY).agg(
-            (-F.sum("_s")).cast(config.TOTAL).alias("nr_quantidade"), F.sum("_n").cast("bigint").alias("n_itens")
+        return _once(self.log("items"), self.ITEM).groupBy(*self.KEY).agg(
+            (-F.sum("nr_quantidade")).cast(config.TOTAL).alias("nr_quantidade"), F.count(F.lit(1)).alias("n_itens")
         )
 
     def late_rows(self) -> DataFrame:
-        return self.log("late_rows").read().drop(BATCH)
+        return _once(self.log("late_rows"), self.ITEM).drop(BATCH)
 
 
 class ScheduleUpsertStream(StreamJob):

@@ -86,6 +86,28 @@ def test_supplier_lateness_ranks_the_unreliable_supplier_first(spark):
     assert right / len(rows) >= 0.9
 
 
+def test_supplier_lateness_keeps_the_base_rate_and_skips_delivered_lines(spark):
+    """One supplier, 30% of its lines late at random: chances stay near that; lines without open balance are left out."""
+    s, sh, sup = _lines(spark)
+    draw = F.pmod(F.xxhash64("cod_documento_compras"), F.lit(10))
+    s = s.withColumns({"cod_fornecedor": F.lit("S2"), "nr_qtd_fornecida": F.when(draw < 3, 40).otherwise(100).cast("decimal(18,3)"),
+                       "nr_saldo_divisao": F.when(draw == 5, 0).otherwise(100).cast("decimal(18,3)")})
+    late = s.where((F.col("dt_data_remessa") < F.lit(AS_OF))).agg(F.avg((F.col("nr_qtd_fornecida") < 100).cast("int"))).first()[0]
+    rows = md.predict_supplier_line_lateness(s, sh, sup).collect()
+    assert len(rows) == s.where((F.col("dt_data_remessa") >= F.lit(AS_OF)) & (draw != 5)).count()
+    assert abs(sum(r.nr_probabilidade_atraso for r in rows) / len(rows) - late) < 0.08
+
+
+def test_forecast_lists_every_pair_with_dated_demand(spark):
+    rows = [("OLD", "P1", AS_OF - dt.timedelta(days=300), Decimal(10)), ("NEW", "P1", AS_OF + dt.timedelta(days=3), Decimal(7))]
+    comps = spark.createDataFrame(rows, "cod_material string, cod_centro string, dt_necessidade date, "
+                                        "nr_qtd_pendente decimal(18,3)")
+    got = md.forecast_material_demand(comps).collect()
+    assert len(got) == 56
+    assert sum(r.nr_demanda_programada or 0 for r in got) == 7
+    assert all((r.nr_demanda_prevista > 0) == (r.cod_material == "OLD") for r in got if r.dt_previsao.weekday() == 0)
+
+
 def _weekly_components(spark):
     rows = []
     day = AS_OF - dt.timedelta(days=56)

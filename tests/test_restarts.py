@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -18,6 +19,7 @@ from millrun.plans.delivery import LATEST_COLUMNS, latest_versions
 from millrun.sources import specs
 from millrun.sources.batchlog import BatchLog
 from millrun.sources.extracts import read_extract
+from millrun.sources.extracts import read_csv_extract
 from millrun.sources.store import TableStore
 from millrun.streaming import WriteDownsStream
 
@@ -41,6 +43,11 @@ class Stop(RuntimeError):
     pass
 
 
+def _streamed(table):
+    """Raw columns that the streams read: those of the cleaning job and the entry time."""
+    return *specs.required_raw_columns(table), "dt_hora_registro"
+
+
 def test_refresh_all_layers_restarts_to_the_same_tables(spark, text_extracts, monkeypatch):
     whole_root = tempfile.mkdtemp(prefix="millrun-whole-")
     rf.refresh_all_layers(spark, text_extracts, whole_root, prefix="w_")
@@ -71,6 +78,19 @@ def test_refresh_all_layers_restarts_to_the_same_tables(spark, text_extracts, mo
             assert _rows(stopped.read(n)) == _rows(whole.read(n)), (layer, n)
 
 
+def test_a_finished_refresh_is_followed_by_a_fresh_one(spark, text_extracts):
+    """A later call with changed files loads them, also when the folder is written with a slash at its end."""
+    folder, root = tempfile.mkdtemp(prefix="millrun-new-files-"), tempfile.mkdtemp(prefix="millrun-daily-")
+    shutil.copytree(text_extracts, folder, dirs_exist_ok=True)
+    rf.refresh_all_layers(spark, folder, root, prefix="d_")
+    raw = TableStore(spark, root, "d_raw")
+    before = raw.read("calendar_days").count()
+    fewer = read_csv_extract(spark, rf.extract_file(text_extracts, "calendar_days")).limit(5)
+    fewer.write.mode("overwrite").option("header", "true").option("sep", ";").csv(rf.extract_file(folder, "calendar_days"))
+    rf.refresh_all_layers(spark, folder + "/", root, prefix="d_")
+    assert before > 5 and raw.read("calendar_days").count() == 5
+
+
 def test_load_raw_extracts_twice_gives_identical_tables(spark, text_extracts):
     raw = TableStore(spark, tempfile.mkdtemp(prefix="millrun-raw-"), "raw_twice")
     first = _rows(rf.load_raw_extracts(spark, text_extracts, raw))
@@ -147,7 +167,7 @@ def test_schedule_merge_never_lets_an_older_version_win(spark):
 
 def _adjustment(item, label, posted, entered, qty):
     # Made-up adjustment postings for the test.
-    values = dict.fromkeys(specs.required_raw_columns("stock_adjustments"))
+    values = dict.fromkeys(_streamed("stock_adjustments"))
     values.update(cod_documento_material="49000001", cod_item_documento_material=item,
                   cod_ano_documento_material="2024", cod_material="M1", cod_centro="P1", ds_ajuste=label,
                   dt_lancamento=posted, dt_hora_registro=entered, nr_quantidade=qty)
@@ -155,7 +175,7 @@ def _adjustment(item, label, posted, entered, qty):
 
 
 def _land(spark, folder, rows):
-    cols = list(specs.required_raw_columns("stock_adjustments"))
+    cols = list(_streamed("stock_adjustments"))
     df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], ", ".join(f"{c} string" for c in cols))
     df.coalesce(1).write.mode("append").parquet(folder)
     return df.schema
@@ -190,6 +210,17 @@ def test_write_down_stream_resumes_without_double_counting(spark, max_delay):
         assert sorted(r.cod_item_documento_material for r in job.late_rows().collect()) == ["0002", "0004"]
 
 
+def test_write_downs_entered_earlier_but_arriving_later_count(spark):
+    state = tempfile.mkdtemp(prefix="millrun-order-")
+    landing = os.path.join(state, "landing")
+    job = WriteDownsStream(spark, state, max_delay_days=30)
+    for item, entered in (("0001", "20/08/2024 10:00"), ("0002", "01/08/2024 10:00"), ("0002", "01/08/2024 10:00")):
+        schema = _land(spark, landing, [_adjustment(item, "Negativo", "01/08/2024", entered, "-5")])
+        job.run(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing))
+    assert [(r.nr_quantidade, r.n_itens) for r in job.result().collect()] == [(Decimal(10), 2)]
+    assert job.late_rows().count() == 0  # nothing was late: the log is empty, and readable
+
+
 def test_incremental_availability_touches_only_its_buckets(spark):
     stock_schema = ("cod_material string, cod_centro string, cod_deposito string, ds_classe_estoque string, "
                     "nr_qtd_estoque decimal(18,3)")
@@ -291,7 +322,7 @@ def test_net_block_stream_counts_a_repeated_item_once(spark):
 
     state = tempfile.mkdtemp(prefix="millrun-blocks-")
     landing = os.path.join(state, "landing")
-    cols = list(specs.required_raw_columns("quality_blocks"))
+    cols = list(_streamed("quality_blocks"))
 
     def land(rows):
         # Made-up block and release postings for the test.

@@ -221,7 +221,7 @@ def test_availability_with_receipts(spark):
     assert got == {
         None: (Decimal(1), None, "OK"),
         dt.date(2024, 8, 1): (Decimal(5), None, "OK"),
-        # 10 in stock + 4 + 1 received by the 5th covers 15 exactly; the older 100 never counts.
-        dt.date(2024, 8, 5): (Decimal(15), Decimal(5), "OK"),
+        # Open on the 8th, so not there on the 5th, whatever was promised; the older 100 never counts.
+        dt.date(2024, 8, 5): (Decimal(15), None, "NOK"),
         dt.date(2024, 8, 9): (Decimal(18), Decimal(5), "NOK"),
     }
