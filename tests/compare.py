@@ -3,14 +3,15 @@
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-from millrun.sources import specs
 
-
-def duck(folder: str, tables=specs.EXTRACTS):
+def duck(folder: str, tables=None):
+    """A DuckDB connection with the folder's tables (by default all of them) as views."""
+    tables = tables or sorted(n.removesuffix(".parquet") for n in os.listdir(folder) if n.endswith(".parquet"))
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in tables:
