@@ -1,12 +1,15 @@
-"""Running totals over a key whose groups are known to be small.
+"""Running totals per key.
 
 Spark's default frame for an ordered window is ``RANGE BETWEEN UNBOUNDED
 PRECEDING AND CURRENT ROW``: rows that tie on every ordering column share one
-total, and NULLs sort first.  A window sends all rows of a key to one task, so
-this helper is meant for inputs with a bounded number of rows per key, such
-as demand already summed per need date (at most one row per calendar day).
-For groups that grow with the data use
-:func:`millrun.operators.prefix.prefix_totals`, which splits a hot key.
+total, and NULLs sort first.
+
+A window sends all rows of a key to one task.  :func:`running_total` does just
+that and is meant for inputs with a bounded number of rows per key, such as
+demand already summed per need date.  :func:`stepped_total` is for rows ordered
+by a day first: it shuffles them by key and day, so a key that holds a large
+share of all rows is spread over its days.  Where the first ordering column has
+many values per key, use :func:`millrun.operators.prefix.prefix_totals`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,3 +25,35 @@ def running_total(df: DataFrame, keys, order, value: str, out: str, dtype=None)
     w = Window.partitionBy(*keys).orderBy(*_asc(order))
     total = F.sum(value).over(w)
     return df.withColumn(out, total.cast(dtype) if dtype is not None else total)
+
+
+def stepped_total(df: DataFrame, keys, order, value: str, out: str, strict: bool = False, dtype=None,
+                  facts: DataFrame | None = None) -> DataFrame:
+    """Every row of ``df`` with ``out``, the running total of ``value`` per ``keys`` in ``order``.
+
+    With ``strict`` only rows sorting before the row count, and a row with none
+    gets 0.  ``facts`` (at most one row per key) adds its other columns to the
+    rows of the key, as a left join would.
+
+    The first column of ``order`` cuts a key into steps.  The total of all
+    earlier steps, and the facts, enter each step as one opening row, so the
+    rows themselves are shuffled once and never joined.
+    """
+    keys, (step, *rest) = list(keys), order
+    names = [c for c in facts.columns if c not in keys] if facts is not None else []
+    earlier = Window.partitionBy(*keys).orderBy(*_asc([step])).rowsBetween(Window.unboundedPreceding, -1)
+    opening = df.groupBy(*keys, step).agg(F.sum(value).alias("_v")).select(
+        *keys, step, F.sum("_v").over(earlier).alias("_v"), F.lit(0).alias("_row"))
+    if facts is not None:
+        opening = opening.join(facts, keys, "left")
+    rows = df.select("*", F.col(value).alias("_v"), F.lit(1).alias("_row")).unionByName(
+        opening, allowMissingColumns=True)
+    upto = Window.partitionBy(*keys, step).orderBy("_row", *_asc(rest))
+    total = F.sum("_v").over(upto)
+    if strict:
+        tied = F.sum("_v").over(Window.partitionBy(*keys, step, "_row", *rest))
+        total = F.coalesce(total, F.lit(0)) - F.coalesce(tied, F.lit(0))
+    return rows.select(
+        *df.columns, (total.cast(dtype) if dtype is not None else total).alias(out),
+        *[F.max(c).over(upto).alias(c) for c in names], "_row",
+    ).where("_row = 1").drop("_row")

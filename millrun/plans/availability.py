@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrun import config
-from millrun.operators.joins import join_null_safe
-from millrun.operators.prefix import prefix_totals
-from millrun.operators.running import running_total
+from millrun.operators.running import running_total, stepped_total
 
 KEY = ["cod_material", "cod_centro"]
 OUTPUT = [
@@ -172,10 +170,10 @@ def stock_allocation_by_need_date(stock: DataFrame, components: DataFrame) -> Da
     """Allocate usable stock to component rows, earliest need first, per (material, plant).
 
     Rows sort by need date (NULL first), reservation and item as text; rows
-    equal on all three are not before each other.  The demand before each row
-    comes from :func:`~millrun.operators.prefix.prefix_totals`, which cuts a
-    material holding a large share of all rows into range pieces instead of
-    running one window over it, and is joined back on the sort values.
+    equal on all three are not before each other.  Demand before each row and
+    the pair's stock come from :func:`~millrun.operators.running.stepped_total`,
+    which spreads a material holding a large share of all rows over its need
+    dates.
     """
     pending = F.greatest(F.coalesce(F.col("nr_qtd_pendente"), F.lit(0)), F.lit(0)).cast(config.TOTAL)
     rows = components.select(
@@ -183,10 +181,8 @@ def stock_allocation_by_need_date(stock: DataFrame, components: DataFrame) -> Da
         pending.alias("_p"),
     )
     order = ["dt_necessidade", "cod_reserva", "cod_item_reserva"]
-    before = prefix_totals(rows, KEY, order, "_p", "_b", strict=True)
     out = (
-        join_null_safe(rows, before, [*KEY, *order], "left")
-        .join(usable_stock(stock), on=KEY, how="left")
+        stepped_total(rows, KEY, order, "_p", "_b", strict=True, facts=usable_stock(stock))
         .withColumn("_s", F.coalesce(F.col("nr_estoque"), F.lit(0)))
         .withColumn("nr_alocado", F.least(F.col("_p"), F.greatest(F.lit(0), F.col("_s") - F.col("_b"))))
     )
@@ -197,6 +193,38 @@ def stock_allocation_by_need_date(stock: DataFrame, components: DataFrame) -> Da
     )
 
 
+def stock_transfer_proposals(stock: DataFrame, components: DataFrame) -> DataFrame:
+    """Transfers of a material from plants with more usable stock than pending demand to plants with less.
+
+    Per material, the largest shortage is filled first, from the largest
+    surplus; equal amounts go by plant code.  Surpluses and shortages are laid
+    end to end as two rows of intervals, and every overlap is a transfer.  A
+    material has at most one interval per plant.  Negative stock counts as 0,
+    and so does negative demand; repeated reservation items count once.
+    """
+    demand = (
+        components.where(F.col("cod_material").isNotNull())
+        .dropDuplicates(["cod_reserva", "cod_item_reserva"])
+        .groupBy(*KEY).agg(F.sum(F.greatest("nr_qtd_pendente", F.lit(0))).cast(config.TOTAL).alias("_d"))
+    )
+    zero = F.lit(0).cast(config.TOTAL)
+    left = F.greatest(F.coalesce("nr_estoque", zero), zero) - F.coalesce("_d", zero)
+    balance = usable_stock(stock).where(F.col("cod_material").isNotNull()).join(demand, KEY, "full").select(
+        *KEY, left.cast(config.TOTAL).alias("_left"))
+    largest_first = Window.partitionBy("cod_material").orderBy(F.desc("_q"), F.col("cod_centro").asc_nulls_first())
+
+    def laid_out(rows, plant, start, end):
+        upto = F.sum("_q").over(largest_first)
+        return rows.select("cod_material", F.col("cod_centro").alias(plant), (upto - F.col("_q")).alias(start),
+                           upto.alias(end))
+
+    gives = laid_out(balance.where("_left > 0").withColumn("_q", F.col("_left")), "cod_centro_origem", "_a", "_b")
+    takes = laid_out(balance.where("_left < 0").withColumn("_q", -F.col("_left")), "cod_centro_destino", "_c", "_e")
+    shared = F.least("_b", "_e") - F.greatest("_a", "_c")
+    return gives.join(takes, "cod_material").where(shared > 0).select(
+        "cod_material", "cod_centro_origem", "cod_centro_destino", shared.cast(config.TOTAL).alias("nr_quantidade"))
+
+
 def component_coverage_by_order(allocation: DataFrame) -> DataFrame:
     """Per production order: pending component quantity, the part the stock allocation covers, and readiness.
 

@@ -92,6 +92,19 @@ SELECT b.cod_ordem, b.cod_reserva, b.cod_item_reserva, b.cod_material, b.cod_cen
   CAST(b.p - LEAST(b.p, GREATEST(0, COALESCE(st.nr_estoque, 0) - b.before)) AS DECIMAL(38,3)) AS nr_nao_coberto
 FROM b LEFT JOIN st ON b.cod_material = st.cod_material AND b.cod_centro = st.cod_centro"""
 
+STOCK_TRANSFER_PROPOSALS = f"""WITH st AS ({USABLE_STOCK}),
+d AS (SELECT cod_material, cod_centro, SUM(p) AS q FROM (SELECT DISTINCT cod_reserva, cod_item_reserva, cod_material,
+    cod_centro, GREATEST(COALESCE(nr_qtd_pendente, 0), 0) AS p FROM {_C} c WHERE cod_material IS NOT NULL) x GROUP BY ALL),
+b AS (SELECT COALESCE(st.cod_material, d.cod_material) AS m, COALESCE(st.cod_centro, d.cod_centro) AS p,
+    GREATEST(COALESCE(nr_estoque, 0), 0) - COALESCE(q, 0) AS l
+  FROM st FULL JOIN d ON st.cod_material = d.cod_material AND st.cod_centro = d.cod_centro),
+i AS (SELECT m, p, l > 0 AS gives, abs(l) AS q, COALESCE((SELECT SUM(abs(o.l)) FROM b o WHERE o.m = b.m
+    AND sign(o.l) = sign(b.l) AND (abs(o.l) > abs(b.l) OR (abs(o.l) = abs(b.l) AND o.p < b.p))), 0) AS a
+  FROM b WHERE l <> 0)
+SELECT g.m AS cod_material, g.p AS cod_centro_origem, t.p AS cod_centro_destino,
+  CAST(LEAST(g.a + g.q, t.a + t.q) - GREATEST(g.a, t.a) AS DECIMAL(38,3)) AS nr_quantidade
+FROM i g JOIN i t ON g.m = t.m AND g.gives AND NOT t.gives AND LEAST(g.a + g.q, t.a + t.q) > GREATEST(g.a, t.a)"""
+
 COMPONENT_COVERAGE_BY_ORDER = f"""SELECT cod_ordem, COUNT(*) AS n_itens,
   COUNT(*) FILTER (WHERE nr_nao_coberto > 0) AS n_itens_descobertos,
   CAST(SUM(nr_alocado + nr_nao_coberto) AS DECIMAL(38,3)) AS nr_pendente,

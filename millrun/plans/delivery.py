@@ -4,8 +4,8 @@ Schedule lines are keyed by (document, item, line) and repeat in several
 extracted versions; shipments are keyed by (document, item) with the item's
 leading zeros stripped.  Every shipment measure is aggregated per (document,
 item) before it meets the schedule, so the join is many-to-one.  The running
-open balance comes from :func:`~millrun.operators.prefix.prefix_totals`, so a
-document item with very many lines is summed in several range pieces.
+open balance comes from :func:`~millrun.operators.running.stepped_total`, so a
+document item with very many lines is spread over its delivery dates.
 """
 
 import datetime as _dt
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from millrun import config
 from millrun.functions.parsing import day, strip_leading_zeros
-from millrun.operators.joins import join_null_safe
-from millrun.operators.prefix import prefix_totals
+from millrun.operators.running import stepped_total
 
 LINE = ["cod_documento_compras", "cod_item_documento_compras", "cod_divisao_remessa"]
 LATEST_COLUMNS = [
@@ -58,13 +57,10 @@ def coverage_label(cum, tier_one, tier_two):
 
 
 def _covered(schedule: DataFrame, shipments: DataFrame) -> DataFrame:
-    keys = ["cod_documento_compras", "cod_item_documento_compras"]
-    order = ["dt_data_remessa", "cod_divisao_remessa"]
-    running = prefix_totals(schedule, keys, order, "nr_saldo_divisao", "nr_quantidade_acumulada",
-                            dtype=config.TOTAL)
-    cum = join_null_safe(schedule, running, [*keys, *order], "left")
-    joined = cum.join(supply_tiers(shipments), on=keys, how="left")
-    return joined.withColumn(
+    cum = stepped_total(
+        schedule, ["cod_documento_compras", "cod_item_documento_compras"], ["dt_data_remessa", "cod_divisao_remessa"],
+        "nr_saldo_divisao", "nr_quantidade_acumulada", dtype=config.TOTAL, facts=supply_tiers(shipments))
+    return cum.withColumn(
         "_coverage", coverage_label(F.col("nr_quantidade_acumulada"), F.col("AVPED"), F.col("AVTRAN"))
     )
 
@@ -232,6 +228,30 @@ def supplier_delivery_reliability(schedule: DataFrame, as_of: _dt.date = config.
     )
 
 
+def supplier_receipt_punctuality(schedule: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per supplier: how many days early or late each delivery arrived, against the promised day.
+
+    ``receipts`` are raw goods receipts; repeats of a document item are one
+    delivery.  The promise is the delivery date of the line's latest version.
+    Deliveries without a line or without both dates are left out, and part
+    deliveries count one by one.
+    """
+    arrived = receipts.dropDuplicates(
+        ["cod_documento_material", "cod_item_documento_material", "cod_ano_documento_material"]
+    ).select(*LINE, day("dt_lancamento").alias("_arrived"))
+    delays = arrived.join(latest_schedule_lines(schedule), LINE).select(
+        "cod_fornecedor", F.datediff("_arrived", "dt_data_remessa").alias("_d")).where("_d is not null")
+    return delays.groupBy("cod_fornecedor").agg(
+        F.count(F.lit(1)).alias("n_entregas"),
+        F.count_if(F.col("_d") < 0).alias("n_adiantadas"),
+        F.count_if(F.col("_d") == 0).alias("n_no_prazo"),
+        F.count_if(F.col("_d") > 0).alias("n_atrasadas"),
+        F.avg("_d").alias("nr_dias_medio"),
+        F.min("_d").alias("nr_dias_minimo"),
+        F.max("_d").alias("nr_dias_maximo"),
+    )
+
+
 def shipment_status_mix_by_plant(shipments: DataFrame) -> DataFrame:
     """Shipment rows and quantity per plant and normalised status (trimmed, upper case)."""
     status = F.upper(F.trim(F.col("ds_status_recebimento")))
@@ -260,16 +280,19 @@ def late_supply_working_days(schedule: DataFrame, calendar: DataFrame, as_of: _d
     becomes a lookup of "working days after date c up to the as-of date"
     through one ordered window; each late row then needs a single equi-join
     on its due date instead of a range join.  Due dates before the calendar's
-    first day count every working day up to the as-of date.
+    first day count every working day up to the as-of date; a day missing from
+    the calendar is not a working day.
     """
-    days = (
+    listed = (
         calendar.select(day("dt_data").alias("_d"), (F.col("bool_dia_util") == "X").cast("int").alias("_w"))
         .where(F.col("_d").isNotNull() & (F.col("_d") <= F.lit(as_of)))
         .groupBy("_d")
         .agg(F.max("_w").alias("_w"))
     )
-    span = days.agg(F.min("_d").alias("first"), F.sum("_w").alias("total")).first()
+    span = listed.agg(F.min("_d").alias("first"), F.sum("_w").alias("total")).first()
     first, total = span["first"], int(span["total"] or 0)
+    every = listed.agg(F.min("_d").alias("_first")).select(F.explode(F.sequence("_first", F.lit(as_of))).alias("_d"))
+    days = every.join(listed, "_d", "left")
     # Working days strictly after each calendar date, up to the as-of date.
     after = days.withColumn(
         "_after",

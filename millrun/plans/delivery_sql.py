@@ -70,6 +70,16 @@ SUPPLIER_DELIVERY_RELIABILITY = f"""SELECT cod_fornecedor, COUNT(*) AS n_devidas
   CAST(COUNT(*) FILTER (WHERE nr_qtd_fornecida >= nr_qtd_divisao) AS DOUBLE) / COUNT(*) AS nr_taxa_entrega
 FROM ({LATEST_SCHEDULE_LINES}) l WHERE dt_data_remessa < {AS_OF} GROUP BY cod_fornecedor"""
 
+SUPPLIER_RECEIPT_PUNCTUALITY = f"""WITH r AS (SELECT DISTINCT cod_documento_material, cod_item_documento_material,
+    cod_ano_documento_material, cod_documento_compras AS d, cod_item_documento_compras AS i, cod_divisao_remessa AS l,
+    {parse_sql('dt_lancamento', 'date')} AS arrived FROM goods_receipts),
+x AS (SELECT s.cod_fornecedor, r.arrived - s.dt_data_remessa AS days FROM r JOIN ({LATEST_SCHEDULE_LINES}) s
+  ON s.cod_documento_compras = r.d AND s.cod_item_documento_compras = r.i AND s.cod_divisao_remessa = r.l)
+SELECT cod_fornecedor, COUNT(*) AS n_entregas, COUNT(*) FILTER (WHERE days < 0) AS n_adiantadas,
+  COUNT(*) FILTER (WHERE days = 0) AS n_no_prazo, COUNT(*) FILTER (WHERE days > 0) AS n_atrasadas,
+  AVG(days) AS nr_dias_medio, MIN(days) AS nr_dias_minimo, MAX(days) AS nr_dias_maximo
+FROM x WHERE days IS NOT NULL GROUP BY cod_fornecedor"""
+
 SHIPMENT_STATUS_MIX_BY_PLANT = f"""SELECT cod_centro, upper(trim(ds_status_recebimento)) AS ds_status_recebimento,
   COUNT(*) AS n_remessas, SUM(nr_quantidade_remessa) AS nr_quantidade_remessa
 FROM {_SHP} s GROUP BY cod_centro, upper(trim(ds_status_recebimento))"""

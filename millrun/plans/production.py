@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrun import config
-from millrun.functions.parsing import integer
+from millrun.functions.parsing import day, integer, number
 from millrun.operators.steps import PENDING
 from millrun.plans.clean import classify_operation_steps, clean_order_operations
 
@@ -164,15 +164,11 @@ def component_withdrawal_progress(components: DataFrame) -> DataFrame:
     )
 
 
-def work_center_open_hours_by_day(typed_ops: DataFrame) -> DataFrame:
-    """Standard hours of waiting steps per work centre and scheduled start day ('H' or 'MIN'/60).
-
-    Hours and minutes are summed separately as exact decimals and combined
-    once, so the result does not depend on the order rows are added in.
-    """
+def _open_time(typed_ops: DataFrame) -> DataFrame:
+    """Standard time of waiting steps per work centre and scheduled start day: exact hours and minutes apart."""
     unit, v = F.col("cod_unidade_medida_valor_standard_01"), F.col("vl_standard1")
     waiting = F.col("ds_classificacao_operacao").isin(config.STEP_IN_PROCESS, config.STEP_NOT_STARTED)
-    sums = (
+    return (
         typed_ops.where(waiting)
         .groupBy("cod_centro_trabalho", "dt_data_inicio_programado_operacao")
         .agg(
@@ -181,9 +177,40 @@ def work_center_open_hours_by_day(typed_ops: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_passos"),
         )
     )
+
+
+def _hours():
     h, m = F.col("_h").cast("double"), F.col("_min").cast("double")
-    hours = F.when(h.isNull() & m.isNull(), F.lit(None).cast("double")).otherwise(
+    return F.when(h.isNull() & m.isNull(), F.lit(None).cast("double")).otherwise(
         F.coalesce(h, F.lit(0.0)) + F.coalesce(m, F.lit(0.0)) / 60.0
     )
-    return sums.select("cod_centro_trabalho", "dt_data_inicio_programado_operacao", hours.alias("nr_horas"),
-                       "n_passos")
+
+
+def work_center_open_hours_by_day(typed_ops: DataFrame) -> DataFrame:
+    """Standard hours of waiting steps per work centre and scheduled start day ('H' or 'MIN'/60).
+
+    Hours and minutes are summed separately as exact decimals and combined
+    once, so the result does not depend on the order rows are added in.
+    """
+    return _open_time(typed_ops).select("cod_centro_trabalho", "dt_data_inicio_programado_operacao",
+                                        _hours().alias("nr_horas"), "n_passos")
+
+
+def work_center_load_vs_capacity(typed_ops: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Planned hours of waiting steps against the hours each work centre has, per day, and whether it is overloaded.
+
+    ``capacity`` holds raw rows per centre and day.  A day without a row is a
+    closed one (0 hours); a row with unreadable hours gives NULL and no
+    verdict.  Loads are compared as exact minutes.
+    """
+    place = ["cod_centro_trabalho", "dt_data"]
+    planned = _open_time(typed_ops).withColumnRenamed("dt_data_inicio_programado_operacao", "dt_data")
+    available = capacity.select(
+        "cod_centro_trabalho", day("dt_data").alias("dt_data"), number("nr_horas_disponiveis").alias("_has"),
+        F.lit(True).alias("_listed"),
+    ).where(F.col("dt_data").isNotNull()).dropDuplicates(place)
+    has = F.when(F.col("_listed"), F.col("_has")).otherwise(F.lit(0).cast(config.NUMBER))
+    minutes = F.coalesce("_h", F.lit(0)) * 60 + F.coalesce("_min", F.lit(0))
+    return planned.where(F.col("dt_data").isNotNull()).join(available, place, "full").select(
+        *place, F.coalesce(_hours(), F.lit(0.0)).alias("nr_horas_planejadas"), has.alias("nr_horas_disponiveis"),
+        (minutes > has * 60).alias("bool_sobrecarga"))

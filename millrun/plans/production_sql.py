@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB, over raw extracts) for the production analyses."""
 
-from millrun.plans.typed_sql import STEP_NUMBER_SQL, STEP_STATES_SQL, typed_sql
+from millrun.plans.typed_sql import STEP_NUMBER_SQL, STEP_STATES_SQL, parse_sql, typed_sql
 
 _HDR = f"({typed_sql('order_headers')})"
 _OPS = f"({typed_sql('order_operations')})"
@@ -55,6 +55,19 @@ COMPONENT_WITHDRAWAL_PROGRESS = f"""SELECT cod_ordem, COUNT(*) AS n_itens,
   SUM(nr_qtd_pendente) AS nr_pendente
 FROM (SELECT DISTINCT * FROM ({typed_sql('order_components')}) c) x GROUP BY cod_ordem"""
 
+WORK_CENTER_LOAD_VS_CAPACITY = f"""WITH l AS (SELECT cod_centro_trabalho AS c, dt_data_inicio_programado_operacao AS d,
+    COALESCE(SUM(vl_standard1) FILTER (WHERE cod_unidade_medida_valor_standard_01 = 'H'), 0) AS h,
+    COALESCE(SUM(vl_standard1) FILTER (WHERE cod_unidade_medida_valor_standard_01 = 'MIN'), 0) AS m
+  FROM {_OPS} o WHERE ds_classificacao_operacao IN ('Em Processo', 'Não Iniciado')
+    AND dt_data_inicio_programado_operacao IS NOT NULL GROUP BY ALL),
+a AS (SELECT DISTINCT cod_centro_trabalho AS c, {parse_sql('dt_data', 'date')} AS d,
+    {parse_sql('nr_horas_disponiveis', 'number')} AS h FROM work_center_capacity),
+x AS (SELECT COALESCE(l.c, a.c) AS c, COALESCE(l.d, a.d) AS d, COALESCE(l.h, 0) AS h, COALESCE(m, 0) AS m,
+    CASE WHEN a.c IS NULL THEN 0 ELSE a.h END AS has
+  FROM l FULL JOIN (SELECT * FROM a WHERE d IS NOT NULL) a ON l.c = a.c AND l.d = a.d)
+SELECT c AS cod_centro_trabalho, d AS dt_data, CAST(h AS DOUBLE) + CAST(m AS DOUBLE) / 60 AS nr_horas_planejadas,
+  has AS nr_horas_disponiveis, h * 60 + m > has * 60 AS bool_sobrecarga FROM x"""
+
 WORK_CENTER_OPEN_HOURS_BY_DAY = f"""SELECT cod_centro_trabalho, dt_data_inicio_programado_operacao,
   CASE WHEN h IS NULL AND m IS NULL THEN NULL
        ELSE COALESCE(CAST(h AS DOUBLE), 0) + COALESCE(CAST(m AS DOUBLE), 0) / 60 END AS nr_horas,

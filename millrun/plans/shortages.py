@@ -77,16 +77,21 @@ def shortage_causes_history(availability: DataFrame, adjustments: DataFrame, blo
                             days: int = config.LOOKBACK_DAYS) -> DataFrame:
     """Shortage causes recomputed for every as-of date D in [first, last], one pass per measure.
 
-    Instead of one job per date, each input row is paired with the as-of
-    dates it counts for (a bounded, small fan-out: the look-back window or the
-    dates after its due date) and aggregated once per (D, material, plant).
+    Instead of one job per date, rows are summed per (material, plant, day)
+    first.  Each of these sums is then paired with only the as-of dates it
+    counts for: its look-back window, or the dates after the due date.
     ``headers`` and ``schedule`` are typed tables; lateness is re-labelled per D.
     """
     if last < first:
         raise ValueError("last as-of date precedes the first")
-    refs = F.sequence(F.lit(first), F.lit(last))
-    ref = F.col("dt_referencia")
-    dates = F.explode(refs).alias("dt_referencia")
+    key = ["dt_referencia", *KEY]
+
+    def dates(start, end):
+        return F.explode(F.sequence(start, end)).alias("dt_referencia")
+
+    def per_date(rows, day, qty, start, end):
+        daily = rows.groupBy(*KEY, day).agg(F.sum(qty).alias("_daily"))
+        return daily.select(*KEY, "_daily", dates(start, end)).groupBy(*key).agg(F.sum("_daily").alias("_sum"))
 
     short_rows = availability.where(
         (F.col("ds_disponibilidade") == config.NOT_COVERED) & F.col("dt_necessidade").isNotNull()
@@ -96,46 +101,26 @@ def shortage_causes_history(availability: DataFrame, adjustments: DataFrame, blo
     short = (
         short_rows.groupBy(*KEY)
         .agg(F.min("dt_necessidade").alias("_first_short"))
-        .select(*KEY, "_first_short", dates)
-        .where(F.col("_first_short") <= ref)
-        .select("dt_referencia", *KEY)
+        .select(dates(F.greatest("_first_short", F.lit(first)), F.lit(last)), *KEY)
     )
 
-    def in_window(c):
-        return (F.col(c) >= F.date_sub(ref, days)) & (F.col(c) <= ref)
-
-    lo = F.lit(first - _dt.timedelta(days=days))
-    wd = (
-        adjustments.where((F.col("ds_ajuste") == config.WRITE_DOWN) & F.col("dt_lancamento").between(lo, F.lit(last)))
-        .select(*KEY, "dt_lancamento", "nr_quantidade", dates)
-        .where(in_window("dt_lancamento"))
-        .groupBy("dt_referencia", *KEY)
-        .agg((-F.sum("nr_quantidade")).cast(config.TOTAL).alias("nr_ajustes"))
-    )
-    nb = (
-        blocks.where(F.col("dt_lancamento").between(lo, F.lit(last)))
-        .select(*KEY, "dt_lancamento", "nr_quantidade", dates)
-        .where(in_window("dt_lancamento"))
-        .groupBy("dt_referencia", *KEY)
-        .agg(F.sum("nr_quantidade").cast(config.TOTAL).alias("nr_bloqueios"))
-        .where(F.col("nr_bloqueios") > 0)
-    )
-    key = ["dt_referencia", *KEY]
+    posted = F.col("dt_lancamento")
+    recent = posted.between(F.lit(first - _dt.timedelta(days=days)), F.lit(last))
+    window = F.greatest(posted, F.lit(first)), F.least(F.date_add(posted, days), F.lit(last))
+    wd = per_date(adjustments.where((F.col("ds_ajuste") == config.WRITE_DOWN) & recent), "dt_lancamento",
+                  "nr_quantidade", *window).select(*key, (-F.col("_sum")).cast(config.TOTAL).alias("nr_ajustes"))
+    nb = per_date(blocks.where(recent), "dt_lancamento", "nr_quantidade", *window).where("_sum > 0").select(
+        *key, F.col("_sum").cast(config.TOTAL).alias("nr_bloqueios"))
 
     def late_by_date(df, due, qty, name):
         # Rows due before the first date are late for every D: one aggregate per pair.
         base = (
             df.where(F.col(due) < F.lit(first)).groupBy(*KEY).agg(F.sum(qty).alias(f"_{name}_base"))
         )
-        # Rows due inside the range are late only for later D: a fan-out of at most the range length.
-        inc = (
-            df.where((F.col(due) >= F.lit(first)) & (F.col(due) < F.lit(last)))
-            .select(*KEY, due, qty, dates)
-            .where(F.col(due) < ref)
-            .groupBy(*key)
-            .agg(F.sum(qty).alias(f"_{name}_inc"))
-        )
-        return base, inc
+        # Rows due inside the range are late only for later D.
+        inside = df.where((F.col(due) >= F.lit(first)) & (F.col(due) < F.lit(last)))
+        inc = per_date(inside, due, qty, F.date_add(due, 1), F.lit(last))
+        return base, inc.withColumnRenamed("_sum", f"_{name}_inc")
 
     lp_base, lp_inc = late_by_date(headers, "dt_data_fim_programado_ordem", "nr_quantidade_teorica",
                                    "nr_atraso_producao")

@@ -4,9 +4,8 @@ Each function takes ``(spark, folder)``, reads the extracts it needs from
 ``<folder>/<table>.parquet``, types them and returns the result DataFrame.
 
 Most results are lazy: nothing runs until the caller acts on them, except
-the checkpoint job of a skew-safe running total (stock allocation, delivery
-coverage, exact medians) or of an iterative job (order trees, multi-level
-impact), which runs when the query is built.  The jobs whose output is a
+the checkpoint job of exact medians or of an iterative job (order trees,
+multi-level impact), which runs when the query is built.  The jobs whose output is a
 stored table run when called and return the stored table:
 the eight typed tables (layer ``clean``), the four stored analyses (layer
 ``analyses``; shortage causes reads availability back from its stored table)
@@ -185,6 +184,12 @@ def stock_allocation_by_need_date(spark, folder):
     return av.stock_allocation_by_need_date(x.typed("stock_positions"), x.typed("order_components"))
 
 
+def stock_transfer_proposals(spark, folder):
+    """Transfers that cover one plant's shortage of a material from another plant's surplus."""
+    x = Extracts(spark, folder)
+    return av.stock_transfer_proposals(x.typed("stock_positions"), x.typed("order_components"))
+
+
 def availability_with_receipts(spark, folder):
     """Availability counting scheduled supplier receipts due by each need date."""
     x = Extracts(spark, folder)
@@ -317,6 +322,12 @@ def work_center_open_hours_by_day(spark, folder):
     return pr.work_center_open_hours_by_day(Extracts(spark, folder).typed("order_operations"))
 
 
+def work_center_load_vs_capacity(spark, folder):
+    """Planned hours of open steps against the hours each work centre has per day."""
+    x = Extracts(spark, folder)
+    return pr.work_center_load_vs_capacity(x.typed("order_operations"), x.raw("work_center_capacity"))
+
+
 # Supply ----------------------------------------------------------------------
 
 def shipped_by_status(spark, folder):
@@ -375,6 +386,12 @@ def supplier_delivery_reliability(spark, folder):
     return dl.supplier_delivery_reliability(Extracts(spark, folder).typed("schedule_lines"))
 
 
+def supplier_receipt_punctuality(spark, folder):
+    """Days early or late of each supplier's deliveries, against the promised delivery date."""
+    x = Extracts(spark, folder)
+    return dl.supplier_receipt_punctuality(x.typed("schedule_lines"), x.raw("goods_receipts"))
+
+
 def shipment_status_mix_by_plant(spark, folder):
     """Shipped quantity and shipments per plant and normalised receipt status."""
     return dl.shipment_status_mix_by_plant(Extracts(spark, folder).typed("inbound_shipments"))

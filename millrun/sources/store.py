@@ -1,8 +1,7 @@
 """Stored tables: one catalog namespace per layer, one external table per result.
 
 A :class:`TableStore` maps a namespace (``raw``, ``clean``, ``analyses`` ...)
-to a folder under a root path and writes each table with
-``saveAsTable(..., path=...)``.  A write replaces the table whole (rows and
+to a folder under a root path.  A write replaces the table whole (rows and
 schema), so re-running a job gives identical tables and a stopped write is
 healed by running it again.  The root should be shared storage that every
 executor sees; :func:`work_root` derives one from ``spark.checkpoint.dir``.
@@ -13,6 +12,7 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,8 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for stored tables of one run, under the shared checkpoint folder."""
-    import uuid
-
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -90,24 +88,30 @@ class TableStore:
     def write(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Replace table ``name`` whole with ``df`` and return the stored table.
 
+        Every version has a folder of its own, and the table is switched to it
+        once all rows are written.  A DataFrame read earlier keeps its version,
+        and a stopped write leaves the table as it was.  Folders of earlier
+        versions stay until the owner of the root deletes them.
+
         With ``schema`` given, the result must have exactly those column names
         and types (nullability aside) or nothing is written.
         """
         if schema is not None:
             check_schema(df.schema, schema, name)
         self.create()
-        (
-            df.write.mode("overwrite")
-            .format(self.fmt)
-            .option("path", self.path(name))
-            .saveAsTable(self.qualified(name))
-        )
-        self.spark.catalog.refreshTable(f"{self.namespace}.{name}")
+        table, version = self.qualified(name), f"{self.path(name)}/{uuid.uuid4().hex[:12]}"
+        df.write.format(self.fmt).save(version)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.catalog.createTable(table, path=version, source=self.fmt)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to table ``name``, which is made if it does not exist."""
         self.create()
-        df.write.mode("append").format(self.fmt).option("path", self.path(name)).saveAsTable(self.qualified(name))
+        writer = df.write.mode("append").format(self.fmt)
+        if not self.exists(name):
+            writer = writer.option("path", f"{self.path(name)}/{uuid.uuid4().hex[:12]}")
+        writer.saveAsTable(self.qualified(name))
 
 
 def check_schema(actual: T.StructType, expected: T.StructType, name: str = "table") -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrun.operators.prefix import prefix_totals
+from millrun.operators.running import stepped_total
 
 
 def _rows(seed: int):
@@ -60,6 +61,21 @@ def test_offsets_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_stepped_total_matches_window(spark, strict):
+    """Every row keeps its columns and gets its window total and its key's facts; NULL keys have no facts."""
+    rows = [(*r, str(i % 7)) for i, r in enumerate(_rows(9))]
+    df = spark.createDataFrame(rows, "k string, p string, d int, q decimal(18,1), line string")
+    facts = spark.createDataFrame([("HOT", "P1", 5), ("a", "P2", 6), (None, "P1", 7)], "k string, p string, fact int")
+    got = stepped_total(df, ["k", "p"], ["d", "line"], "q", "run", strict=strict, facts=facts)
+    total = F.sum("q").over(Window.partitionBy("k", "p").orderBy("d", "line"))
+    if strict:
+        total = F.coalesce(total, F.lit(0)) - F.coalesce(
+            F.sum("q").over(Window.partitionBy("k", "p", "d", "line")), F.lit(0))
+    want = df.withColumn("run", total).join(facts, ["k", "p"], "left").select(*got.columns)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["k1", "k2", None]), st.one_of(st.none(), st.integers(0, 6)),
               st.one_of(st.none(), st.integers(-5, 20))),

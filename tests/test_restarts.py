@@ -91,6 +91,16 @@ def test_a_finished_refresh_is_followed_by_a_fresh_one(spark, text_extracts):
     assert before > 5 and raw.read("calendar_days").count() == 5
 
 
+def test_a_result_survives_the_next_version_of_its_table(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="millrun-versions-"), "versions")
+    first = store.write(spark.range(3), "t")
+    second = store.write(first.selectExpr("id + 10 AS id", "'x' AS more"), "t")  # reads the table it replaces
+    with pytest.raises(Exception):
+        store.write(spark.range(3).selectExpr("raise_error('stopped') AS id"), "t")
+    store.append(second.limit(1), "t")
+    assert _rows(first) == [(0,), (1,), (2,)] and store.read("t").count() == 4
+
+
 def test_load_raw_extracts_twice_gives_identical_tables(spark, text_extracts):
     raw = TableStore(spark, tempfile.mkdtemp(prefix="millrun-raw-"), "raw_twice")
     first = _rows(rf.load_raw_extracts(spark, text_extracts, raw))

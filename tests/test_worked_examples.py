@@ -187,6 +187,14 @@ def test_shortage_causes(spark):
     }
 
 
+def test_working_days_count_from_days_the_calendar_lacks(spark):
+    calendar = spark.createDataFrame([(d(day), flag) for day, flag in [
+        ("30/07", "X"), ("02/08", "X"), ("05/08", None), ("08/08", "X"), ("09/08", "X")]],
+        "dt_data string, bool_dia_util string")
+    rows = dl.late_supply_working_days(_schedule(spark), calendar).collect()  # one late line, due on the 1st
+    assert [r.nr_dias_uteis_atraso for r in rows] == [2]
+
+
 def test_supplier_promise_changes(spark):
     rows = [("L1", "01/08/2024 06:00", "10/08"), ("L1", "05/08/2024 06:00", "15/08"),
             ("L1", "05/08/2024 06:00", "15/08"), ("L1", "08/08/2024 06:00", "12/08"),
