@@ -70,13 +70,18 @@ def _cover(demand: DataFrame, stock_by_key: DataFrame, how: str) -> DataFrame:
     return joined.withColumn("ds_disponibilidade", label).select(*OUTPUT)
 
 
+def availability_of_totals(demand: DataFrame, stock_by_key: DataFrame) -> DataFrame:
+    """Availability from demand per need date and usable stock, both already summed per (material, plant)."""
+    return _cover(demand, stock_by_key, "left")
+
+
 def material_availability(stock: DataFrame, components: DataFrame) -> DataFrame:
     """Per (material, plant, need date): demand, cumulative demand, usable stock and 'OK'/'NOK'.
 
     Undated demand sorts first.  With no usable stock the stock stays NULL and
     the row is 'NOK', even for zero demand.
     """
-    return _cover(daily_demand(components), usable_stock(stock), "left")
+    return availability_of_totals(daily_demand(components), usable_stock(stock))
 
 
 def stocked_material_availability(stock: DataFrame, components: DataFrame) -> DataFrame:

@@ -1,103 +1,99 @@
-"""Incremental refreshes: stored availability by key bucket, and schedule merges by line.
+"""Incremental refreshes: stored availability by (material, plant), and schedule merges by line.
 
-Material availability depends only on the rows of one (material, plant).
-Typed inputs and the stored result are partitioned by a hash bucket of that
-pair, so a new batch of rows recomputes only the buckets it touches (reading
-only those input partitions) and replaces only those result partitions with
-dynamic partition overwrite.  A refresh depends on its inputs alone, never on
-the stored result, so repeating it after a stop gives the same table.
+Material availability depends only on sums over one (material, plant): usable
+stock, and demand per need date.  Each batch adds its own sums to batch logs.
+Only the pairs in them are computed anew and stored under the batch id; for
+every other pair the earlier result stays the newest.  A refresh depends on
+its inputs alone, so repeating it after a stop gives the same table.
 
-Schedule merges keep each batch's newest version per line in a batch log;
-the current schedule is the newest version per line over all batches.
+Schedule merges keep the newest version per line.  All logs are compacted as
+they grow, so neither reads nor refreshes slow down with the number of batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from millrun.plans.availability import material_availability
+from millrun import config
+from millrun.plans.availability import KEY, OUTPUT, availability_of_totals, daily_demand, usable_stock
 from millrun.plans.delivery import LATEST_COLUMNS, latest_versions
 from millrun.sources.batchlog import BATCH, BatchLog
 
-BUCKET = "_bucket"
+PAIR = [T.StructField(c, T.StringType()) for c in KEY]
+STOCK = T.StructType([*PAIR, T.StructField("nr_estoque", config.TOTAL)])
+DEMAND = T.StructType([*PAIR, T.StructField("dt_necessidade", T.DateType()), T.StructField("nr_demanda", config.TOTAL)])
+
+
+def _stock_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(F.sum("nr_estoque").cast(config.TOTAL).alias("nr_estoque"))
+
+
+def _demand_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY, "dt_necessidade").agg(F.sum("nr_demanda").cast(config.TOTAL).alias("nr_demanda"))
 
 
-def pair_bucket(buckets: int) -> Column:
-    """Stable bucket of (material, plant) in [0, buckets)."""
-    return F.pmod(F.xxhash64("cod_material", "cod_centro"), F.lit(buckets)).cast("int")
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each row as its newest batch left it; a need date never leaves its pair, so none is outdated."""
+    by = [*KEY, "dt_necessidade"]
+    rest = [c for c in OUTPUT if c not in by]
+    return rows.groupBy(*by).agg(F.max_by(F.struct(*rest), BATCH).alias("_r")).select(*by, "_r.*").select(*OUTPUT)
 
 
 class IncrementalAvailability:
     """Material availability kept current under ``root`` as batches of stock and components arrive."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _append(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (
-            df.withColumn(BUCKET, pair_bucket(self.buckets))
-            .withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET, BATCH)
-            .parquet(self._path(name))
-        )
-
-    def apply(self, stock: DataFrame, components: DataFrame, batch_id: int) -> list:
-        """Store a batch of typed stock and component rows and refresh the buckets it touches.
-
-        Returns the refreshed bucket numbers (at most ``buckets`` integers).
-        """
-        self._append(stock, "stock", batch_id)
-        self._append(components, "components", batch_id)
-        touched = (
-            stock.select(pair_bucket(self.buckets).alias("b"))
-            .union(components.select(pair_bucket(self.buckets).alias("b")))
-            .distinct()
-            .collect()
-        )
-        buckets = sorted(r.b for r in touched)
-        self.refresh(buckets)
-        return buckets
-
-    def refresh(self, buckets) -> None:
-        """Recompute availability for ``buckets`` from every stored batch and replace those partitions."""
-        if not buckets:
-            return
-        inside = F.col(BUCKET).isin(list(buckets))
-        stock = self.spark.read.parquet(self._path("stock")).where(inside).drop(BUCKET, BATCH)
-        comps = self.spark.read.parquet(self._path("components")).where(inside).drop(BUCKET, BATCH)
-        (
-            material_availability(stock, comps)
-            .withColumn(BUCKET, pair_bucket(self.buckets))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self._path("availability"))
-        )
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
+        root = root.rstrip("/")
+        self.stock = BatchLog(spark, f"{root}/stock", STOCK)
+        self.demand = BatchLog(spark, f"{root}/demand", DEMAND)
+        self.results = BatchLog(spark, f"{root}/availability")
+        self.compact_every = compact_every
+
+    def apply(self, stock: DataFrame | None, components: DataFrame | None, batch_id: int) -> None:
+        """Add a batch of typed stock and component rows (either may be None) and refresh the pairs it touches."""
+        if stock is not None:
+            self.stock.write(usable_stock(stock), batch_id)
+        if components is not None:
+            self.demand.write(daily_demand(components), batch_id)
+        all_stock, all_demand = self.stock.read(), self.demand.read()
+        touched = reduce(DataFrame.union, [
+            rows.where(F.col(BATCH) == batch_id).select(*[F.col(c).alias(f"_{c}") for c in KEY])
+            for rows in (all_stock, all_demand)]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in KEY])
+        self.results.write(availability_of_totals(
+            _demand_totals(all_demand.join(touched, same, "left_semi")),
+            _stock_totals(all_stock.join(touched, same, "left_semi"))), batch_id)
+        # Results first: a batch stopped in between finds its own sums still apart when it is repeated.
+        self.results.compact(_newest, self.compact_every)
+        self.demand.compact(_demand_totals, self.compact_every)
+        self.stock.compact(_stock_totals, self.compact_every)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("availability")).drop(BUCKET)
+        return _newest(self.results.read())
 
 
 class ScheduleMerge:
     """Current schedule table merged from successive extracts by line key.
 
-    :meth:`merge` stores the batch's newest version per line under its batch
-    id (merging the same batch again replaces it with itself); :meth:`current`
-    keeps, per line, the row with the latest ``etl_date`` over all batches,
-    so an older version never replaces a newer one.
+    :meth:`merge` adds the batch's newest version per line and, once
+    ``compact_every`` batches have gathered, rewrites the stored table with one
+    row per line.  With 1 the stored table is current after every merge; a
+    larger number spares frequent small batches the rewrite.  :meth:`current`
+    is right in either case.  The latest ``etl_date`` wins, so an older version
+    never replaces a newer one, and merging a batch again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 1):
         self.log = BatchLog(spark, f"{root.rstrip('/')}/schedule_versions")
+        self.compact_every = compact_every
 
     def merge(self, typed_schedule: DataFrame, batch_id: int) -> None:
         self.log.write(latest_versions(typed_schedule.select(*LATEST_COLUMNS)), batch_id)
+        self.log.compact(latest_versions, self.compact_every)
 
     def current(self) -> DataFrame:
-        return latest_versions(self.log.read().drop(BATCH))
+        return latest_versions(self.log.read())

@@ -23,17 +23,28 @@ from millrun.sources.batchlog import BATCH, BatchLog
 
 
 class StreamJob:
-    """Shared plumbing: foreachBatch into batch logs, checkpointed, trigger once-available."""
+    """Shared plumbing: foreachBatch into batch logs, checkpointed, trigger once-available.
+
+    After every ``compact_every`` micro-batches the small files of the logs are merged.
+    """
 
     name = "stream"
+    compact_every = 20
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.checkpoint = f"{self.state_dir}/checkpoint"
+        self._logs: dict[str, BatchLog] = {}
+
+    def log(self, name: str) -> BatchLog:
+        return self._logs.setdefault(name, BatchLog(self.spark, f"{self.state_dir}/{name}"))
 
-    def log(self, name: str, schema=None) -> BatchLog:
-        return BatchLog(self.spark, f"{self.state_dir}/{name}", schema)
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            for log in self._logs.values():
+                log.compact()
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """Streaming transformation before each micro-batch is handed to :meth:`process`."""
@@ -47,7 +58,7 @@ class StreamJob:
         writer = (
             self.prepare(source)
             .writeStream.queryName(f"{self.name}_{abs(hash(self.state_dir)) % 10**8}")
-            .foreachBatch(self.process)
+            .foreachBatch(self._step)
             .option("checkpointLocation", self.checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -165,10 +176,9 @@ class WriteDownsStream(StreamJob):
 class ScheduleUpsertStream(StreamJob):
     """Current schedule: newest extracted version per line wins, whatever the arrival order.
 
-    Each micro-batch keeps its newest version per line in the log; the current
-    table is the newest version per line over all batches, so an older version
-    arriving late never replaces a newer one and replaying a batch changes
-    nothing.  :meth:`compact` stores the current table whole.
+    Each micro-batch is merged into the stored schedule by line key, so an older
+    version arriving late never replaces a newer one and replaying a batch
+    changes nothing.  :meth:`publish` copies the current schedule to a catalog table.
     """
 
     name = "schedule_upsert"
@@ -176,14 +186,15 @@ class ScheduleUpsertStream(StreamJob):
     def __init__(self, spark, state_dir, as_of=config.AS_OF):
         super().__init__(spark, state_dir)
         self.as_of = as_of
+        self.schedule = ScheduleMerge(spark, self.state_dir, self.compact_every)
 
     def process(self, batch, batch_id):
-        ScheduleMerge(self.spark, self.state_dir).merge(cl.clean_schedule_lines(batch, self.as_of), batch_id)
+        self.schedule.merge(cl.clean_schedule_lines(batch, self.as_of), batch_id)
 
     def result(self) -> DataFrame:
-        return ScheduleMerge(self.spark, self.state_dir).current()
+        return self.schedule.current()
 
-    def compact(self, store, name: str = "current_schedule") -> DataFrame:
+    def publish(self, store, name: str = "current_schedule") -> DataFrame:
         return store.write(self.result(), name)
 
 

@@ -14,10 +14,10 @@ from millrun.plans import clean as cl
 from millrun.plans import refresh as rf
 from millrun.plans.availability import material_availability
 from millrun.plans.checks import MissingColumns
-from millrun.plans.incremental import BUCKET, IncrementalAvailability, ScheduleMerge, pair_bucket
+from millrun.plans.incremental import IncrementalAvailability, ScheduleMerge
 from millrun.plans.delivery import LATEST_COLUMNS, latest_versions
 from millrun.sources import specs
-from millrun.sources.batchlog import BatchLog
+from millrun.sources.batchlog import BATCH, BatchLog
 from millrun.sources.extracts import read_extract
 from millrun.sources.extracts import read_csv_extract
 from millrun.sources.store import TableStore
@@ -167,6 +167,7 @@ def test_schedule_merge_never_lets_an_older_version_win(spark):
     merge.merge(b1, 1)
     merge.merge(b2, 2)
     once = _rows(merge.current())
+    assert _rows(merge.log.read().drop(BATCH)) == once  # the stored table itself holds one row per line
     merge.merge(b2, 2)
     assert _rows(merge.current()) == once
     merge.merge(b3, 3)
@@ -231,33 +232,54 @@ def test_write_downs_entered_earlier_but_arriving_later_count(spark):
     assert job.late_rows().count() == 0  # nothing was late: the log is empty, and readable
 
 
-def test_incremental_availability_touches_only_its_buckets(spark):
+@pytest.mark.parametrize("compact_every", [1, 20])
+def test_incremental_availability_rewrites_only_touched_pairs(spark, compact_every):
     stock_schema = ("cod_material string, cod_centro string, cod_deposito string, ds_classe_estoque string, "
                     "nr_qtd_estoque decimal(18,3)")
     comp_schema = "cod_material string, cod_centro string, dt_necessidade date, nr_qtd_pendente decimal(18,3)"
-    pairs = spark.createDataFrame([(f"M{i}", "P1") for i in range(40)], "cod_material string, cod_centro string")
-    buckets = {r.cod_material: r.b for r in pairs.select("cod_material", pair_bucket(64).alias("b")).collect()}
-    hot = "M0"
-    stock1 = spark.createDataFrame([(m, "P1", "0001", "Utilização Livre", Decimal(10)) for m in buckets],
-                                   stock_schema)
-    comps1 = spark.createDataFrame([(m, "P1", dt.date(2024, 8, 1), Decimal(4)) for m in buckets], comp_schema)
-    stock2 = spark.createDataFrame([(hot, "P1", "1100", "Utilização Livre", Decimal(1))], stock_schema)
-    comps2 = spark.createDataFrame([(hot, "P1", dt.date(2024, 8, 9), Decimal(9)),
-                                    (hot, "P1", None, Decimal(2))], comp_schema)
-
-    root = tempfile.mkdtemp(prefix="millrun-incr-")
-    job = IncrementalAvailability(spark, root)
-    job.apply(stock1, comps1, 1)
-    out_dir = os.path.join(root, "availability")
-    before = {d: os.path.getmtime(os.path.join(out_dir, d)) for d in os.listdir(out_dir) if d.startswith(BUCKET)}
-    assert job.apply(stock2, comps2, 2) == [buckets[hot]]
-    after = {d: os.path.getmtime(os.path.join(out_dir, d)) for d in os.listdir(out_dir) if d.startswith(BUCKET)}
-    untouched = [d for d in before if d != f"{BUCKET}={buckets[hot]}"]
-    assert untouched and all(after[d] == before[d] for d in untouched)
-
-    full = material_availability(stock1.unionByName(stock2), comps1.unionByName(comps2))
-    assert _rows(job.read().select(*full.columns)) == _rows(full)
-    assert job.read().where(F.col("cod_material") == hot).count() == 3
+    names, free = [None, *(f"M{i}" for i in range(9))], "Utilização Livre"
+    comps1 = spark.createDataFrame([(m, "P1", dt.date(2024, 8, 1), Decimal(4)) for m in names], comp_schema)
+    stock2 = spark.createDataFrame([(m, "P1", "0001", free, Decimal(10)) for m in names], stock_schema)
+    stock3 = spark.createDataFrame([("M0", "P1", "1100", free, Decimal(1))], stock_schema)
+    comps3 = spark.createDataFrame([("M0", "P1", dt.date(2024, 8, 9), Decimal(9)), ("M0", "P1", None, Decimal(2)),
+                                    (None, "P1", dt.date(2024, 8, 1), Decimal(3))], comp_schema)
+
+    job = IncrementalAvailability(spark, tempfile.mkdtemp(prefix="millrun-incr-"), compact_every)
+    job.apply(None, comps1, 1)  # no stock has arrived yet
+    assert {r.ds_disponibilidade for r in job.read().collect()} == {"NOK"}
+    job.apply(stock2, None, 2)
+    for _ in range(2):  # applying a batch again changes nothing
+        job.apply(stock3, comps3, 3)
+        full = material_availability(stock2.unionByName(stock3), comps1.unionByName(comps3))
+        assert _rows(job.read()) == _rows(full)
+    if compact_every > 1:
+        assert {r.cod_material for r in job.results.read().where(F.col(BATCH) == 3).collect()} == {None, "M0"}
+
+
+def _files(df):
+    return df.select(F.input_file_name()).distinct().count()
+
+
+def test_compaction_keeps_rows_and_survives_a_stop(spark):
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="millrun-compact-") + "/log")
+    batch = spark.createDataFrame([(None, "a"), (2, ""), (2, "")], "x int, y string").repartition(3)
+    for n in range(3):
+        log.write(batch, n)
+    rows, files = _rows(log.read().drop(BATCH)), _files(log.read())
+    with pytest.raises(Exception):
+        log.compact(lambda df: df.withColumn("x", F.raise_error(F.lit("stopped")).cast("int")))
+    assert _rows(log.read().drop(BATCH)) == rows
+    assert not log.compact(every=4) and log.compact() and not log.compact()
+    log.write(batch, 2)  # replayed after it was merged
+    assert _rows(log.read().drop(BATCH)) == rows and _files(log.read()) < files
+    log.write(batch, 3)
+    assert log.read().count() == 12 and log.compact() and log.read().count() == 12
+
+
+def test_stream_results_stay_the_same_when_logs_are_compacted(spark, monkeypatch):
+    monkeypatch.setattr(WriteDownsStream, "compact_every", 1)
+    test_write_downs_entered_earlier_but_arriving_later_count(spark)
+    test_write_down_stream_resumes_without_double_counting(spark, 7)
 
 
 def test_operation_states_restate_earlier_rows(spark):
