@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,9 +109,9 @@ def refresh_clean_layer(raw_tables: dict, clean: TableStore, as_of: _dt.date = c
     return _counts(clean, specs.EXTRACTS)
 
 
-def build_analysis(name: str, clean: TableStore, analyses: TableStore, as_of: _dt.date) -> DataFrame:
-    """The DataFrame of one stored analysis over typed tables (shortage causes reads stored availability)."""
-    t = clean.read
+def build_analysis(name: str, t: Callable[[str], DataFrame], stored: Callable[[str], DataFrame],
+                   as_of: _dt.date) -> DataFrame:
+    """One of the four analyses over the typed tables ``t`` (shortage causes reads the stored availability)."""
     if name == "delivery_coverage":
         return dl.delivery_coverage(t("schedule_lines"), t("inbound_shipments"))
     if name == "pending_operation":
@@ -119,7 +120,7 @@ def build_analysis(name: str, clean: TableStore, analyses: TableStore, as_of: _d
         return av.material_availability(t("stock_positions"), t("order_components"))
     if name == "shortage_causes":
         return sh.shortage_causes(
-            analyses.read("material_availability"), t("stock_adjustments"), t("quality_blocks"),
+            stored("material_availability"), t("stock_adjustments"), t("quality_blocks"),
             t("order_headers"), t("schedule_lines"), as_of,
         )
     raise KeyError(name)
@@ -132,7 +133,7 @@ def refresh_analyses(clean: TableStore, analyses: TableStore, as_of: _dt.date =
     for n in ANALYSES:
         if n in skip:
             continue
-        analyses.write(build_analysis(n, clean, analyses, as_of), n)
+        analyses.write(build_analysis(n, clean.read, analyses.read, as_of), n)
         if on_written:
             on_written(n)
     return _counts(analyses, ANALYSES)

@@ -23,3 +23,10 @@ REFRESH_ANALYSES = " UNION ALL ".join(
         ("shortage_causes", shortages_sql.SHORTAGE_CAUSES),
     )
 )
+
+ARCHIVED_ANALYSES = f"""SELECT CAST(d AS DATE) AS dt_referencia, table_name, row_count
+FROM ({REFRESH_ANALYSES}) a, range(DATE '2024-08-06', DATE '2024-08-09', INTERVAL 1 DAY) t(d)
+WHERE table_name <> 'shortage_causes'
+UNION ALL
+SELECT dt_referencia, 'shortage_causes', COUNT(*) FROM ({shortages_sql.SHORTAGE_CAUSES_HISTORY}) h
+WHERE dt_referencia >= DATE '2024-08-06' GROUP BY dt_referencia"""

@@ -37,6 +37,7 @@ from millrun.plans import refresh as rf
 from millrun.plans import shortages as sh
 from millrun.plans import stock as st
 from millrun.plans import structure as su
+from millrun.plans.archive import AnalysisArchive
 from millrun.sources import specs
 from millrun.sources.extracts import read_extract
 from millrun.sources.store import TableStore, checkpoint_root, work_root
@@ -531,6 +532,15 @@ def refresh_analyses(spark, folder):
     return rf.refresh_analyses(clean, analyses)
 
 
+def archive_analyses_by_day(spark, folder, root=None):
+    """Archive the four analyses of the last three days under ``root``, the middle day twice; rows of each."""
+    archive = AnalysisArchive(spark, root or work_root(spark, "archive"))
+    for days_ago in (2, 1, 0, 1):
+        day = config.AS_OF - _dt.timedelta(days=days_ago)
+        archive.add(Extracts(spark, folder, day).typed, day)
+    return archive.counts()
+
+
 # Profiles and models ---------------------------------------------------------------
 
 def approx_distinct_materials_by_plant(spark, folder):

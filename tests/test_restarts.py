@@ -459,3 +459,24 @@ def test_shipped_by_status_stream_counts_every_row(spark):
     assert got == {("10", "AvPed"): Decimal(12), ("10", "AvPed "): Decimal(1), ("10", "AvTran"): None}
     batch = dl.shipped_by_status(cl.clean_inbound_shipments(spark.read.parquet(landing)))
     assert _rows(job.result()) == _rows(batch)
+
+
+def test_archived_day_survives_a_stopped_rerun(spark, odd_dir):
+    from millrun.plans.archive import AnalysisArchive
+    from millrun.queries import Extracts
+
+    day, root = dt.date(2024, 8, 7), tempfile.mkdtemp(prefix="millrun-archive-")
+    typed = Extracts(spark, odd_dir, day).typed
+    with pytest.raises(KeyError):
+        AnalysisArchive(spark, root).read("pending_operation")
+    AnalysisArchive(spark, root).add(typed, day)
+    before = _rows(AnalysisArchive(spark, root).read("delivery_coverage", day))
+
+    def stopping(name):
+        if name == "order_operations":
+            raise Stop(name)
+        return typed(name).limit(0)
+
+    with pytest.raises(Stop):
+        AnalysisArchive(spark, root).add(stopping, day)
+    assert before and _rows(AnalysisArchive(spark, root).read("delivery_coverage", day)) == before
