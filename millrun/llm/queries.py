@@ -7,6 +7,7 @@ toxic) and ``pages.parquet`` (page_id, url, html).
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,10 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced by pseudonyms that stay linked across documents."""
-    key = spark.conf.get("spark.millrun.pseudonym.key", "set spark.millrun.pseudonym.key")
+    """Every document with personal data replaced by pseudonyms that stay linked across documents.
+
+    The key is the setting ``spark.millrun.pseudonym.key``; without it each call
+    draws a new one, so values are linked within that result only.
+    """
+    key = spark.conf.get("spark.millrun.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)
