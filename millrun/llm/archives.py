@@ -76,8 +76,8 @@ def payload_text(http: dict[str, str], body: bytes) -> str:
     return text if kind.startswith("text/") else ""
 
 
-def derived(record: bytes, complete: bool = True) -> list[tuple]:
-    """The metadata and conversion rows of a response, with the ``complete`` record last; none for other records."""
+def derived(record: bytes) -> list[tuple]:
+    """The metadata and conversion rows of a response; none for records of another type."""
     fields, block = parts(record)
     if fields.get("warc-type", "").lower() != "response":
         return []
@@ -95,32 +95,31 @@ def derived(record: bytes, complete: bool = True) -> list[tuple]:
         data = content.encode("utf-8", "replace")
         name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {source} {payload}')}>"
         target, date = fields.get("warc-target-uri", ""), fields.get("warc-date", "")
-        row = (name, kind, source, target, date, payload, digest(data), content)
-        rows.append(row if not complete else (*row, built([
-            ("WARC-Type", kind), ("WARC-Record-ID", name), ("WARC-Refers-To", source), ("WARC-Target-URI", target),
-            ("WARC-Date", date), ("WARC-Payload-Digest", payload), ("WARC-Block-Digest", row[6]),
-            ("Content-Type", mime)], data)))
+        own = digest(data)
+        whole = built([("WARC-Type", kind), ("WARC-Record-ID", name), ("WARC-Refers-To", source),
+                       ("WARC-Target-URI", target), ("WARC-Date", date), ("WARC-Payload-Digest", payload),
+                       ("WARC-Block-Digest", own), ("Content-Type", mime)], data)
+        rows.append((name, kind, source, target, date, payload, own, content, whole))
     return rows
 
 
-def derivatives(records: DataFrame, keep=(), complete: bool = True) -> DataFrame:
+def derivatives(records: DataFrame, keep=()) -> DataFrame:
     """Derived records of every response in ``records`` (column ``record``, one whole record each).
 
     Returns two rows per response with the ``keep`` columns, identifiers,
-    digests, ``content`` (the block as text) and, if ``complete``, ``record``
-    (the whole record, ready to be written).  ``keep`` columns with one of these names are replaced.  Null or
+    digests, ``content`` (the block as text) and ``record`` (the whole record,
+    ready to be written).  ``keep`` columns with one of these names are replaced.  Null or
     malformed records and those of other types give no row; missing header
     fields are empty.  Record ids follow from the source, so reruns agree.
     """
     carried = [c for c in dict.fromkeys(keep) if c not in DERIVED.names]
     frame = records.select(*carried, "record")
-    new = T.StructType([f for f in DERIVED if complete or f.name != "record"])
-    schema = T.StructType([*(f for f in frame.schema if f.name in carried), *new])
-    kinds = to_arrow_schema(new)
+    schema = T.StructType([*(f for f in frame.schema if f.name in carried), *DERIVED])
+    kinds = to_arrow_schema(DERIVED)
 
     def run(batches):
         for batch in slices(batches, "record"):
-            found = [(k, row) for k, x in enumerate(batch.column("record")) if x.is_valid for row in derived(x.as_py(), complete)]
+            found = [(k, row) for k, x in enumerate(batch.column("record")) if x.is_valid for row in derived(x.as_py())]
             at = pa.array([k for k, _ in found], pa.int64())
             values = list(zip(*(row for _, row in found))) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
