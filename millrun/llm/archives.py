@@ -16,19 +16,23 @@ import uuid
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from millrun.llm.batches import columns, slices
+from millrun.llm.batches import columns, slices, stored
 from millrun.llm.markup import blocks
 
 VERSION = b"WARC/1.0"
+START = b"WARC/1."  # of every version line read
+RANGE_BITS = 26  # pieces and the records they belong to meet by ranges of 64 MB
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 DERIVED = columns(record_id=T.StringType(), record_type=T.StringType(), refers_to=T.StringType(),
                   target_uri=T.StringType(), date=T.StringType(), source_digest=T.StringType(),
                   block_digest=T.StringType(), content=T.StringType(), record=T.BinaryType())
+PIECES = columns(file=T.StringType(), block=T.LongType(), at=T.LongType(), length=T.LongType(), full=T.LongType(),
+                 record=T.BinaryType())
 
 
 def digest(data: bytes) -> str:
@@ -129,15 +133,85 @@ def derivatives(records: DataFrame, keep=()) -> DataFrame:
     return frame.mapInArrow(run, schema)
 
 
+def _cut(batches):
+    """Pieces of files cut before version lines: place, length and the length that the piece's header gives its record."""
+    here, at = None, 0
+    for batch in slices(batches, "line"):
+        rows = []
+        for file, block, line in zip(*(batch.column(c).to_pylist() for c in ("file", "block", "line"))):
+            if (file, block) != here:
+                here, at = (file, block), 0
+            piece = line if at == block == 0 else START + line  # a file's first line has no cut before it
+            fields, rest = parts(piece)
+            size = fields.get("content-length", "")
+            full = len(piece) - len(rest) + int(size) + 4 if size.isdecimal() and len(size) < 16 else 0
+            rows.append((file, block, at, len(piece) + 2, full, piece))
+            at += len(piece) + 2
+        yield pa.RecordBatch.from_arrays([pa.array(v, k.type) for v, k in zip(zip(*rows), to_arrow_schema(PIECES))],
+                                         PIECES.names)
+
+
+def _outermost(spans: pa.Table) -> pa.Table:
+    """Of one file's spans those that do not begin inside an earlier one: the others are quoted in a block."""
+    spans = spans.sort_by("head")
+    kept, end = [], 0
+    for k, (head, full) in enumerate(zip(spans["head"].to_pylist(), spans["full"].to_pylist())):
+        if head >= end:
+            kept.append(k)
+            end = head + full - 4
+    return spans.take(pa.array(kept, pa.int64()))
+
+
+def _quoting(pieces: DataFrame) -> DataFrame:
+    """Pieces (``file``, ``block``, ``at``) of records cut inside their block, with the record's ``head`` and ``full`` length.
+
+    A record is put together if its length leads to another record or to the
+    end of the file.  Otherwise the length is wrong, and the cut stays.
+    """
+    file = Window.partitionBy("file")
+    splits = pieces.groupBy("file", "block").agg(F.sum("length").alias("_sum")).select(
+        "file", "block", (F.sum("_sum").over(file.orderBy("block")) - F.col("_sum")).alias("_base"),
+        F.sum("_sum").over(file).alias("_end"))
+    starts = pieces.drop("record").join(splits, ["file", "block"]).withColumn("start", F.col("_base") + F.col("at"))
+    ends = starts.select("file", F.col("start").alias("_next")).union(splits.select("file", F.col("_end") - 2))
+    after = F.col("start") + F.col("full")
+    spans = (
+        starts.where("length + 2 < full")
+        .select("file", F.col("start").alias("head"), "full", F.explode(F.array(after - 4, after - 2, after)).alias("_next"))
+        .join(ends, ["file", "_next"], "left_semi").select("file", "head", "full")
+        .groupBy("file").applyInArrow(_outermost, "file string, head long, full long")
+    )
+    near = spans.withColumn("_range", F.explode(F.sequence(
+        F.shiftright("head", RANGE_BITS), F.shiftright(F.col("head") + F.col("full"), RANGE_BITS))))
+    return (
+        starts.withColumn("_range", F.shiftright("start", RANGE_BITS)).drop("full").join(near, ["file", "_range"])
+        .where((F.col("start") >= F.col("head")) & (F.col("start") < F.col("head") + F.col("full") - 4))
+        .select("file", "block", "at", "start", "head", "full")
+    )
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records of WARC files as rows with ``record``; files are cut at version lines, gzip is read as it is.
+    """Records of WARC files (1.0 and 1.1) as rows with ``record``; gzip is read as it is.
 
-    Uncompressed files are split across tasks.  A version line inside a block
-    also cuts, so such a block arrives shortened to the part before it.
+    Uncompressed files are split across tasks.  Files are cut before every
+    version line and the pieces stored; a block that contains such lines is then
+    put together again from its pieces, up to its ``Content-Length``.
     """
-    lines = spark.read.option("lineSep", VERSION.decode() + "\r\n").text(path)
-    whole = F.concat(F.lit(VERSION + b"\r\n"), F.col("value").cast("binary"))
-    return lines.where(F.length("value") > 0).select(whole.alias("record"))
+    lines = spark.read.option("lineSep", "\r\n" + START.decode()).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").cast("binary").alias("line"))
+    pieces = stored(lines.mapInArrow(_cut, PIECES), "archive-pieces")
+    quoting = stored(_quoting(pieces), "archive-quoting")
+    place = ["file", "block", "at"]
+    joined = (
+        pieces.drop("full").join(quoting, place).groupBy("file", "head", "full")
+        .agg(F.array_sort(F.collect_list(F.struct("start", F.col("record").cast("string").alias("piece")))).alias("_all"))
+        .select("full", F.array_join("_all.piece", "\r\n").cast("binary").alias("record"))
+    )
+    every = pieces.join(quoting, place, "left_anti").select("full", "record").union(joined)
+    # The cut took the line end before the next version line.
+    ended = F.when(F.octet_length("record") + 2 == F.col("full"), F.concat("record", F.lit(b"\r\n"))).otherwise(F.col("record"))
+    return every.where(F.startswith("record", F.lit(START))).select(ended.alias("record"))
 
 
 def response_record(url: Column, html: Column, date: str) -> Column:

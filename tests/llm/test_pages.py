@@ -1,5 +1,6 @@
 """Operators over web pages. Pages, hosts and records built here are made up for the tests."""
 
+import gzip
 import random
 import re
 from itertools import product
@@ -93,3 +94,31 @@ def test_derived_records_link_to_their_response(spark, tmp_path):
     assert "http-content-type: text/html" in first["metadata"].content
     bad = spark.createDataFrame([(None,), (b"",), (b"junk",)], "record binary")
     assert archives.derivatives(bad).isEmpty() and archives.derivatives(spark.createDataFrame(rows)).isEmpty()
+
+
+def warc(kind, block, version="1.1", size=None):
+    return (f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Target-URI: http://a.test/WARC/1.1/\r\n"
+            f"Content-Length: {len(block) if size is None else size}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+
+def test_records_of_both_versions_and_with_version_lines_inside(spark, tmp_path):
+    """Records made up for the test: some quote version lines or whole records, one gives a wrong length."""
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\n\r\n"
+    quoted = warc("response", http + b"quoted", size=10**6) + warc("response", http + b"quoted too", "1.0")
+    records = [warc("warcinfo", b"software: x\r\n"), warc("response", http + b"one \xff\r\n"),
+               warc("response", http + b"before\r\nWARC/1.0\r\nbetween \xff\r\nWARC/1.1\r\n" + b"after " * 50, "1.0"),
+               warc("response", http + quoted * 9), warc("response", http + b"damaged", size=5000),
+               *(warc("response", http + b"page %d" % k, f"1.{k % 2}") for k in range(20)), warc("response", http + quoted)]
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "plain" / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    damaged = records[4]
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("700", limit):  # records lie across several splits, or in one
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            read = [bytes(r.record) for r in archives.read_records(spark, str(tmp_path / "plain")).collect()]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+        assert sorted(r.rstrip() for r in read if b"damaged" in r) == [damaged.rstrip()] * 2
+        assert sorted(r for r in read if b"damaged" not in r) == sorted([r for r in records if r != damaged] * 2)
