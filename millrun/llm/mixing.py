@@ -5,11 +5,13 @@ first; the rest of its target is a weighted random selection after
 Efraimidis and Spirakis: each document draws an exponential time scaled by its
 quality weight, and the documents with the shortest times are taken until their
 words reach the budget.  The key kept for it is ``exp(-time)``, largest first.
+Rates are at least 1, so no part of the key range is crowded.
 
 Documents are neither sorted nor shuffled for this.  Words are summed per
 source and slice of the key range, the slice in which a budget ends is found
-by a prefix sum over at most ``SLICES`` rows per source, and only the documents
-of that one slice are ordered.  What remains is a cut-off key per source, which
+by a prefix sum over at most ``SLICES`` rows per source, and cut again in the
+same way while it holds more than ``ORDERED`` documents.  Only the documents of
+that last slice are ordered.  What remains is a cut-off key per source, which
 decides for each document on its own.
 """
 
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from millrun.llm.batches import stored
 
 SLICES = 1 << 16
+DEPTH = 3  # cuts at most; slices are then 2**-48 wide, and only copies of a document still share one
+ORDERED = 100_000  # documents of a source that one task may order
+LIGHTEST = 0.1  # quality weight of text full of digits and symbols
 SYMBOLS = "0123456789#$%&*@{}[]<>|\\^~=+_"
 LIMIT = 3.0  # times its own size that a source may fill
 
@@ -33,7 +38,7 @@ def word_count(text: Column) -> Column:
 def quality_weight(text: Column) -> Column:
     """1 for plain prose, falling to 0.1 as digits and symbols take up a quarter of the text."""
     left = F.length(F.translate(text, SYMBOLS, ""))
-    return F.coalesce(F.greatest(F.lit(0.1), 1 - 4 * (1 - left / F.greatest(F.length(text), F.lit(1)))), F.lit(1.0))
+    return F.coalesce(F.greatest(F.lit(LIGHTEST), 1 - 4 * (1 - left / F.greatest(F.length(text), F.lit(1)))), F.lit(1.0))
 
 
 def selection_key(seed: int, *identity, weight: Column) -> Column:
@@ -73,34 +78,65 @@ def by_source(rows: DataFrame, table: DataFrame, limit: int = 100_000) -> DataFr
 
 
 def _sized(documents: DataFrame, seed: int) -> DataFrame:
-    key = selection_key(seed, F.col("doc_id"), F.col("text"), weight=quality_weight(F.col("text")))
+    key = selection_key(seed, F.col("doc_id"), F.col("text"), weight=quality_weight(F.col("text")) / LIGHTEST)
     return documents.withColumn("_size", word_count(F.col("text"))).withColumn("_key", key)
 
 
+def _sliced(sized: DataFrame, low, depth: int) -> DataFrame:
+    """Adds ``_slice``: which of ``SLICES`` equal parts of the key range from ``low`` on, itself the ``depth``-th cut, holds it."""
+    part = F.floor((F.col("_key") - low) * float(SLICES**depth))
+    return sized.withColumn("_slice", F.least(part, F.lit(SLICES - 1)))
+
+
+def _summed(sliced: DataFrame) -> DataFrame:
+    return sliced.groupBy("source", "_slice").agg(F.sum("_size").alias("_words"), F.count("*").alias("_rows"))
+
+
+def _edges(slices: DataFrame, ranges: DataFrame, depth: int) -> DataFrame:
+    """Per source the slice in which its budget ends.
+
+    ``ranges`` has the key range that was sliced (from ``_low`` on), the budget
+    (``_left``) and the words of all larger keys (``_base``); so has the result.
+    """
+    order = Window.partitionBy("source").orderBy(F.desc("_slice"))
+    ends = by_source(slices.withColumn("_upto", F.sum("_words").over(order)), ranges)
+    upto = F.col("_base") + F.col("_upto")
+    return stored(
+        ends.where((upto >= F.col("_left")) & (upto - F.col("_words") < F.col("_left")))
+        .select("source", (F.col("_low") + F.col("_slice") / float(SLICES**depth)).alias("_low"), "_left",
+                (upto - F.col("_words")).alias("_base"), "_rows"),
+        "mix-edges",
+    )
+
+
+def _within(sized: DataFrame, edge: DataFrame, depth: int) -> DataFrame:
+    """The documents in their source's slice of ``edge``, with its columns."""
+    high = F.col("_low") + 1 / float(SLICES**depth)
+    return by_source(sized.select("source", "_size", "_key"), edge.drop("_rows")).where(
+        (F.col("_key") >= F.col("_low")) & ((F.col("_key") < high) | (high >= 1)))
+
+
 def cutoffs(sized: DataFrame, weights=(1, 2, 3)) -> DataFrame:
     """Per source: ``source_size``, ``target``, whole ``epochs`` and the ``cutoff`` key of the last, partial one."""
-    part = F.least(F.floor(F.col("_key") * SLICES), F.lit(SLICES - 1)).alias("_slice")
-    slices = stored(sized.groupBy("source", part).agg(F.sum("_size").alias("_words")), "mix-slices")
+    slices = stored(_summed(_sliced(sized, F.lit(0.0), 1)), "mix-slices")
     plan = targets(slices.groupBy("source").agg(F.sum("_words").alias("source_size")), weights)
     size = F.col("source_size")
-    plan = plan.withColumn("epochs", F.when(size > 0, F.floor(F.col("target") / size)).otherwise(0)).withColumn(
-        "_budget", F.col("target") - F.col("epochs") * size)
-    order = Window.partitionBy("source").orderBy(F.desc("_slice"))
-    ends = by_source(slices.withColumn("_upto", F.sum("_words").over(order)), plan.select("source", "_budget"))
-    edge = stored(
-        ends.where((F.col("_upto") >= F.col("_budget")) & (F.col("_upto") - F.col("_words") < F.col("_budget")))
-        .select("source", F.col("_slice").alias("_edge"), F.col("_budget").alias("_left"),
-                (F.col("_upto") - F.col("_words")).alias("_base")),
-        "mix-edges",
-    )
-    inside = by_source(sized.select("source", "_size", "_key", part), edge).where(F.col("_slice") == F.col("_edge"))
+    plan = plan.withColumn("epochs", F.when(size > 0, F.floor(F.col("target") / size)).otherwise(0))
+    budget = (F.col("target") - F.col("epochs") * size).alias("_left")
+    edge = _edges(slices, plan.select("source", budget, F.lit(0.0).alias("_low"), F.lit(0).cast("long").alias("_base")), 1)
+    inside, depth = _within(sized, edge, 1), 1
+    while depth < DEPTH and (edge.agg(F.max("_rows")).first()[0] or 0) > ORDERED:
+        inside, depth = stored(inside, "mix-inside"), depth + 1
+        edge = _edges(_summed(_sliced(inside, F.col("_low"), depth)), edge.drop("_rows"), depth)
+        inside = _within(inside, edge, depth)
+    # Copies of a document have one key and come as one row.
+    ordered = inside.groupBy("source", "_key", "_size", "_low", "_left", "_base").agg(F.sum("_size").alias("_words"))
     # A document is taken if the budget is nearer to its end than to its start.
-    upto = F.sum("_size").over(Window.partitionBy("source").orderBy(F.desc("_key")))
+    upto = F.sum("_words").over(Window.partitionBy("source").orderBy(F.desc("_key")))
     last = (
-        inside.withColumn("_taken", F.col("_base") + upto - F.col("_size") / 2 <= F.col("_left"))
-        .groupBy("source").agg(F.min(F.when(F.col("_taken"), F.col("_key"))).alias("_last"),
-                               F.first("_edge").alias("_edge"))
-        .select("source", F.coalesce("_last", (F.col("_edge") + 1) / SLICES).alias("cutoff"))
+        ordered.withColumn("_taken", F.col("_base") + upto - F.col("_size") / 2 <= F.col("_left"))
+        .groupBy("source").agg(F.min(F.when(F.col("_taken"), F.col("_key"))).alias("_last"), F.first("_low").alias("_low"))
+        .select("source", F.coalesce("_last", F.col("_low") + 1 / float(SLICES**depth)).alias("cutoff"))
     )
     return stored(by_source(plan, last).select("source", "source_size", "target", "epochs", "cutoff"), "mix-cutoffs")
 

@@ -212,6 +212,23 @@ def test_mix_meets_targets(spark):
     assert got.exceptAll(again).isEmpty()
 
 
+def test_mix_orders_few_documents_of_a_source_full_of_digits(spark, monkeypatch):
+    """Numbers made up for the test: all have the lowest quality weight, and the budget ends among the smallest keys."""
+    documents = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.col("id") * 7919, F.lit(" 12 345")).alias("text"),
+        F.when(F.col("id") % 10 == 0, "small").otherwise("hot").alias("source"))
+    crowd = mixing._sized(documents, 7).groupBy("source", F.floor(F.col("_key") * mixing.SLICES)).count()
+    assert crowd.agg(F.max("count")).first()[0] < 20
+    whole = mixing.mix(documents, weights=(9, 1), keep=("doc_id", "source")).cache()
+    taken = {r.source: (r.taken, r.target) for r in whole.groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert all(abs(a - b) <= 3 for a, b in taken.values())
+    monkeypatch.setattr(mixing, "SLICES", 16)  # so that slices are cut again
+    monkeypatch.setattr(mixing, "ORDERED", 50)
+    finer = mixing.mix(documents, weights=(9, 1), keep=("doc_id", "source"))
+    assert whole.exceptAll(finer).isEmpty() and finer.count() == whole.count()
+
+
 def test_language_of_held_out_documents(spark, small_dir):
     documents = queries.table(spark, small_dir, "documents").select("doc_id", "lang", "text")
     found = queries.document_languages(spark, small_dir).join(documents, "doc_id").where("held_out").cache()
