@@ -2,7 +2,8 @@
 
 ``folder`` holds ``documents.parquet`` (doc_id, text, lang, source),
 ``benchmark.parquet`` (item_id, text), ``labels.parquet`` (doc_id, quality,
-toxic) and ``pages.parquet`` (page_id, url, html).
+toxic), ``pages.parquet`` (page_id, url, html) and ``embeddings.parquet``
+(vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrun.llm import decontaminate, exact_dedup, language_id, main_text, mixing, near_dedup, repeated_passages
-from millrun.llm import pseudonyms, url_filter
+from millrun.llm import clusters, decontaminate, exact_dedup, language_id, main_text, mixing, near_dedup, pseudonyms
+from millrun.llm import repeated_passages, url_filter, whitening
 from millrun.sources.store import work_root
 
 
@@ -92,3 +93,14 @@ def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.millrun.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of eight centroids for every embedding, after ten rounds of moving them."""
+    return clusters.cluster(table(spark, folder, "embeddings")).described()
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding, fitted to the distinct vectors."""
+    return whitening.whiten(table(spark, folder, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
