@@ -82,3 +82,35 @@ def prefix_totals(df: DataFrame, keys, order, value: str, out: str, strict: bool
     if dtype is not None:
         total = total.cast(dtype)
     return joined.select(*keys, *order, total.alias(out))
+
+
+def next_known(df: DataFrame, keys, order, values, pieces: int | None = None) -> DataFrame:
+    """``df`` with each NULL in the columns ``values`` filled from the next row of its ``keys`` that has one.
+
+    Next is by ``order`` (NULLs first, no ties); what no later row has stays
+    NULL.  Rows are cut into pieces as in :func:`prefix_totals`, so a hot key
+    is filled by many tasks; what a piece lacks comes from a table with two
+    rows per piece.  The result is backed by a checkpoint.
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    checkpoint_root(df.sparkSession)
+    n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Read backwards: a frame that ends at the current row is filled in one pass, one that starts there is not.
+    ahead = Window.partitionBy(PIECE, *keys).orderBy(*[F.col(c).desc_nulls_last() for c in order]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = (
+        df.repartitionByRange(n, *_asc(keys + order)).withColumn(PIECE, F.spark_partition_id())
+        .withColumns({v: F.last(v, ignorenulls=True).over(ahead) for v in values}).checkpoint(eager=True)
+    )
+    edges = local.groupBy(PIECE).agg(
+        F.min(F.struct(*keys, *order, F.struct(*values).alias("_v"))).alias("_first"),
+        F.max(F.struct(*keys)).alias("_last"))
+    ends = edges.select(PIECE, F.explode(F.array(
+        F.struct(*[F.col("_first")[k].alias(k) for k in keys], F.col("_first._v").alias("_v"), F.lit(True).alias("_open")),
+        F.struct(*[F.col("_last")[k].alias(k) for k in keys], F.lit(None).alias("_v"), F.lit(False).alias("_open")),
+    )).alias("_e")).select(PIECE, "_e.*")
+    later = Window.partitionBy(*keys).orderBy(F.desc(PIECE)).rangeBetween(Window.unboundedPreceding, -1)
+    missing = ends.select(PIECE, *keys, "_open", *[
+        F.last(F.col("_v")[v], ignorenulls=True).over(later).alias(f"_next_{v}") for v in values]).where("not _open")
+    joined = join_null_safe(local, F.broadcast(missing.drop("_open")), [PIECE, *keys], "left")
+    return joined.select(*[F.coalesce(c, f"_next_{c}").alias(c) if c in values else c for c in df.columns])

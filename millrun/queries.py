@@ -30,10 +30,12 @@ from millrun.plans import checks as ck
 from millrun.plans import clean as cl
 from millrun.plans import delivery as dl
 from millrun.plans import models as md
+from millrun.plans import pegging as pg
 from millrun.plans import production as pr
 from millrun.plans import profiles as pf
 from millrun.plans import quality as qu
 from millrun.plans import refresh as rf
+from millrun.plans import requirements as rq
 from millrun.plans import shortages as sh
 from millrun.plans import stock as st
 from millrun.plans import structure as su
@@ -191,6 +193,26 @@ def stock_transfer_proposals(spark, folder):
     return av.stock_transfer_proposals(x.typed("stock_positions"), x.typed("order_components"))
 
 
+def supply_demand_pegging(spark, folder):
+    """The stock or supplier deliveries that cover each pending component need, and from which day."""
+    x = Extracts(spark, folder)
+    return pg.supply_demand_pegging(x.typed("stock_positions"), x.typed("order_components"), x.typed("schedule_lines"))
+
+
+def material_requirements_plan(spark, folder):
+    """What to buy and make, how much and by when, through all levels of the product structure."""
+    x = Extracts(spark, folder)
+    return rq.material_requirements_plan(
+        x.typed("order_headers"), x.typed("order_components"), x.typed("stock_positions"), x.typed("schedule_lines"),
+        x.raw("material_master"))
+
+
+def product_structure_loops(spark, folder):
+    """Links by which materials go into each other, so that planners can correct the structure."""
+    x = Extracts(spark, folder)
+    return rq.structure_loops(x.typed("order_headers"), x.typed("order_components"))
+
+
 def availability_with_receipts(spark, folder):
     """Availability counting scheduled supplier receipts due by each need date."""
     x = Extracts(spark, folder)
