@@ -514,6 +514,19 @@ def order_tree_shortage_roots(spark, folder):
     return su.order_tree_shortage_roots(su.order_tree_roots(x.raw("order_headers")), hit)
 
 
+def customer_orders_at_risk(spark, folder):
+    """Customer order items whose production orders, sub-orders included, are late or short of components."""
+    x = Extracts(spark, folder)
+    hit = av.orders_hit_by_shortage(x.availability(), x.typed("order_components"))
+    return su.customer_orders_at_risk(x.typed("order_headers"), hit)
+
+
+def order_tree_critical_path(spark, folder):
+    """Per top production order, the chain of sub-orders whose open work sets its finish."""
+    x = Extracts(spark, folder)
+    return su.order_tree_critical_path(x.raw("order_headers"), x.raw("order_operations"))
+
+
 def multi_level_shortage_impact(spark, folder):
     """Orders affected by shortages, level by level up the product structure."""
     x = Extracts(spark, folder)
