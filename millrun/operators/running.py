@@ -8,13 +8,24 @@ A window sends all rows of a key to one task.  :func:`running_total` does just
 that and is meant for inputs with a bounded number of rows per key, such as
 demand already summed per need date.  :func:`stepped_total` is for rows ordered
 by a day first: it shuffles them by key and day, so a key that holds a large
-share of all rows is spread over its days.  Where the first ordering column has
-many values per key, use :func:`millrun.operators.prefix.prefix_totals`.
+share of all rows is spread over its days, and cuts a day that is too large
+itself.  Where the first ordering column has many values per key, use
+:func:`millrun.operators.prefix.prefix_totals`.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrun.operators.graph import reliable
+from millrun.operators.joins import join_null_safe
+from millrun.operators.prefix import prefix_totals
+
+#: A step with fewer rows than this is never cut.
+SMALL_STEP = 10_000
+
 
 def _asc(cols):
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
@@ -37,17 +48,44 @@ def stepped_total(df: DataFrame, keys, order, value: str, out: str, strict: bool
 
     The first column of ``order`` cuts a key into steps.  The total of all
     earlier steps, and the facts, enter each step as one opening row, so the
-    rows themselves are shuffled once and never joined.
+    rows themselves are shuffled once and never joined.  Steps with more rows
+    than an even share of all tasks' (undated demand, a busy day) are totalled
+    in pieces instead; there are fewer of them than tasks.  The steps are
+    checkpointed, so this call runs a job.
     """
     keys, (step, *rest) = list(keys), order
     names = [c for c in facts.columns if c not in keys] if facts is not None else []
     earlier = Window.partitionBy(*keys).orderBy(*_asc([step])).rowsBetween(Window.unboundedPreceding, -1)
-    opening = df.groupBy(*keys, step).agg(F.sum(value).alias("_v")).select(
-        *keys, step, F.sum("_v").over(earlier).alias("_v"), F.lit(0).alias("_row"))
+    steps = reliable(df.groupBy(*keys, step).agg(F.sum(value).alias("_v"), F.count(F.lit(1)).alias("_n")))
+    opening = steps.select(*keys, step, F.sum("_v").over(earlier).alias("_v"), "_n")
     if facts is not None:
         opening = opening.join(facts, keys, "left")
+    found = steps.agg(F.sum("_n").alias("rows"), F.max("_n").alias("most")).first()
+    share = max(SMALL_STEP, (found.rows or 0) // int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not rest or (found.most or 0) <= share:
+        return _opened(df, opening.drop("_n"), keys, order, value, out, strict, dtype, names)
+    large = F.broadcast(opening.where(F.col("_n") > share).drop("_n"))
+    cut = _cut(join_null_safe(df, large.withColumnRenamed("_v", "_before"), [*keys, step]), keys, order, value, out, strict,
+               dtype)
+    others = df.join(large.select(*[F.col(c).alias(f"_l_{c}") for c in [*keys, step]]),
+                     reduce(and_, [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in [*keys, step]]), "left_anti")
+    return _opened(others, opening.where(F.col("_n") <= share).drop("_n"), keys, order, value, out, strict, dtype,
+                   names).unionByName(cut.select(*df.columns, out, *names))
+
+
+def _cut(rows, keys, order, value, out, strict, dtype) -> DataFrame:
+    """Totals of rows whose steps' opening totals are in ``_before``, each step cut into pieces."""
+    within = join_null_safe(rows, prefix_totals(rows, keys + order[:1], order[1:], value, "_within", strict), keys + order)
+    known = F.coalesce("_within", "_before")
+    total = F.when(known.isNotNull(), F.coalesce("_within", F.lit(0)) + F.coalesce("_before", F.lit(0)))
+    return within.select(*rows.columns, (total.cast(dtype) if dtype is not None else total).alias(out))
+
+
+def _opened(df, opening, keys, order, value, out, strict, dtype, names) -> DataFrame:
+    """Totals of the rows of each step, which starts with its opening row."""
+    step, *rest = order
     rows = df.select("*", F.col(value).alias("_v"), F.lit(1).alias("_row")).unionByName(
-        opening, allowMissingColumns=True)
+        opening.withColumn("_row", F.lit(0)), allowMissingColumns=True)
     upto = Window.partitionBy(*keys, step).orderBy("_row", *_asc(rest))
     total = F.sum("_v").over(upto)
     if strict:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrun.operators import running
 from millrun.operators.prefix import prefix_totals
 from millrun.operators.running import stepped_total
 
@@ -61,9 +62,11 @@ def test_offsets_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
+@pytest.mark.parametrize("small", [running.SMALL_STEP, 1])
 @pytest.mark.parametrize("strict", [False, True])
-def test_stepped_total_matches_window(spark, strict):
+def test_stepped_total_matches_window(spark, monkeypatch, strict, small):
     """Every row keeps its columns and gets its window total and its key's facts; NULL keys have no facts."""
+    monkeypatch.setattr(running, "SMALL_STEP", small)
     rows = [(*r, str(i % 7)) for i, r in enumerate(_rows(9))]
     df = spark.createDataFrame(rows, "k string, p string, d int, q decimal(18,1), line string")
     facts = spark.createDataFrame([("HOT", "P1", 5), ("a", "P2", 6), (None, "P1", 7)], "k string, p string, fact int")
@@ -76,6 +79,17 @@ def test_stepped_total_matches_window(spark, strict):
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_undated_rows_of_one_key_are_spread(spark):
+    rows = spark.range(200_000).selectExpr("'m' as k", "cast(null as date) as d", "id as line", "1 as q")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = stepped_total(rows, ["k"], ["d", "line"], "q", "run")
+        tasks = [r["count"] for r in got.where("run = line + 1").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks) == 200_000 and max(tasks) < 100_000
+
+
 rows_strategy = st.lists(
     st.tuples(st.sampled_from(["k1", "k2", None]), st.one_of(st.none(), st.integers(0, 6)),
               st.one_of(st.none(), st.integers(-5, 20))),
