@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrun import config
 from millrun.plans import availability as av
+from millrun.plans import capacity as cp
 from millrun.plans import checks as ck
 from millrun.plans import clean as cl
 from millrun.plans import delivery as dl
@@ -351,6 +352,12 @@ def work_center_load_vs_capacity(spark, folder):
     return pr.work_center_load_vs_capacity(x.typed("order_operations"), x.raw("work_center_capacity"))
 
 
+def finite_capacity_schedule(spark, folder):
+    """Realistic start and finish days of all open routing steps, within the hours of their work centres."""
+    x = Extracts(spark, folder)
+    return cp.finite_capacity_schedule(x.typed("order_headers"), x.raw("order_operations"), x.raw("work_center_capacity"))
+
+
 # Supply ----------------------------------------------------------------------
 
 def shipped_by_status(spark, folder):
