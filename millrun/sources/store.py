@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_VERSION = re.compile(r"^v[0-9]+$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,7 +55,11 @@ class SchemaMismatch(ValueError):
 
 
 class TableStore:
-    """Catalog namespace ``namespace`` whose tables live under ``<root>/<namespace>.db``."""
+    """Catalog namespace ``namespace`` whose tables live under ``<root>/<namespace>.db``.
+
+    Each version of a table has a numbered folder, and the catalog names the
+    one that readers get.  Earlier versions stay until they are removed.
+    """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str, fmt: str = "parquet"):
         if not _NAME.match(namespace):
@@ -64,6 +69,7 @@ class TableStore:
         self.namespace = namespace
         self.fmt = fmt
         self.location = f"{self.root}/{namespace}.db"
+        self._written: set[str] = set()
 
     def create(self) -> "TableStore":
         """Create the namespace if it does not exist."""
@@ -88,10 +94,11 @@ class TableStore:
     def write(self, df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Replace table ``name`` whole with ``df`` and return the stored table.
 
-        Every version has a folder of its own, and the table is switched to it
-        once all rows are written.  A DataFrame read earlier keeps its version,
-        and a stopped write leaves the table as it was.  Folders of earlier
-        versions stay until the owner of the root deletes them.
+        The table is switched to the new version in one step once all rows are
+        written, so its readers find one version or the other, whole.  Only a
+        table whose columns change is missing for a moment.  A DataFrame read
+        earlier keeps its version, and a stopped write leaves the table as it
+        was.
 
         With ``schema`` given, the result must have exactly those column names
         and types (nullability aside) or nothing is written.
@@ -99,12 +106,59 @@ class TableStore:
         if schema is not None:
             check_schema(df.schema, schema, name)
         self.create()
-        table, version = self.qualified(name), f"{self.path(name)}/{uuid.uuid4().hex[:12]}"
-        df.write.format(self.fmt).save(version)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, path=version, source=self.fmt)
+        folder = f"{self.path(name)}/v{max(self._folders(name), default=0) + 1}"
+        df.write.format(self.fmt).save(folder)
+        self._written.add(folder)
+        table = self.qualified(name)
+        if self.exists(name) and _columns(self.read(name).schema) == _columns(df.schema):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, path=folder, source=self.fmt)
         return self.read(name)
 
+    def _files(self, path: str):
+        """The file system that holds ``path``, and the path as it takes it."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _folders(self, name: str) -> dict[int, bool]:
+        """Number of every version's folder, and whether its rows were all written."""
+        files, path = self._files(self.path(name))
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        return {int(n[1:]): files.exists(self._files(f"{self.path(name)}/{n}/_SUCCESS")[1])
+                for n in names if _VERSION.match(n)}
+
+    def versions(self, name: str) -> list[int]:
+        """Numbers of the versions of table ``name`` that are kept, oldest first."""
+        return sorted(n for n, whole in self._folders(name).items() if whole)
+
+    def current_version(self, name: str) -> int:
+        """Number of the version that readers get."""
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()
+        return int([r.data_type for r in about if r.col_name == "Location"][-1].rstrip("/").rpartition("/v")[2])
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        if version not in self.versions(name):
+            raise KeyError(f"{name} has no version {version}")
+        return self.spark.read.format(self.fmt).load(f"{self.path(name)}/v{version}")
+
+    def restore(self, name: str, version: int) -> DataFrame:
+        """Undo later writes: the rows of ``version`` become a new version, which readers get from then on."""
+        return self.write(self.read_version(name, version), name)
+
+    def remove_versions(self, name: str, versions) -> None:
+        """Delete earlier versions that this object has written; the folders of others are for their owner to delete."""
+        for version in versions:
+            folder = f"{self.path(name)}/v{version}"
+            if version == self.current_version(name):
+                raise ValueError(f"version {version} of {name} is in use")
+            if folder not in self._written:
+                raise ValueError(f"{folder} was not written here; its owner can delete it")
+            files, path = self._files(folder)
+            files.delete(path, True)
+            self._written.discard(folder)
+
     def append(self, df: DataFrame, name: str) -> None:
         """Add rows to table ``name``, which is made if it does not exist."""
         self.create()
@@ -114,8 +168,11 @@ class TableStore:
         writer.saveAsTable(self.qualified(name))
 
 
+def _columns(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def check_schema(actual: T.StructType, expected: T.StructType, name: str = "table") -> None:
-    got = [(f.name, f.dataType.simpleString()) for f in actual.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
+    got, want = _columns(actual), _columns(expected)
     if got != want:
         raise SchemaMismatch(f"{name}: schema {got} differs from {want}")

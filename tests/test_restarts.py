@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import threading
 from decimal import Decimal
 
 import pytest
@@ -101,6 +102,49 @@ def test_a_result_survives_the_next_version_of_its_table(spark):
     assert _rows(first) == [(0,), (1,), (2,)] and store.read("t").count() == 4
 
 
+def test_readers_always_find_a_whole_version(spark):
+    """While a table is replaced again and again, every read gives all rows of one version."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="millrun-versions-"), "always_there")
+    store.write(spark.range(100).selectExpr("0 AS version"), "t")
+    seen, stop = [], threading.Event()
+
+    def read():
+        while not stop.is_set():
+            try:
+                seen.append([(r.version, r["count"]) for r in store.read("t").groupBy("version").count().collect()])
+            except Exception as e:
+                seen.append(repr(e))
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(1, 8):
+        store.write(spark.range(100).selectExpr(f"{n} AS version"), "t")
+    stop.set()
+    reader.join()
+    assert seen and all(len(s) == 1 and s[0][1] == 100 for s in seen), seen
+
+
+def test_versions_are_listed_restored_and_removed(spark):
+    root = tempfile.mkdtemp(prefix="millrun-versions-")
+    store = TableStore(spark, root, "kept_versions")
+    for n in (1, 2):
+        store.write(spark.range(n), "t")
+    with pytest.raises(Exception, match="stopped"):
+        store.write(spark.range(3).selectExpr("raise_error('stopped') AS id"), "t")
+    assert (store.versions("t"), store.current_version("t"), store.read("t").count()) == ([1, 2], 2, 2)
+    assert store.restore("t", 1).count() == 1
+    store.remove_versions("t", [1])
+    assert store.current_version("t") == store.versions("t")[-1] and store.read("t").count() == 1
+    for kept in ([store.current_version("t")], [1]):
+        with pytest.raises(ValueError):
+            store.remove_versions("t", kept)
+    with pytest.raises(ValueError, match="not written here"):
+        TableStore(spark, root, "kept_versions").remove_versions("t", [2])
+    with pytest.raises(KeyError):
+        store.restore("t", 1)
+    assert store.read_version("t", 2).count() == 2
+
+
 def test_load_raw_extracts_twice_gives_identical_tables(spark, text_extracts):
     raw = TableStore(spark, tempfile.mkdtemp(prefix="millrun-raw-"), "raw_twice")
     first = _rows(rf.load_raw_extracts(spark, text_extracts, raw))
