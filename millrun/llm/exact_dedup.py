@@ -37,7 +37,7 @@ class DigestIndex:
             raise ValueError(f"bad table name {name!r}")
         self.spark, self.name, self.buckets = spark, name, buckets
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, keep_row BIGINT, batch STRING) "
+            f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT, batch STRING) "
             f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS "
             f"LOCATION '{location}'"
         )
@@ -53,8 +53,8 @@ class DigestIndex:
         ``kept`` and ``digest``.  Of equal texts in a batch the row with the
         largest ``doc_id`` stays (null ids sort lowest; of repeated rows one
         stays); a text of an earlier batch stays with its earlier document.
-        A batch name that was added before is not appended again, so a
-        stopped call can be repeated.  Other columns are ignored.
+        A batch that was added before is not appended again and keeps the same
+        documents, so a stopped call can be repeated.  Other columns are ignored.
         """
         rows = stored(
             documents.select("doc_id", text_digest("text").alias("digest"),
@@ -68,17 +68,17 @@ class DigestIndex:
         )
         fresh = groups.join(self.table().hint("merge"), "digest", "left_anti")
         (
-            fresh.select("digest", F.col("best.doc_id").cast("bigint").alias("keep_id"),
-                         F.col("best.row").alias("keep_row"), F.lit(batch).alias("batch"))
+            fresh.select("digest", F.col("best.doc_id").cast("bigint").alias("keep_id"), F.lit(batch).alias("batch"))
             .repartition(self.buckets, "digest")
             .sortWithinPartitions("digest")
             .write.insertInto(self.name)
         )
         self.spark.catalog.refreshTable(self.name)
-        holders = groups.select("digest", "group_size").join(self.table(), "digest")
+        # Which of the rows stays is decided by this call's own row numbers: those of an earlier call may differ.
+        holders = groups.join(self.table(), "digest")
         return rows.join(holders, "digest").select(
             "doc_id", "keep_id", "group_size",
-            ((F.col("batch") == batch) & (F.col("row") == F.col("keep_row"))).alias("kept"),
+            ((F.col("batch") == batch) & (F.col("row") == F.col("best.row"))).alias("kept"),
             "digest",
         )
 

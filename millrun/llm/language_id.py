@@ -164,20 +164,24 @@ def _counter(order: int):
 def train(labelled: DataFrame, order: int = 4, per_language: int = 1000, spare: float = 2.0) -> Model | None:
     """Train on rows with ``text`` and ``lang``; None when no labelled text has a letter.
 
-    About ``per_language`` documents of each language are used, chosen by a
-    hash of the text (all where there are fewer), and as many others set the
-    rejection limits: ``spare`` times the largest deviation they show.  The
-    sample bounds what reaches the driver and the size of the model.
+    About ``per_language`` distinct texts of each language are used, chosen by
+    a hash of the text (all where there are fewer, and always one), and as many
+    others set the rejection limits: ``spare`` times the largest deviation they
+    show.  Copies count once, so they neither crowd a language out nor swell
+    the sample, which bounds what reaches the driver and the size of the model.
     """
-    rows = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    rows = labelled.select("lang", "text", draw.alias("draw")).where("lang is not null and text is not null")
+    found = rows.select("lang", "draw").distinct().groupBy("lang").agg(F.count("draw").alias("n"), F.min("draw").alias("least"))
+    sizes = {r.lang: (per_language / r.n, r.least) for r in found.collect()}
     if not sizes:
         return None
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, per_language / n)]),
-                         F.col("lang"))
+    limits = F.element_at(F.create_map(*[
+        x for lang, (share, least) in sizes.items()
+        for x in (F.lit(lang), F.struct(F.lit(share).alias("share"), F.lit(least).alias("least")))]), F.col("lang"))
+    rows = rows.withColumn("_l", limits).select("lang", "text", "draw", "_l.share", "_l.least")
     counts = (
-        rows.where(draw < share)
+        rows.where("draw < share or draw = least").select("lang", "text").distinct()
         .mapInArrow(_counter(order), "lang string, key long, n long")
         .groupBy("lang", "key").agg(F.sum("n").alias("n"))
         .toPandas()
@@ -190,7 +194,7 @@ def train(labelled: DataFrame, order: int = 4, per_language: int = 1000, spare:
         own = counts[counts["lang"] == lang].sort_values("key")
         tables.append((own["key"].to_numpy().astype(np.uint64), own["n"].to_numpy()))
     model = kneser_ney(tables, languages, order)
-    others = rows.where((draw >= F.least(share, F.lit(0.5))) & (draw < F.least(2 * share, F.lit(1.0))))
+    others = rows.where("draw >= least(share, 0.5) and draw < 2 * share").select("lang", "text").distinct()
     seen = identify(others, model, keep=("lang",)).where("lang = lang_pred").select(
         "lang", "cross_entropy", "n_letters").toPandas()
     model.limits = calibrated(seen, languages, spare)

@@ -62,6 +62,14 @@ def test_index_keeps_earlier_texts_and_takes_a_batch_once(spark):
     assert again.table().count() == 4
 
 
+def test_a_repeated_batch_keeps_the_same_documents(spark):
+    index = exact_dedup.DigestIndex(spark, work_root(spark, "repeated"), "repeated_batch", 4)
+    batch = spark.range(200).selectExpr("id as doc_id", "concat('text ', id % 50) as text")
+    kept = [{r.doc_id for r in index.add(batch.repartition(n, *by), "one").where("kept").collect()}
+            for n, by in ((1, []), (7, ["text"]), (3, ["doc_id"]))]
+    assert kept == [set(range(150, 200))] * 3
+
+
 def test_exact_copies_of_odd_rows(spark, odd):
     index = exact_dedup.DigestIndex(spark, work_root(spark, "odd"), "odd_index", 4)
     found = index.add(odd, "all")
@@ -258,6 +266,14 @@ def test_languages_of_odd_rows(spark, odd):
     assert language_id.identify(odd, None).where("accepted").isEmpty()
 
 
+def test_a_language_with_many_copies_of_one_text_is_learned(spark):
+    english = [("en", f"the weather of day {i} was fair and the wind came from the west") for i in range(500)]
+    spanish = spark.range(20_000).selectExpr("'es' as lang", "'el perro grande corre por la calle vieja' as text")
+    model = language_id.train(spanish.unionByName(spark.createDataFrame(english, "lang string, text string")), per_language=100)
+    texts = spark.createDataFrame([(1, "la calle grande"), (2, "the fair wind")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language_id.identify(texts, model).collect()} == {1: "es", 2: "en"}
+
+
 def test_text_that_fits_no_language_is_rejected(spark, small_dir):
     model = language_id.train(queries.table(spark, small_dir, "documents"))
     noise = spark.createDataFrame([(1, "xqzj wvkq zzxj kqwv " * 40)], "doc_id long, text string")
@@ -266,7 +282,7 @@ def test_text_that_fits_no_language_is_rejected(spark, small_dir):
 
 # A valid card number made up for the test, in three spellings, and numbers that are not valid.
 PRIVATE = ["4539578763621486", "4539 5787 6362 1486", "+1 (212) 555-0100", "123-45-6789", "10.20.30.40", "2024-02-29",
-           "31/12/1999", "jane.roe@mail.example.com"]
+           "31/12/1999", "jane.roe@mail.example.com", "+44 20 7946 0958", "+49 30 901820", "+551155550123"]
 PLAIN = ["4539578763621487", "300.1.1.1", "2024-02-31", "12345", "v1.2.3.4.5", "3.14159"]
 
 
@@ -286,6 +302,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymise(documents, "other").where("doc_id = 0").first().text != rows[0].text
 
 
+def test_long_texts_of_host_labels_and_an_unseen_key(spark):
+    texts = ["x@" + "a." * 500_000, "x@a." * 100_000, "1-" * 300_000, "+1 " * 300_000, "mail x@" + "a." * 90 + "com"]
+    found = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "my secret key")
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [rows[i].text == t for i, t in enumerate(texts)] == [True] * 4 + [False]
+    assert "my secret key" not in found._jdf.queryExecution().toString()
+
+
 def test_permutation_is_one_to_one(spark):
     moved = spark.range(1000).select(pseudonyms.feistel(F.col("id"), F.lit(1000), "k", "x").alias("x"))
     assert sorted(r.x for r in moved.collect()) == list(range(1000))
