@@ -6,12 +6,14 @@ Only the pairs in them are computed anew and stored under the batch id; for
 every other pair the earlier result stays the newest.  A refresh depends on
 its inputs alone, so repeating it after a stop gives the same table.
 
-Schedule merges keep the newest version per line.  All logs are compacted as
+Schedule merges keep the newest version per line, and a feed of changes says
+what each extract adds, changes and drops.  All logs are compacted as
 they grow, so neither reads nor refreshes slow down with the number of batches.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrun import config
+from millrun.functions.parsing import number
 from millrun.plans.availability import KEY, OUTPUT, availability_of_totals, daily_demand, usable_stock
-from millrun.plans.delivery import LATEST_COLUMNS, latest_versions
+from millrun.plans.delivery import LATEST_COLUMNS, LINE, latest_versions
 from millrun.sources.batchlog import BATCH, BatchLog
 
 PAIR = [T.StructField(c, T.StringType()) for c in KEY]
 STOCK = T.StructType([*PAIR, T.StructField("nr_estoque", config.TOTAL)])
 DEMAND = T.StructType([*PAIR, T.StructField("dt_necessidade", T.DateType()), T.StructField("nr_demanda", config.TOTAL)])
+LINE_STATE = T.StructType([*[T.StructField(c, T.StringType()) for c in LINE], T.StructField("digest", T.StringType()),
+                           T.StructField("saldo", config.NUMBER)])
 
 
 def _stock_totals(rows: DataFrame) -> DataFrame:
@@ -97,3 +102,53 @@ class ScheduleMerge:
 
     def current(self) -> DataFrame:
         return latest_versions(self.log.read())
+
+
+class ScheduleChanges:
+    """What each schedule extract adds, changes and drops, stored under ``root`` for later jobs.
+
+    For each line the job keeps a digest of its columns and its open balance.
+    An extract is compared with those, not with the rows of the one before it,
+    and only the lines that differ are stored again.  Extracts are taken one a
+    day, in order.  Each writes its changes first and the digests last, both
+    under its day, so a stopped call is repeated whole and a finished one adds
+    nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
+        self.changes = BatchLog(spark, f"{root.rstrip('/')}/changes")
+        self.lines = BatchLog(spark, f"{root.rstrip('/')}/lines", LINE_STATE)
+        self.compact_every = compact_every
+
+    def take(self, extract: DataFrame, day: _dt.date) -> None:
+        """Compare the raw rows of ``day``'s extract, one per line, with the extract taken before it.
+
+        ``etl_date`` does not count as a difference.  A day before the last
+        one that brought changes is ignored.
+        """
+        number_of_day, rows = day.toordinal(), self.lines.read()
+        if (rows.agg(F.max(BATCH)).first()[0] or 0) >= number_of_day:
+            return
+        known = _newest_lines(rows).where("digest is not null").select(
+            *[F.col(c).alias(f"_{c}") for c in LINE], F.col("digest").alias("_digest"), F.col("saldo").alias("_saldo"))
+        content = F.to_json(F.struct(*[c for c in extract.columns if c != "etl_date"]))
+        listed = extract.select(*LINE, F.sha2(content, 256).alias("digest"), number("nr_saldo_divisao").alias("saldo"))
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE])
+        kind = F.when(F.col("_digest").isNull(), "Nova").when(F.col("digest").isNull(), "Removida").otherwise("Alterada")
+        moved = listed.join(known, same, "full").where("digest is distinct from _digest").select(
+            F.lit(day).alias("dt_extracao"), *[F.when(F.col("digest").isNull(), F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
+                                               for c in LINE],
+            kind.alias("ds_mudanca"), F.col("_saldo").alias("nr_saldo_anterior"), F.col("saldo").alias("nr_saldo_atual"), "digest")
+        self.changes.write(moved, number_of_day)
+        written = self.changes.read().where(F.col(BATCH) == number_of_day)
+        self.lines.write(written.select(*LINE, "digest", F.col("nr_saldo_atual").alias("saldo")), number_of_day)
+        self.lines.compact(_newest_lines, self.compact_every)
+
+    def read(self) -> DataFrame:
+        """All changes of all extracts taken."""
+        return self.changes.read().drop(BATCH, "digest")
+
+
+def _newest_lines(rows: DataFrame) -> DataFrame:
+    """Each line as its newest batch left it; a dropped one has no digest."""
+    return rows.groupBy(*LINE).agg(F.max_by(F.struct("digest", "saldo"), BATCH).alias("_r")).select(*LINE, "_r.*")

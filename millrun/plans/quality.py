@@ -4,7 +4,7 @@ Block and adjustment extracts repeat an item as exact copies; every report
 here counts each item once (see :func:`millrun.operators.dedupe.one_row_per_key`).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrun import config
@@ -72,3 +72,27 @@ def outlier_adjustments(adjustments: DataFrame, threshold: float = 3.5, scale: f
         .where(F.col("nr_escore") > threshold)
         .select(*ADJUSTMENT_ITEM, *KEY, "nr_quantidade", "nr_escore")
     )
+
+
+def blocked_quantity_on_need_dates(availability: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per dated need: the quantity blocked for quality on that day, and whether its release would end the shortage.
+
+    Blocks less releases posted up to the day count, never less than 0; each
+    document item counts once.  Both sides have at most one row per material,
+    plant and day before they meet in one running total.
+    """
+    posted = (
+        one_row_per_key(blocks.where("dt_lancamento is not null and cod_material is not null"),
+                        BLOCK_ITEM, [*BLOCK_ITEM, *KEY, "dt_lancamento", "nr_quantidade"])
+        .groupBy(*KEY, F.col("dt_lancamento").alias("dt_necessidade"))
+        .agg(F.sum("nr_quantidade").cast(config.TOTAL).alias("_q"))
+    )
+    days = availability.where("dt_necessidade is not null").withColumn("_need", F.lit(True)).unionByName(
+        posted, allowMissingColumns=True)
+    upto = F.sum("_q").over(Window.partitionBy(*KEY).orderBy("dt_necessidade"))
+    held = F.greatest(F.coalesce(upto, F.lit(0)), F.lit(0)).cast(config.TOTAL)
+    solved = ((F.col("ds_disponibilidade") == config.NOT_COVERED) & (F.col("nr_bloqueado") > 0)
+              & (F.coalesce("nr_estoque", F.lit(0)) + F.col("nr_bloqueado") >= F.col("nr_demanda_acumulada")))
+    return days.withColumn("nr_bloqueado", held).where("_need").select(
+        *KEY, "dt_necessidade", "ds_disponibilidade", "nr_bloqueado",
+        F.coalesce(solved, F.lit(False)).alias("bool_resolve_com_liberacao"))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB, over raw extracts) for stock, quality and adjustment reports."""
 
+from millrun.plans.availability_sql import MATERIAL_AVAILABILITY
 from millrun.plans.typed_sql import typed_sql
 
 _S = f"({typed_sql('stock_positions')})"
@@ -59,3 +60,13 @@ SELECT dv.cod_documento_material, dv.cod_item_documento_material, dv.cod_ano_doc
   dv.cod_centro, dv.nr_quantidade, CAST(dv.dev2 AS DOUBLE) * 2.0 / (1.4826 * CAST(d.d4 AS DOUBLE)) AS nr_escore
 FROM dv JOIN d USING (cod_material, cod_centro)
 WHERE d.d4 > 0 AND CAST(dv.dev2 AS DOUBLE) * 2.0 / (1.4826 * CAST(d.d4 AS DOUBLE)) > 3.5"""
+
+BLOCKED_QUANTITY_ON_NEED_DATES = f"""WITH i AS (SELECT DISTINCT ON (cod_documento_material, cod_item_documento_material) * FROM {_B} b
+    WHERE dt_lancamento IS NOT NULL),
+a AS (SELECT m.*, CAST(GREATEST(COALESCE((SELECT SUM(nr_quantidade) FROM i WHERE i.cod_material = m.cod_material
+      AND i.cod_centro = m.cod_centro AND i.dt_lancamento <= m.dt_necessidade), 0), 0) AS DECIMAL(38,3)) AS q
+  FROM ({MATERIAL_AVAILABILITY}) m WHERE dt_necessidade IS NOT NULL)
+SELECT cod_material, cod_centro, dt_necessidade, ds_disponibilidade, q AS nr_bloqueado,
+  COALESCE(ds_disponibilidade = 'NOK' AND q > 0 AND COALESCE(nr_estoque, 0) + q >= nr_demanda_acumulada, false)
+    AS bool_resolve_com_liberacao
+FROM a"""

@@ -460,6 +460,12 @@ def open_quality_blocks(spark, folder):
     return qu.open_quality_blocks(Extracts(spark, folder).typed("quality_blocks"))
 
 
+def blocked_quantity_on_need_dates(spark, folder):
+    """Quantity blocked for quality on each day a material is needed, and the shortages a release would end."""
+    x = Extracts(spark, folder)
+    return qu.blocked_quantity_on_need_dates(x.availability(), x.typed("quality_blocks"))
+
+
 def quality_blocks_by_user(spark, folder):
     """Blocks, releases and net blocked quantity per user."""
     return qu.quality_blocks_by_user(Extracts(spark, folder).typed("quality_blocks"))

@@ -186,7 +186,7 @@ class ScheduleUpsertStream(StreamJob):
     def __init__(self, spark, state_dir, as_of=config.AS_OF):
         super().__init__(spark, state_dir)
         self.as_of = as_of
-        self.schedule = ScheduleMerge(spark, self.state_dir, self.compact_every)
+        self.schedule = ScheduleMerge(spark, self.state_dir)
 
     def process(self, batch, batch_id):
         self.schedule.merge(cl.clean_schedule_lines(batch, self.as_of), batch_id)

@@ -15,7 +15,7 @@ from millrun.plans import clean as cl
 from millrun.plans import refresh as rf
 from millrun.plans.availability import material_availability
 from millrun.plans.checks import MissingColumns
-from millrun.plans.incremental import IncrementalAvailability, ScheduleMerge
+from millrun.plans.incremental import IncrementalAvailability, ScheduleChanges, ScheduleMerge
 from millrun.plans.delivery import LATEST_COLUMNS, latest_versions
 from millrun.sources import specs
 from millrun.sources.batchlog import BATCH, BatchLog
@@ -220,6 +220,34 @@ def test_schedule_merge_never_lets_an_older_version_win(spark):
     assert _rows(merge.current()) == _rows(latest_versions(b1.unionByName(b2).unionByName(b3)))
 
 
+def test_schedule_changes_survive_a_stop_and_a_repeat(spark, monkeypatch):
+    """Made-up extracts of three days: a line is added, changed, dropped and comes back; nothing is noted twice."""
+    def extract(*lines):
+        return spark.createDataFrame([(d, "10", None, bal, text, "x") for d, bal, text in lines], (
+            "cod_documento_compras string, cod_item_documento_compras string, cod_divisao_remessa string, "
+            "nr_saldo_divisao string, cod_material string, etl_date string"))
+
+    days = [(dt.date(2024, 8, 1), extract(("A", "5", "m"), ("B", "1,5", None))),
+            (dt.date(2024, 8, 2), extract(("A", "5", "m"), ("B", "1,5", ""), ("C", "7", "m"))),
+            (dt.date(2024, 8, 3), extract(("B", "2", ""))),
+            (dt.date(2024, 8, 5), extract(("A", "5", "m"), ("B", "2", "")))]
+    job = ScheduleChanges(spark, tempfile.mkdtemp(prefix="millrun-changes-"), compact_every=2)
+    for day, rows in days:
+        with monkeypatch.context() as m:
+            m.setattr(job.lines, "write", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+            with pytest.raises(RuntimeError):
+                job.take(rows, day)
+        job.take(rows, day)
+        job.take(rows, day)
+    job.take(days[1][1], days[1][0])  # an older extract again
+    got = sorted((r.dt_extracao.day, r.cod_documento_compras, r.ds_mudanca, r.nr_saldo_anterior, r.nr_saldo_atual)
+                 for r in job.read().collect())
+    d = Decimal
+    assert got == [(1, "A", "Nova", None, d(5)), (1, "B", "Nova", None, d("1.5")), (2, "B", "Alterada", d("1.5"), d("1.5")),
+                   (2, "C", "Nova", None, d(7)), (3, "A", "Removida", d(5), None), (3, "B", "Alterada", d("1.5"), d(2)),
+                   (3, "C", "Removida", d(7), None), (5, "A", "Nova", None, d(5))]
+
+
 def _adjustment(item, label, posted, entered, qty):
     # Made-up adjustment postings for the test.
     values = dict.fromkeys(_streamed("stock_adjustments"))
