@@ -5,13 +5,12 @@ as boilerplate; the prices are the capacities from the source and to the sink.
 Edges between neighbouring blocks, stronger the closer they stand in the
 document tree, make it costly to tear apart what belongs together.  The maximum
 flow finds the cheapest labelling: blocks still reachable from the source are
-the main text.
+the main text.  As blocks form a row, two passes over it find that flow.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +21,10 @@ from millrun.llm.markup import Block, blocks
 
 OUTSIDE = {"nav", "footer", "aside", "form", "menu", "select", "dialog", "button", "fieldset", "head"}
 INSIDE = {"article", "main"}
+#: What class names say of these is true of the page ("has-comments", "no-sidebar"), not of what they hold.
+WHOLE = {"html", "body", *INSIDE}
+#: Class names that tell a state or a topic, not a role.
+STATE = re.compile(r"(?:^|(?<=\s))(?:has|is|no|with|without|tag|category|topic|js|hide|show)-\S+")
 LABELLED_OUTSIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|consent"
     r"|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?"
@@ -33,6 +36,7 @@ LABELLED_INSIDE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|st
 def weighed(context: tuple[float, float], tag: str, labels: str) -> tuple[float, float]:
     """Evidence for content and for boilerplate from the elements around a block; inner ones outweigh outer ones."""
     content, noise = context
+    labels = "" if tag in WHOLE else STATE.sub("", labels)
     if tag in OUTSIDE or labels and LABELLED_OUTSIDE.search(labels) or tag == "header" and not content:
         return 0.0, min(noise, 32.0) + 8.0
     if tag in INSIDE:
@@ -45,7 +49,7 @@ def prices(block: Block) -> tuple[float, float]:
     content, noise = block.context
     words = block.text.count(" ") + 1
     return (content + min(words, 40) / 10 + (block.text[-1] in ".!?:;\"'”»…"),
-            noise + 1.5 + 4.0 * min(1.0, block.linked / len(block.text)))
+            noise + 0.2 + 5.3 * min(1.0, block.linked / len(block.text)))
 
 
 def nearness(one: Block, two: Block) -> float:
@@ -56,46 +60,19 @@ def nearness(one: Block, two: Block) -> float:
 def source_side(costs: list[tuple[float, float]], edges: list[float]) -> list[bool]:
     """Minimum cut of a row of nodes: which stay with the source.
 
-    What flows straight through a node cancels first.  Surplus then goes along
-    shortest augmenting paths to nodes with room to the sink.
+    What a node gets from the source and cannot pass to the sink flows on to
+    the next one, as far as the edge carries it; a lack is passed on alike.
+    Seen from the end of the row, a node stays with the source if it has more
+    than what its neighbour's side can take from it.
     """
-    n = len(costs)
-    surplus = [a - b for a, b in costs]
-    right, left = edges[:], edges[:]  # residual capacity from k to k + 1, and back
-    for k in range(n):
-        while surplus[k] > 1e-9:
-            came, queue, goal = {k: k}, deque([k]), None
-            while queue and goal is None:
-                u = queue.popleft()
-                for v, room in ((u + 1, right[u] if u + 1 < n else 0), (u - 1, left[u - 1] if u else 0)):
-                    if room > 1e-9 and v not in came:
-                        came[v] = u
-                        if surplus[v] < -1e-9:
-                            goal = v
-                            break
-                        queue.append(v)
-            if goal is None:
-                break
-            path = [goal]
-            while path[-1] != k:
-                path.append(came[path[-1]])
-            steps = list(zip(path[1:], path))
-            flow = min(surplus[k], -surplus[goal], *(right[u] if v > u else left[v] for u, v in steps))
-            surplus[k] -= flow
-            surplus[goal] += flow
-            for u, v in steps:
-                if v > u:
-                    right[u], left[u] = right[u] - flow, left[u] + flow
-                else:
-                    left[v], right[v] = left[v] - flow, right[v] + flow
-    kept = [s > 1e-9 for s in surplus]
-    queue = deque(k for k in range(n) if kept[k])
-    while queue:
-        u = queue.popleft()
-        for v, room in ((u + 1, right[u] if u + 1 < n else 0), (u - 1, left[u - 1] if u else 0)):
-            if room > 1e-9 and not kept[v]:
-                kept[v] = True
-                queue.append(v)
+    left, carried = [], 0.0
+    for (gain, loss), edge in zip(costs, [*edges, 0.0]):
+        left.append(gain - loss + carried)
+        carried = max(-edge, min(edge, left[-1]))
+    kept = [False] * len(costs)
+    for k in range(len(costs) - 1, -1, -1):
+        edge = edges[k] if k < len(edges) else 0.0
+        kept[k] = left[k] > (-edge if k < len(edges) and kept[k + 1] else edge) + 1e-9
     return kept
 
 

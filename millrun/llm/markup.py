@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+#: A form that holds one of these is wrapped around the page, as some web frameworks do.
+LANDMARKS = re.compile(r"<(?:article|main|nav|header|footer|h1)\b", re.I)
+QUOTE = re.compile("[\"'>]")
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# What these hold is not text; without an end tag, a script or style goes on to the end and the others are ignored.
 HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK = {
@@ -20,8 +25,6 @@ BLOCK = {
 # An element that starts ends these open ones of its own kind, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-
-
 HEADINGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 
 
@@ -40,6 +43,44 @@ class Block:
     shared: int
 
 
+class _Page:
+    """Places in a page, each found in time that adds up to a few passes over it."""
+
+    def __init__(self, text: str):
+        self.text, self.quoted, self.ended = text, True, {}
+        self.landmarks = self.forms = None
+
+    def tag_end(self, at: int) -> int:
+        """Place of the ``>`` that ends the tag with attributes at ``at``, or -1.
+
+        One inside quotes does not count, unless quotes do not match up; from
+        then on they are ordinary characters.
+        """
+        start = at
+        while self.quoted:
+            found = QUOTE.search(self.text, at)
+            if found and found[0] == ">":
+                return found.start()
+            at = self.text.find(found[0], found.end()) + 1 if found else 0
+            self.quoted = at > 0
+        return self.text.find(">", start)
+
+    def after(self, tag: str, at: int) -> int | None:
+        """Where the element's next end tag ends, if there is one."""
+        if self.ended.get(tag, True):
+            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(self.text, at)
+            self.ended[tag] = bool(end)
+            return end.end() if end else None
+        return None
+
+    def wraps(self, at: int) -> bool:
+        """Whether the form that starts at ``at`` holds more than a form."""
+        if self.forms is None:
+            self.forms = [m.start() for m in re.finditer("</form", self.text, re.I)] + [len(self.text)]
+            self.landmarks = [m.start() for m in LANDMARKS.finditer(self.text)] + [len(self.text)]
+        return self.landmarks[bisect(self.landmarks, at)] < self.forms[bisect(self.forms, at)] if at < len(self.text) else False
+
+
 def blocks(page: str, fold=lambda context, tag, labels: None, start=None) -> list[Block]:
     """Non-empty text blocks in page order, character references decoded and white space runs made one space.
 
@@ -51,6 +92,7 @@ def blocks(page: str, fold=lambda context, tag, labels: None, start=None) -> lis
     open_: Counter = Counter()
     parts: list[str] = []
     linked, link, low, at = 0, False, 1, 0
+    places = _Page(page)
 
     def close():
         nonlocal linked, low
@@ -83,11 +125,16 @@ def blocks(page: str, fold=lambda context, tag, labels: None, start=None) -> lis
         if not token:
             break
         at = token.end()
-        tag = (token[2] or "").lower()
+        tag, attributes = (token[2] or "").lower(), ""
+        if tag:
+            end = places.tag_end(at)
+            if end < 0:  # no tag ends any more
+                parts.append(page[token.start():])
+                break
+            attributes, at = page[at:end], end + 1
         if tag in HIDDEN:
-            if not token[1] and not token[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not token[1] and not attributes.endswith("/"):
+                at = places.after(tag, at) or (len(page) if tag in ("script", "style") else at)
         elif tag == "a":
             link = not token[1]
         elif tag == "br":
@@ -102,8 +149,9 @@ def blocks(page: str, fold=lambda context, tag, labels: None, start=None) -> lis
             if tag in ENDS:
                 leave(ENDS[tag], {"ul", "ol", "dl", "table", "select", "menu"})
             if tag not in VOID:
-                labels = " ".join(x.strip("\"'") for x in LABELS.findall(token[3])).lower()
-                stack.append((tag, fold(stack[-1][1], tag, labels)))
+                labels = " ".join(x.strip("\"'") for x in LABELS.findall(attributes)).lower()
+                role = "div" if tag == "form" and places.wraps(at) else tag
+                stack.append((tag, fold(stack[-1][1], role, labels)))
                 open_[tag] += 1
     close()
     return found

@@ -3,6 +3,7 @@
 import gzip
 import random
 import re
+import time
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -23,6 +24,34 @@ def test_main_text_of_a_page():
         "Café & more", "The first paragraph goes on here.", "Yes.", "The last paragraph ends it all <here>."]
 
 
+TEN = [f"Sentence number {i} of the article tells what happened that day in the town." for i in range(5)] + [
+    "Fresh bread", "Two eggs", "A cup of milk", "Some salt", "Sugar"]
+ARTICLE = "".join(f"<p>{t}</p>" for t in TEN[:5]) + "<ul>" + "".join(f"<li>{t}</li>" for t in TEN[5:]) + "</ul>"
+AROUND = ("<header><a href=/>Home</a></header><nav><ul><li><a href=/a>News of the day</a></li></ul></nav>{}"
+          "<div class='comments-area'><p>A reader writes a long comment about the article, as readers do.</p></div>"
+          "<form><label>Your mail</label><p>Leave your address and get all the news every single morning.</p></form>"
+          "<footer>All rights reserved by the owner of this site.</footer>")
+
+
+def test_articles_survive_class_names_forms_and_broken_elements():
+    for inside in ("<article class='post has-comments'>{}</article>", "<article class='tag-search no-sidebar'>{}</article>",
+                   "<div>{}</div>", "<main><div class='is-search'>{}</div></main>", "<div><svg><path d=''>{}</div>",
+                   '<div title="5" tall">{}</div>'):
+        page = AROUND.format(inside.format(ARTICLE))
+        for body in ("<body>{}", "<body class='single no-sidebar search-page'>{}", "<form id='aspnetForm' class=x>{}</form>"):
+            if "form" in body:  # a form cannot hold another one
+                page = page.replace("<form>", "<fieldset>").replace("</form>", "</fieldset>")
+            assert main_text.main_blocks(body.format(page)) == TEN, (inside, body)
+
+
+def test_time_grows_with_the_page_only():
+    for part in ("<p>A short paragraph of the page.</p>", "<div><a href='x>link</a>", "<svg><p>x", "<form><h1>a", "<p>a</p><nav>b</nav>",
+                 '<p title="a>b'):
+        start = time.monotonic()
+        main_text.main_blocks(part * 50_000)
+        assert time.monotonic() - start < 20, part
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(200):
