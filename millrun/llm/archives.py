@@ -9,7 +9,6 @@ digest are carried over, and every derived block has a digest of its own.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import re
 import uuid
@@ -62,14 +61,59 @@ def built(fields: list[tuple[str, str]], block: bytes) -> bytes:
     return VERSION + b"\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+#: The size line before each chunk.
+CHUNK = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The content of a chunked body, up to where it is cut off; a body stored without chunks stays as it is."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length
+        if not length:
+            break
+    return b"".join(parts) if parts else body
+
+
+def _inflated(body: bytes, kind: str) -> bytes | None:
+    """A compressed body, up to where it is cut off or damaged; None if nothing of it can be read.
+
+    Servers mean either of two formats by ``deflate``.
+    """
+    for bits in (47,) if "gzip" in kind else (15, -15):
+        reader, found = zlib.decompressobj(bits), []
+        try:
+            for at in range(0, len(body), 1 << 16):
+                found.append(reader.decompress(body[at:at + (1 << 16)]))
+        except zlib.error:
+            pass
+        if any(found):
+            return b"".join(found)
+    return None
+
+
+def payload(http: dict[str, str], body: bytes) -> bytes:
+    """A response's content without its transfer and content encodings; empty if one is not known.
+
+    Archives may keep the headers of encodings that they have removed.
+    """
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    for kind in reversed(http.get("content-encoding", "").lower().replace(",", " ").split()):
+        if kind in ("gzip", "x-gzip", "deflate"):
+            found = _inflated(body, kind)
+            body = found if found is not None else b"" if body[:2] == b"\x1f\x8b" else body
+        elif kind != "identity" and not body[:256].lstrip()[:1] == b"<":
+            return b""
+    return body
+
+
 def payload_text(http: dict[str, str], body: bytes) -> str:
     """The text of a response body: HTML as its text blocks, other text as it is, everything else as nothing."""
     kind = http.get("content-type", "text/html")
-    if "gzip" in http.get("content-encoding", ""):
-        try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):
-            return ""
+    body = payload(http, body)
     named = CHARSET.search(kind.encode()) or CHARSET.search(body[:1024])
     try:
         text = body.decode(named[1].decode() if named else "utf-8", "replace")

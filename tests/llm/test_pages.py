@@ -4,6 +4,7 @@ import gzip
 import random
 import re
 import time
+import zlib
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -151,3 +152,22 @@ def test_records_of_both_versions_and_with_version_lines_inside(spark, tmp_path)
             spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
         assert sorted(r.rstrip() for r in read if b"damaged" in r) == [damaged.rstrip()] * 2
         assert sorted(r for r in read if b"damaged" not in r) == sorted([r for r in records if r != damaged] * 2)
+
+
+def test_encoded_bodies_give_the_same_text():
+    page = b"<html><body><p>" + "Café in the old town. ".encode() * 5_000 + b"</p></body>"
+    text = archives.payload_text({}, page)
+    raw = zlib.compressobj(9, zlib.DEFLATED, -15)
+
+    def chunked(body):
+        cut = [body[i:i + 7_000] for i in range(0, len(body), 7_000)]
+        return b"".join(b"%x;name=x\r\n%s\r\n" % (len(c), c) for c in cut) + b"0\r\n\r\n"
+
+    for encoding, body in (("gzip", gzip.compress(page)), ("deflate", zlib.compress(page)), ("", page), ("gzip", page),
+                           ("deflate", raw.compress(page) + raw.flush()), ("deflate, gzip", gzip.compress(zlib.compress(page)))):
+        headers = {"content-encoding": encoding}
+        assert archives.payload_text(headers, body) == text
+        assert archives.payload_text(headers | {"transfer-encoding": "chunked"}, chunked(body)) == text
+        assert archives.payload_text(headers | {"transfer-encoding": "chunked"}, body) == text
+    assert text.startswith(archives.payload_text({"content-encoding": "gzip"}, gzip.compress(page)[:100])[:20])
+    assert archives.payload_text({"content-encoding": "br"}, b"\x1b\x05\x00") == ""
