@@ -73,14 +73,17 @@ def levels(edges: DataFrame) -> DataFrame:
     """Length of the longest path to each node that has a parent, as (``node``, ``level``). ``edges`` has no loops.
 
     Edges from nodes without parents are taken away round by round; a node's
-    level is the number of rounds in which it still has a parent.
+    level is the number of rounds in which it still has a parent.  Nodes
+    without children, often nearly all, take no part in that: they lie one
+    level below their lowest parent.
     """
-    left = reliable(edges.select("parent", "child").distinct())
-    rounds = []
+    edges = edges.select("parent", "child")
+    left = reliable(edges.join(edges.select(F.col("parent").alias("child")).distinct(), "child", "left_semi").distinct())
+    rounds = [left.select(F.col("child").alias("node")).where("false")]
     while not left.isEmpty():
         children = left.select(F.col("child").alias("node")).distinct()
         rounds.append(children)
         left = reliable(left.join(children.withColumnRenamed("node", "parent"), "parent", "left_semi"))
-    if not rounds:
-        return edges.select(F.col("child").alias("node"), F.lit(0).cast("long").alias("level")).where("false")
-    return reliable(reduce(DataFrame.unionByName, rounds).groupBy("node").agg(F.count(F.lit(1)).alias("level")))
+    inner = reduce(DataFrame.unionByName, rounds).groupBy(F.col("node").alias("parent")).agg(F.count(F.lit(1)).alias("level"))
+    return reliable(edges.join(inner, "parent", "left").groupBy(F.col("child").alias("node")).agg(
+        (F.coalesce(F.max("level"), F.lit(0)) + 1).alias("level")))

@@ -25,6 +25,7 @@ from millrun.operators.dedupe import one_row_per_key
 from millrun.operators.graph import levels, loops, reliable
 from millrun.plans.availability import KEY, usable_stock
 from millrun.plans.delivery import latest_schedule_lines
+from millrun.sources.store import stored
 
 #: Types of material that a plant makes itself.
 MADE_TYPES = ("FERT", "HALB")
@@ -60,8 +61,10 @@ def product_structure(headers: DataFrame, components: DataFrame) -> DataFrame:
 
 def without_loops(structure: DataFrame) -> DataFrame:
     """``structure`` with ``loop`` (of both ends, if any) and ``followed``, whether the link is used for planning."""
-    looped = loops(structure)
-    inner = structure.join(looped.select(F.col("node").alias("parent"), "loop"), "parent").join(
+    made = structure.select(F.col("parent").alias("child")).distinct()  # what has no components is on no loop
+    between = reliable(structure.select("parent", "child").join(made, "child", "left_semi"))
+    looped = loops(between)
+    inner = between.join(looped.select(F.col("node").alias("parent"), "loop"), "parent").join(
         looped.select(F.col("node").alias("child"), "loop"), ["child", "loop"])
     rank = inner.select(F.explode(F.array(
         F.struct(F.col("parent").alias("node"), F.lit(1).alias("n")),
@@ -71,13 +74,13 @@ def without_loops(structure: DataFrame) -> DataFrame:
                     for end in ("parent", "child"))
     judged = inner.join(above, "parent").join(below, "child").select(
         "parent", "child", "loop", (F.col("_parent") > F.col("_child")).alias("followed"))
-    return reliable(structure.join(judged, ["parent", "child"], "left").withColumn(
-        "followed", F.coalesce("followed", F.lit(True))))
+    return stored(structure.join(stored(judged, "loops"), ["parent", "child"], "left").withColumn(
+        "followed", F.coalesce("followed", F.lit(True))), "structure")
 
 
 def structure_loops(headers: DataFrame, components: DataFrame) -> DataFrame:
     """Links of the product structure that close a loop, so that planners can correct them."""
-    found = without_loops(reliable(product_structure(headers, components))).where("not followed")
+    found = without_loops(stored(product_structure(headers, components), "structure")).where("not followed")
     return found.select(
         F.col("parent.cod_centro").alias("cod_centro"), F.col("parent.cod_material").alias("cod_material"),
         F.col("child.cod_material").alias("cod_componente"), F.col("loop.cod_material").alias("cod_ciclo"), "nr_por_unidade")
@@ -126,23 +129,40 @@ def plan_levels(balance: DataFrame, links: DataFrame, lead: DataFrame, as_of: _d
     starts, but not before ``as_of``; quantities are rounded up to three places.
     """
     depth = levels(links)
-    needs = reliable(balance.join(depth, "node", "left").fillna(0, "level"))
-    links = reliable(links.join(depth.withColumnRenamed("node", "child"), "child"))
-    last = depth.agg(F.max("level")).first()[0] or 0
+    made = stored(
+        links.select(F.col("parent").alias("node")).distinct().join(depth, "node", "left").join(lead, "node", "left")
+        .select("node", F.coalesce("level", F.lit(0)).alias("level"), F.coalesce("lead", F.lit(0)).alias("lead")), "made")
+    between = stored(links.join(made.select(F.col("node").alias("child"), "level"), "child").join(
+        made.select(F.col("node").alias("parent"), F.col("level").alias("_above")), "parent"), "between")
+
+    def parts(orders, links, *names):
+        """What the components of ``orders`` add to the needs."""
+        used = F.ceil(F.col("planned").cast("double") * F.col("nr_por_unidade") * 1000) / 1000
+        return orders.select("node", "planned", "start").join(links.withColumnRenamed("parent", "node"), "node").select(
+            F.col("child").alias("node"), F.greatest("start", F.lit(as_of)).alias("day"),
+            (-used).cast(config.TOTAL).alias("q"), *names)
+
+    def planned(needs, about):
+        return planned_orders(needs).join(about, "node", "left").select(
+            "node", "day", "planned", F.date_sub("day", F.coalesce("lead", F.lit(0))).alias("start"),
+            F.coalesce("level", F.lit(0)).cast("int").alias("level"))
+
+    needs = reliable(balance.join(made.select("node", "level"), "node"))
+    last = made.agg(F.max("level")).first()[0] or 0
     done = []
     for level in range(last + 1):
-        orders = reliable(planned_orders(needs.where(F.col("level") == level)).join(lead, "node", "left").select(
-            "node", "day", "planned", F.date_sub("day", F.coalesce("lead", F.lit(0))).alias("start"),
-            F.lit(level).alias("level")))
+        here = F.col("level") == level
+        orders = reliable(planned(needs.where(here), made.where(here)))
         done.append(orders)
         if level < last:
-            used = F.ceil(F.col("planned").cast("double") * F.col("nr_por_unidade") * 1000) / 1000
-            parts = orders.drop("level").join(links.withColumnRenamed("parent", "node"), "node").select(
-                F.col("child").alias("node"), F.greatest("start", F.lit(as_of)).alias("day"),
-                (-used).cast(config.TOTAL).alias("q"), "level")
-            needs = reliable(needs.where(F.col("level") > level).unionByName(parts).groupBy("node", "day", "level").agg(
+            needs = reliable(needs.where(F.col("level") > level).unionByName(
+                parts(orders, between.where(F.col("_above") == level), "level")).groupBy("node", "day", "level").agg(
                 F.sum("q").cast(config.TOTAL).alias("q")))
-    return reduce(DataFrame.unionByName, done)
+    orders = stored(reduce(DataFrame.unionByName, done), "orders")
+    # Most materials have no components: they are planned together, once all that they go into is.
+    bought = links.join(made.select(F.col("node").alias("child")), "child", "left_anti")
+    needs = balance.join(made, "node", "left_anti").select("node", "day", "q").unionByName(parts(orders, bought))
+    return orders.unionByName(planned(needs, lead.join(depth, "node", "full")))
 
 
 def material_requirements_plan(headers: DataFrame, components: DataFrame, stock: DataFrame, schedule: DataFrame,
@@ -159,18 +179,18 @@ def material_requirements_plan(headers: DataFrame, components: DataFrame, stock:
     structure.
     """
     node = F.struct("cod_centro", "cod_material").alias("node")
-    structure = without_loops(reliable(product_structure(headers, components)))
+    structure = without_loops(stored(product_structure(headers, components), "structure"))
     types = materials.select("cod_material", "cod_tipo_material").dropDuplicates(["cod_material"])
 
     def days(rows, start, end):
         taken = F.greatest(F.datediff(end, start), F.lit(0))
         return rows.groupBy(node).agg(F.ceil(F.avg(taken)).cast("int").alias("d"))
 
-    balance = _balance(headers, components, stock, schedule, as_of)
+    balance = stored(_balance(headers, components, stock, schedule, as_of), "balance")
     made = days(one_row_per_key(headers, ["cod_ordem"]), "dt_data_inicio_programado_ordem", "dt_data_fim_programado_ordem")
     bought = days(schedule, "dt_data_pedido", "dt_data_remessa")
     nodes = balance.select("node").unionByName(structure.select(F.col("child").alias("node"))).distinct()
-    about = reliable(
+    about = stored(
         nodes.join(made.withColumnRenamed("d", "_made"), "node", "left")
         .join(bought.withColumnRenamed("d", "_bought"), "node", "left")
         .join(structure.select(F.col("parent").alias("node"), F.lit(True).alias("_parts")).distinct(), "node", "left")
@@ -180,7 +200,7 @@ def material_requirements_plan(headers: DataFrame, components: DataFrame, stock:
         .withColumn("_own", F.coalesce("_parts", F.col("cod_tipo_material").isin(*MADE_TYPES), F.lit(False)))
         .select("node", "cod_tipo_material", F.coalesce("bool_ciclo", F.lit(False)).alias("bool_ciclo"),
                 F.when(F.col("_own"), MADE).otherwise(BOUGHT).alias("ds_tipo_ordem"),
-                F.coalesce(F.when(F.col("_own"), F.col("_made")).otherwise(F.col("_bought")), F.lit(default_days)).alias("lead")))
+                F.coalesce(F.when(F.col("_own"), F.col("_made")).otherwise(F.col("_bought")), F.lit(default_days)).alias("lead")), "materials")
     orders = plan_levels(balance, structure.where("followed").select("parent", "child", "nr_por_unidade"),
                          about.select("node", "lead"), as_of)
     return orders.join(about, "node").select(

@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from millrun import config, queries
+from millrun.operators import graph
 from millrun.operators.prefix import PIECE, next_known
 from millrun.plans import pegging, requirements
 
@@ -88,6 +89,26 @@ def test_plan_equals_a_plain_version_and_leaves_no_day_short(spark):
     assert all(r.start == r.day - dt.timedelta(lead[r.node]) for r in orders)
 
 
+def test_levels_do_not_carry_materials_without_components(spark, monkeypatch):
+    kept = []
+
+    def counted(df, checkpoint=graph.reliable):
+        df = checkpoint(df)
+        kept.append(df.count())
+        return df
+
+    for module in (graph, requirements):
+        monkeypatch.setattr(module, "reliable", counted)
+    links = [(f"{i}", f"{i + 1}", 1.0) for i in range(5)] + [(f"{i}", f"{i}-{j}", 2.0) for i in range(6) for j in range(100)]
+    orders = requirements.plan_levels(
+        spark.createDataFrame([("0", DAY, -3)], "node string, day date, q int").withColumn("q", F.col("q").cast(config.TOTAL)),
+        spark.createDataFrame(links, "parent string, child string, nr_por_unidade double"),
+        spark.createDataFrame([("0", 0)], "node string, lead int"), DAY).collect()
+    assert {r.node: (r.level, float(r.planned)) for r in orders} == {"0": (0, 3.0)} | {
+        child: (int(parent) + 1, 3 * per) for parent, child, per in links}
+    assert sum(kept) < 2 * len(links)
+
+
 def test_plan_of_the_sample(spark, tiny_dir):
     plan = queries.material_requirements_plan(spark, tiny_dir)
     rows = plan.collect()
