@@ -81,6 +81,15 @@ class IncrementalAvailability:
         return _newest(self.results.read())
 
 
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    """The newest version per line of merged batches.
+
+    Each batch holds a line once, so combining rows before the shuffle would
+    sort them all for nothing.
+    """
+    return latest_versions(rows.repartition(*LINE))
+
+
 class ScheduleMerge:
     """Current schedule table merged from successive extracts by line key.
 
@@ -98,7 +107,7 @@ class ScheduleMerge:
 
     def merge(self, typed_schedule: DataFrame, batch_id: int) -> None:
         self.log.write(latest_versions(typed_schedule.select(*LATEST_COLUMNS)), batch_id)
-        self.log.compact(latest_versions, self.compact_every)
+        self.log.compact(_newest_versions, self.compact_every)
 
     def current(self) -> DataFrame:
         return latest_versions(self.log.read())

@@ -15,7 +15,7 @@ from millrun.plans import clean as cl
 from millrun.plans import refresh as rf
 from millrun.plans.availability import material_availability
 from millrun.plans.checks import MissingColumns
-from millrun.plans.incremental import IncrementalAvailability, ScheduleChanges, ScheduleMerge
+from millrun.plans.incremental import IncrementalAvailability, ScheduleChanges, ScheduleMerge, _newest_versions
 from millrun.plans.delivery import LATEST_COLUMNS, latest_versions
 from millrun.sources import specs
 from millrun.sources.batchlog import BATCH, BatchLog
@@ -200,6 +200,16 @@ SCHEDULE_SCHEMA = (
 )
 
 
+def test_merged_schedule_batches_are_sorted_once(spark, capsys):
+    rows = spark.range(6).select(*[
+        F.timestamp_seconds("id").alias(c) if c == "etl_date" else (F.col("id") % 3).cast("string").alias(c)
+        for c in LATEST_COLUMNS])
+    newest = _newest_versions(rows)
+    newest.explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1
+    assert sorted(map(tuple, newest.collect())) == sorted(map(tuple, rows.where("id > 2").collect()))
+
+
 def test_schedule_merge_never_lets_an_older_version_win(spark):
     old, new = dt.datetime(2024, 8, 1, 6), dt.datetime(2024, 8, 8, 6)
     b1 = spark.createDataFrame([_schedule_row("D1", "1", old, 50), _schedule_row("D1", "2", old, 20)],
