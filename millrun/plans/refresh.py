@@ -2,7 +2,8 @@
 
 Layers are catalog namespaces managed by :class:`~millrun.sources.store.TableStore`.
 Every write replaces a table whole, so a job re-run over the same input
-gives identical tables and no table ever mixes rows of two runs.
+gives identical tables and no table ever mixes rows of two runs.  Tables of a
+layer that do not read each other are written side by side.
 :func:`refresh_all_layers` records each finished step in a run log; started
 again with the same run id after a stop, it skips the finished steps and
 redoes the rest.
@@ -28,7 +29,7 @@ from millrun.plans import shortages as sh
 from millrun.plans.checks import require_raw_columns
 from millrun.sources import specs
 from millrun.sources.extracts import read_csv_extract
-from millrun.sources.store import TableStore
+from millrun.sources.store import TableStore, for_each_at_once
 
 ANALYSES = ("delivery_coverage", "pending_operation", "material_availability", "shortage_causes")
 
@@ -52,15 +53,19 @@ def _counts(store: TableStore, names, with_columns: bool = False) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _land(spark: SparkSession, source_dir: str, raw: TableStore, names, on_written=None) -> None:
+    """Write the text extracts ``names`` as raw tables of text columns."""
+    raw.create()
+    for_each_at_once(names, lambda n: raw.write(read_csv_extract(spark, extract_file(source_dir, n)), n), on_written)
+
+
 def load_raw_extracts(spark: SparkSession, source_dir: str, raw: TableStore,
                       names=specs.EXTRACTS) -> DataFrame:
     """Land every text extract as a raw table of text columns, replacing rows and schema.
 
     Returns (table_name, row_count, column_count) read back from the stored tables.
     """
-    raw.create()
-    for n in names:
-        raw.write(read_csv_extract(spark, extract_file(source_dir, n)), n)
+    _land(spark, source_dir, raw, names)
     return _counts(raw, names, with_columns=True)
 
 
@@ -71,11 +76,8 @@ def load_missing_extracts(spark: SparkSession, source_dir: str, raw: TableStore,
     Returns (table_name, loaded, row_count) with the row count of the table after the job.
     """
     raw.create()
-    loaded = {}
-    for n in names:
-        loaded[n] = not raw.exists(n)
-        if loaded[n]:
-            raw.write(read_csv_extract(spark, extract_file(source_dir, n)), n)
+    loaded = {n: not raw.exists(n) for n in names}
+    _land(spark, source_dir, raw, [n for n in names if loaded[n]])
     counts = _counts(raw, names)
     flags = spark.createDataFrame([(n, loaded[n]) for n in names], "table_name string, loaded boolean")
     return flags.join(counts, on="table_name", how="inner").select("table_name", "loaded", "row_count")
@@ -98,14 +100,12 @@ def refresh_clean_layer(raw_tables: dict, clean: TableStore, as_of: _dt.date = c
     Returns (table_name, row_count) of the written tables.
     """
     require_raw_columns(raw_tables)
-    for n in specs.EXTRACTS:
-        if n in skip:
-            continue
-        df = cl.clean_table(n, raw_tables[n], as_of)
+
+    def write(n):
         schema = cl.clean_schema(n) if n in specs.FACTS else None
-        clean.write(df, n, schema)
-        if on_written:
-            on_written(n)
+        clean.write(cl.clean_table(n, raw_tables[n], as_of), n, schema)
+
+    for_each_at_once([n for n in specs.EXTRACTS if n not in skip], write, on_written)
     return _counts(clean, specs.EXTRACTS)
 
 
@@ -130,12 +130,10 @@ def refresh_analyses(clean: TableStore, analyses: TableStore, as_of: _dt.date =
                      on_written=None, skip=frozenset()) -> DataFrame:
     """Rebuild the four stored analyses in dependency order; (table_name, row_count)."""
     analyses.create()
-    for n in ANALYSES:
-        if n in skip:
-            continue
-        analyses.write(build_analysis(n, clean.read, analyses.read, as_of), n)
-        if on_written:
-            on_written(n)
+    # Shortage causes read the stored availability, so they follow the other three.
+    for names in (ANALYSES[:-1], ANALYSES[-1:]):
+        for_each_at_once([n for n in names if n not in skip],
+                         lambda n: analyses.write(build_analysis(n, clean.read, analyses.read, as_of), n), on_written)
     return _counts(analyses, ANALYSES)
 
 
@@ -192,11 +190,8 @@ def refresh_all_layers(spark: SparkSession, source_dir: str, root: str, as_of: _
     log = RunLog(TableStore(spark, root, f"{prefix}control").create(), run_id)
     done = log.done()
 
-    for n in specs.EXTRACTS:
-        step = f"raw:{n}"
-        if step not in done:
-            raw.write(read_csv_extract(spark, extract_file(source_dir, n)), n)
-            log.mark(step)
+    _land(spark, source_dir, raw, [n for n in specs.EXTRACTS if f"raw:{n}" not in done],
+          on_written=lambda n: log.mark(f"raw:{n}"))
     raw_tables = {n: raw.read(n) for n in specs.EXTRACTS}
     refresh_clean_layer(raw_tables, clean, as_of, on_written=lambda n: log.mark(f"clean:{n}"),
                         skip={s.split(":", 1)[1] for s in done if s.startswith("clean:")})

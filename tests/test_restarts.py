@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 import threading
+import time
 from decimal import Decimal
 
 import pytest
@@ -21,7 +22,7 @@ from millrun.sources import specs
 from millrun.sources.batchlog import BATCH, BatchLog
 from millrun.sources.extracts import read_extract
 from millrun.sources.extracts import read_csv_extract
-from millrun.sources.store import TableStore
+from millrun.sources.store import TableStore, for_each_at_once
 from millrun.streaming import WriteDownsStream
 
 
@@ -155,6 +156,40 @@ def test_load_raw_extracts_twice_gives_identical_tables(spark, text_extracts):
         assert all(f.dataType.simpleString() == "string" for f in raw.read(n).schema.fields)
 
 
+def test_tables_that_do_not_read_each_other_are_written_side_by_side(spark, text_extracts, monkeypatch):
+    """The first write goes on only once a second one has begun."""
+    real_write, begun, two = TableStore.write, [], threading.Event()
+
+    def write(self, df, name, schema=None):
+        begun.append(name)
+        if len(begun) > 1:
+            two.set()
+        assert two.wait(30), "no second table is written beside the first"
+        return real_write(self, df, name, schema)
+
+    monkeypatch.setattr(TableStore, "write", write)
+    raw = TableStore(spark, tempfile.mkdtemp(prefix="millrun-beside-"), "raw_beside")
+    found = rf.load_raw_extracts(spark, text_extracts, raw, ("calendar_days", "supplier_master"))
+    assert {r.table_name for r in found.collect()} == {"calendar_days", "supplier_master"}
+
+
+def test_jobs_that_end_beside_a_failed_one_are_still_reported():
+    begun, failed, done = [], threading.Event(), []
+
+    def job(n):
+        begun.append(n)
+        if n == 1:
+            failed.set()
+            raise Stop(n)
+        assert failed.wait(30)
+        time.sleep(0.05)
+
+    with pytest.raises(Stop):
+        for_each_at_once(range(20), job, done.append, at_once=2)
+    assert {0, 1} <= set(begun) and len(begun) < 20
+    assert set(done) == set(begun) - {1}
+
+
 def test_load_missing_extracts_leaves_existing_tables(spark, text_extracts, tiny_dir):
     raw = TableStore(spark, tempfile.mkdtemp(prefix="millrun-missing-"), "raw_missing").create()
     raw.write(read_extract(spark, tiny_dir, "order_headers").limit(10), "order_headers")
