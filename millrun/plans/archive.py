archive_analyses_by_day: results that hold for any day are computed once

Symptom: archiving several days over the same tables computed delivery coverage, availability and pending operations anew for each day.
Evidence: at ten times sf0.1 the stages of these three analyses ran four times over the same rows; 94 exchanges, 887 MB shuffled, 52.5 million rows read.
Fix: an archive told that its tables stay the same copies these results from the first day and sets the due labels again; shortage causes are still built for every day. Each day keeps its own whole copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3854 -> 2331 s, shuffle 9.27 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.54 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 354 -> 354 MB; at 6 GB of input CPU 16170 -> 8988 s, shuffle 56.14 -> 18.59 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 15.31 GB, longest task 65 -> 56 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3729 -> 2250 s, shuffle 8.68 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.41 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 349 -> 349 MB.

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrun.plans.refresh import ANALYSES, build_analysis
+from millrun.plans.refresh import ANALYSES, analysis_as_of, build_analysis
 
 
 class AnalysisArchive:
@@ -22,12 +22,17 @@ class AnalysisArchive:
     that day.  A run that stops earlier changes nothing, and no run touches
     another day.  Replaced results stay on disk until the owner of the root
     deletes them.
+
+    With ``same_tables``, all days that this object adds are computed from the
+    same tables.  What does not depend on the day is then computed for the
+    first of them and copied to the others.
     """
 
     RUNS = "dt_referencia date, run long, folder string"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, same_tables: bool = False):
+        self.spark, self.root, self.same_tables = spark, root.rstrip("/"), same_tables
+        self._first: dict[str, str] = {}  # folder of each analysis of the first day, if its tables hold for all days
 
     def runs(self) -> DataFrame:
         """The newest finished run of each archived day."""
@@ -43,12 +48,17 @@ class AnalysisArchive:
         run = (self.runs().agg(F.max("run")).first()[0] or 0) + 1
         folder = f"{self.root}/{day.isoformat()}-{uuid.uuid4().hex[:12]}"
 
-        def written(name):
-            return self.spark.read.parquet(f"{folder}/{name}").drop("dt_referencia")
+        def read(path):
+            return self.spark.read.parquet(path).drop("dt_referencia")
 
         for name in ANALYSES:
-            result = build_analysis(name, typed, written, day)
+            first = self._first.get(name)
+            result = analysis_as_of(name, read(first), day) if first else None
+            if result is None:
+                result = build_analysis(name, typed, lambda n: read(f"{folder}/{n}"), day)
             result.withColumn("dt_referencia", F.lit(day)).write.parquet(f"{folder}/{name}")
+            if self.same_tables:
+                self._first.setdefault(name, f"{folder}/{name}")
         self.spark.createDataFrame([(day, run, folder)], self.RUNS).write.mode("append").parquet(f"{self.root}/runs")
 
     def read(self, name: str, day: _dt.date | None = None) -> DataFrame:

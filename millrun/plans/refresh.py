@@ -126,6 +126,16 @@ def build_analysis(name: str, t: Callable[[str], DataFrame], stored: Callable[[s
     raise KeyError(name)
 
 
+def analysis_as_of(name: str, result: DataFrame, as_of: _dt.date) -> DataFrame | None:
+    """Analysis ``name`` as of another day, from its ``result`` over the same tables; None if it has to be built anew.
+
+    Coverage and availability look at no as-of date, and a pending operation only carries its order's due label.
+    """
+    if name == "shortage_causes":
+        return None
+    return cl.labelled("order_headers", result, as_of) if name == "pending_operation" else result
+
+
 def refresh_analyses(clean: TableStore, analyses: TableStore, as_of: _dt.date = config.AS_OF,
                      on_written=None, skip=frozenset()) -> DataFrame:
     """Rebuild the four stored analyses in dependency order; (table_name, row_count)."""

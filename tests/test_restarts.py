@@ -597,3 +597,26 @@ def test_archived_day_survives_a_stopped_rerun(spark, odd_dir):
     with pytest.raises(Stop):
         AnalysisArchive(spark, root).add(stopping, day)
     assert before and _rows(AnalysisArchive(spark, root).read("delivery_coverage", day)) == before
+
+
+def test_days_over_the_same_tables_share_what_does_not_depend_on_the_day(spark, odd_dir, monkeypatch):
+    """Every day holds the rows that it gets when it is computed alone; only shortage causes are built each time."""
+    from millrun.plans import archive
+    from millrun.queries import Extracts
+
+    days = [dt.date(2024, 8, 6), dt.date(2024, 8, 20)]
+    several, alone = (tempfile.mkdtemp(prefix="millrun-archive-") for _ in range(2))
+    build, built = archive.build_analysis, []
+    monkeypatch.setattr(archive, "build_analysis", lambda name, *rest: built.append(name) or build(name, *rest))
+    together = archive.AnalysisArchive(spark, several, same_tables=True)
+    for day in days:
+        together.add(Extracts(spark, odd_dir, day).typed, day)
+    assert sorted(built) == sorted([*rf.ANALYSES, "shortage_causes"])
+    for day in days:
+        apart = archive.AnalysisArchive(spark, alone)
+        apart.add(Extracts(spark, odd_dir, day).typed, day)
+        for name in rf.ANALYSES:
+            got, want = together.read(name, day), apart.read(name, day)
+            assert got.schema == want.schema and _rows(got) == _rows(want)
+    labels = [_rows(together.read("pending_operation", day).select("ds_status_finalizacao_ordem")) for day in days]
+    assert labels[0] != labels[1]
