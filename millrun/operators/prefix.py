supply_demand_pegging: only materials too large for one task are cut in pieces

Symptom: pegging shuffled and stored the rows of every material several times, though few have too many rows for one task.
Evidence: at ten times sf0.1 repeated items were removed twice, and each of the two passes dealt all rows by range and then again by piece; 586 MB shuffled.
Fix: needs and supplies are stored once. Rows are dealt by material and plant; only keys with more than an even share of the rows are cut by range as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1210 s, shuffle 6.04 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 1.19 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 805 -> 470 MB; at 6 GB of input CPU 6271 -> 4815 s, shuffle 37.21 -> 19.14 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 7.77 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1649 -> 1304 s, shuffle 6.16 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 1.23 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -84,6 +84,14 @@ def prefix_totals(df: DataFrame, keys, order, value: str, out: str, strict: bool
     return joined.select(*keys, *order, total.alias(out))
 
 
+def next_known_in_task(df: DataFrame, keys, order, values) -> DataFrame:
+    """:func:`next_known` by a plain window, for keys that have a bounded number of rows."""
+    # Read backwards: a frame that ends at the current row is filled in one pass, one that starts there is not.
+    ahead = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({v: F.last(v, ignorenulls=True).over(ahead) for v in values})
+
+
 def next_known(df: DataFrame, keys, order, values, pieces: int | None = None) -> DataFrame:
     """``df`` with each NULL in the columns ``values`` filled from the next row of its ``keys`` that has one.
 
@@ -95,13 +103,8 @@ def next_known(df: DataFrame, keys, order, values, pieces: int | None = None) ->
     keys, order, values = list(keys), list(order), list(values)
     checkpoint_root(df.sparkSession)
     n = pieces or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Read backwards: a frame that ends at the current row is filled in one pass, one that starts there is not.
-    ahead = Window.partitionBy(PIECE, *keys).orderBy(*[F.col(c).desc_nulls_last() for c in order]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = (
-        df.repartitionByRange(n, *_asc(keys + order)).withColumn(PIECE, F.spark_partition_id())
-        .withColumns({v: F.last(v, ignorenulls=True).over(ahead) for v in values}).checkpoint(eager=True)
-    )
+    pieces_of = df.repartitionByRange(n, *_asc(keys + order)).withColumn(PIECE, F.spark_partition_id())
+    local = next_known_in_task(pieces_of, [PIECE, *keys], order, values).checkpoint(eager=True)
     edges = local.groupBy(PIECE).agg(
         F.min(F.struct(*keys, *order, F.struct(*values).alias("_v"))).alias("_first"),
         F.max(F.struct(*keys)).alias("_last"))

@@ -31,6 +31,18 @@ def _asc(cols):
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def large_keys(df: DataFrame, keys) -> DataFrame:
+    """The ``keys`` that have more rows than one task's even share.
+
+    There are fewer of them than tasks, so they can be broadcast.  The rows of
+    each key are counted when this is called, and the counts are stored.
+    """
+    sizes = stored(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), "sizes")
+    rows = sizes.agg(F.sum("_n")).first()[0] or 0
+    share = max(SMALL_STEP, rows // int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return sizes.where(F.col("_n") > share).select(*keys)
+
+
 def running_total(df: DataFrame, keys, order, value: str, out: str, dtype=None) -> DataFrame:
     """``out`` = sum of ``value`` over rows of the same ``keys`` sorting at or before this row."""
     w = Window.partitionBy(*keys).orderBy(*_asc(order))

@@ -5,8 +5,9 @@ the total demand, each as many as its quantity, and so do the supplies.  A
 need is covered by the supplies whose numbers it shares.  Every end of an
 interval closes one such share, so needs and supplies together have at most as
 many shares as intervals, and each is found by looking for the next end of the
-other kind; no need is paired with all supplies.  Both steps cut a material
-with very many rows into pieces (:mod:`millrun.operators.prefix`).
+other kind; no need is paired with all supplies.  Both steps keep the rows of a
+material and plant together, unless there are too many for one task: those are
+cut into pieces (:mod:`millrun.operators.prefix`).
 """
 
 import datetime as _dt
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from millrun import config
 from millrun.operators.dedupe import one_row_per_key
-from millrun.operators.prefix import next_known, prefix_totals
+from millrun.operators.joins import join_null_safe
+from millrun.operators.prefix import next_known, next_known_in_task, prefix_totals
+from millrun.operators.running import large_keys, running_total
 from millrun.plans.availability import KEY, usable_stock
 from millrun.plans.delivery import LINE, latest_schedule_lines
+from millrun.sources.store import stored
 
 #: More than all needs of a material can add up to: what no supply covers.
 ENDLESS = "1e30"
@@ -38,14 +42,26 @@ def pegged(needs: DataFrame, supplies: DataFrame) -> DataFrame:
 
     Both inputs have the material and plant, ``_rank``, ``_day`` and codes, by
     which they sort (NULLs first), and the positive quantity ``_q``.  No two
-    rows of one input may agree in all of them.
+    rows of one input may agree in all of them.  Both inputs are read several
+    times.
     """
     both = needs.withColumn("_is_need", F.lit(True)).unionByName(supplies.withColumn("_is_need", F.lit(False)))
-    ends = prefix_totals(both, ["_is_need", *KEY], _SORTED, "_q", "_end", dtype=config.TOTAL)
+    large = F.broadcast(large_keys(both, KEY))
+    totals = ["_is_need", *KEY], _SORTED, "_q", "_end"
+    whole = running_total(join_null_safe(both, large, KEY, "left_anti"), *totals, dtype=config.TOTAL)
+    cut = prefix_totals(join_null_safe(both, large, KEY), *totals, dtype=config.TOTAL)
+    nearest = KEY, ["_end", "_is_need"], ["_need", "_supply"]
+    return _shares(next_known_in_task(_intervals(whole), *nearest).unionByName(next_known(_intervals(cut), *nearest)))
+
+
+def _intervals(ends: DataFrame) -> DataFrame:
+    """The interval of each row, as ``_need`` or ``_supply``."""
     interval = F.struct("_day", "_a", "_b", "_c", "_order", (F.col("_end") - F.col("_q")).alias("_start"), "_end")
-    marked = ends.select(*KEY, "_end", "_is_need", F.when(F.col("_is_need"), interval).alias("_need"),
-                         F.when(~F.col("_is_need"), interval).alias("_supply"))
-    met = next_known(marked, KEY, ["_end", "_is_need"], ["_need", "_supply"])
+    return ends.select(*KEY, "_end", "_is_need", F.when(F.col("_is_need"), interval).alias("_need"),
+                       F.when(~F.col("_is_need"), interval).alias("_supply"))
+
+
+def _shares(met: DataFrame) -> DataFrame:
     shared = F.least("_need._end", "_supply._end") - F.greatest("_need._start", "_supply._start")
     return met.where("_need is not null and _supply is not null").withColumn(
         "nr_quantidade", shared.cast(config.TOTAL)).where("nr_quantidade > 0")
@@ -66,8 +82,8 @@ def supply_demand_pegging(stock: DataFrame, components: DataFrame, schedule: Dat
         components, ["cod_reserva", "cod_item_reserva"],
         [*KEY, "cod_ordem", "cod_reserva", "cod_item_reserva", "dt_necessidade", "nr_qtd_pendente"],
     ).where("nr_qtd_pendente > 0")
-    needs = _interval(items, F.lit(0), F.col("dt_necessidade"), ["cod_reserva", "cod_item_reserva", None], "cod_ordem",
-                      "nr_qtd_pendente")
+    needs = stored(_interval(items, F.lit(0), F.col("dt_necessidade"), ["cod_reserva", "cod_item_reserva", None],
+                             "cod_ordem", "nr_qtd_pendente"), "needs")
     held = usable_stock(stock).where("nr_estoque > 0")
     due = latest_schedule_lines(schedule).where("nr_saldo_divisao > 0").withColumn(
         "_due", F.when(F.col("dt_data_remessa").isNotNull(), F.greatest("dt_data_remessa", today)))
@@ -76,10 +92,10 @@ def supply_demand_pegging(stock: DataFrame, components: DataFrame, schedule: Dat
         .unionByName(_interval(due, F.when(F.col("_due").isNull(), 2).otherwise(1), F.col("_due"), LINE, None,
                                "nr_saldo_divisao"))
         .where(F.col("cod_material").isNotNull())
-        .unionByName(_interval(items.select(*KEY).distinct(), F.lit(3), none, [None] * 3, None, ENDLESS))
+        .unionByName(_interval(needs.select(*KEY).distinct(), F.lit(3), none, [None] * 3, None, ENDLESS))
     )
     need, supply = F.col("_need"), F.col("_supply")
-    return pegged(needs, supplies).select(
+    return pegged(needs, stored(supplies, "supplies")).select(
         need["_order"].alias("cod_ordem"), need["_a"].alias("cod_reserva"), need["_b"].alias("cod_item_reserva"), *KEY,
         need["_day"].alias("dt_necessidade"), *[supply[c].alias(name) for c, name in zip(["_a", "_b", "_c"], LINE)],
         supply["_day"].alias("dt_disponivel"), "nr_quantidade")

@@ -5,10 +5,11 @@ import math
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrun import config, queries
-from millrun.operators import graph
+from millrun.operators import graph, running
 from millrun.operators.prefix import PIECE, next_known
 from millrun.plans import pegging, requirements
 
@@ -34,7 +35,10 @@ def _plain_pegs(needs, supplies):
     return sorted(found)
 
 
-def test_pegs_equal_using_up_supplies_one_by_one(spark):
+@pytest.mark.parametrize("small", [running.SMALL_STEP, 20])
+def test_pegs_equal_using_up_supplies_one_by_one(spark, monkeypatch, small):
+    """Also when a material has so many rows that it is cut into pieces."""
+    monkeypatch.setattr(running, "SMALL_STEP", small)
     rng = random.Random(2)
     needs, supplies = _lines(rng, "aaaaabcdef", 9), _lines(rng, "aaabbcdeg", 30)
     needs, supplies = (list({(r[0], r[4]): r for r in rows}.values()) for rows in (needs, supplies))
@@ -45,6 +49,19 @@ def test_pegs_equal_using_up_supplies_one_by_one(spark):
     assert sorted(map(tuple, got)) == _plain_pegs(needs, supplies)
 
 
+def test_pegging_cuts_only_keys_too_large_for_one_task(spark, monkeypatch):
+    """The rows of all others are dealt by key, once for the totals and once for the next end, without range sampling."""
+    columns = "cod_material string, cod_centro string, _rank int, _day date, _a string, _b string, _c string, _order string"
+    rows = [(k, "P", 0, DAY, str(i), None, None, None) for k in ("a", "b", None) for i in range(9)]
+    frame = spark.createDataFrame(rows, columns).withColumn("_q", F.lit(2).cast(config.TOTAL))
+    cut, prefix_totals = [], pegging.prefix_totals
+    monkeypatch.setattr(pegging, "prefix_totals", lambda df, *a, **b: cut.append(df.count()) or prefix_totals(df, *a, **b))
+    found = pegging.pegged(frame, frame)
+    assert len(found.collect()) == 27 and cut == [0]  # a missing material is a key of its own
+    final = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "rangepartitioning" not in final and final.count("Exchange hashpartitioning") == 2
+
+
 def test_next_known_value_of_a_key_in_many_pieces(spark):
     rows = spark.range(20_000).selectExpr("if(id < 19000, 'hot', string(id % 7)) k", "id", "if(id % 6000 = 11, id, null) v")
     found = next_known(rows, ["k"], ["id"], ["v"], pieces=16)
