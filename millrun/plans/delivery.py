@@ -5,7 +5,7 @@ extracted versions; shipments are keyed by (document, item) with the item's
 leading zeros stripped.  Every shipment measure is aggregated per (document,
 item) before it meets the schedule, so the join is many-to-one.  The running
 open balance comes from :func:`~millrun.operators.running.stepped_total`, so a
-document item with very many lines is spread over its delivery dates.
+document item with too many lines for one task is spread over its delivery dates.
 """
 
 import datetime as _dt
@@ -59,7 +59,8 @@ def coverage_label(cum, tier_one, tier_two):
 def _covered(schedule: DataFrame, shipments: DataFrame) -> DataFrame:
     cum = stepped_total(
         schedule, ["cod_documento_compras", "cod_item_documento_compras"], ["dt_data_remessa", "cod_divisao_remessa"],
-        "nr_saldo_divisao", "nr_quantidade_acumulada", dtype=config.TOTAL, facts=supply_tiers(shipments))
+        "nr_saldo_divisao", "nr_quantidade_acumulada", dtype=config.TOTAL, facts=supply_tiers(shipments),
+        few_per_key=True)
     return cum.withColumn(
         "_coverage", coverage_label(F.col("nr_quantidade_acumulada"), F.col("AVPED"), F.col("AVTRAN"))
     )

@@ -79,6 +79,22 @@ def test_stepped_total_matches_window(spark, monkeypatch, strict, small):
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+@pytest.mark.parametrize("strict", [False, True])
+@pytest.mark.parametrize("small, cut", [(running.SMALL_STEP, False), (1000, True)])
+def test_few_rows_per_key_need_no_steps(spark, monkeypatch, small, cut, strict):
+    """Totals and facts are the same either way, also for missing keys and repeated rows."""
+    df = spark.createDataFrame([(*r, "1") for r in _rows(4)], "k string, p string, d int, q decimal(18,1), line string")
+    facts = spark.createDataFrame([("HOT", "P1", 5), ("x", "P2", 6), (None, "P1", 7)], "k string, p string, fact int")
+    args = ["k", "p"], ["d", "line"], "q", "run", strict
+    want = stepped_total(df, *args, facts=facts).collect()
+    monkeypatch.setattr(running, "SMALL_STEP", small)
+    stored, names = running.stored, []
+    monkeypatch.setattr(running, "stored", lambda rows, name: names.append(name) or stored(rows, name))
+    got = stepped_total(df, *args, facts=facts, few_per_key=True).collect()
+    assert ("steps" in names) == cut
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_undated_rows_of_one_key_are_spread(spark):
     rows = spark.range(200_000).selectExpr("'m' as k", "cast(null as date) as d", "id as line", "1 as q")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
